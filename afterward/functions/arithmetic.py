@@ -19,7 +19,7 @@ def rounded_ratio(numerator: str, count: str, decimals: int) -> str:
     unit = 10**decimals
     doubled = f"CAST({numerator} AS DECIMAL(24)) * {2 * unit}"
     half = f"IF(({numerator}) < 0, -1, 1) * ({count})"
-    return f"((({doubled} + {half}) DIV nullif(2 * ({count}), 0)) / {unit}D)"
+    return f"((({doubled} + {half}) DIV nullif(2BD * ({count}), 0)) / {unit}D)"
 
 
 def rounded_percent(part: str, count: str, decimals: int) -> str:

@@ -31,3 +31,10 @@ def is_changed(status: str) -> str:
 
 def is_invalid(status: str) -> str:
     return f"({one_of(status, DOSAGE_STATUSES)}) IS NOT TRUE"
+
+
+def without_changed(statuses: str) -> str:
+    """An array of statuses without those that mean a dose change."""
+    for status in CHANGED_STATUSES:
+        statuses = f"array_remove({statuses}, '{status}')"
+    return statuses

@@ -8,7 +8,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from afterward.functions import drugs, icd9
-from afterward.functions.sql import flag, literal, lookup, one_of, sum_of
+from afterward.functions.sql import array_of, flag, literal, lookup, one_of
 from afterward.schemas import DIAGNOSIS_COLUMNS, DRUGS
 
 
@@ -85,8 +85,10 @@ MEDICATION_FIELDS = {
         for drug in DRUGS
         for suffix, condition in (("prescribed", drugs.is_prescribed), ("changed", drugs.is_changed))
     },
-    "num_active_diabetes_meds": Field(sum_of(flag(drugs.is_prescribed(drug)) for drug in DRUGS)),
-    "num_diabetes_med_changes": Field(sum_of(flag(drugs.is_changed(drug)) for drug in DRUGS)),
+    "num_active_diabetes_meds": Field("size(_prescribed)", ("_prescribed",)),
+    "num_diabetes_med_changes": Field(
+        f"size(_prescribed) - size({drugs.without_changed('_prescribed')})", ("_prescribed",)
+    ),
     "has_medication_change": Field(flag("num_diabetes_med_changes > 0"), ("num_diabetes_med_changes",)),
     "on_insulin": Field(flag(drugs.is_prescribed("insulin"))),
     "insulin_dosage_change": Field(flag(drugs.is_changed("insulin"))),
@@ -106,7 +108,8 @@ CATEGORY_FIELDS = tuple(f"{code}_category" for code in DIAGNOSIS_COLUMNS)
 DESCRIPTION_FIELDS = tuple(f"{code}_desc" for code in DIAGNOSIS_COLUMNS)
 TEXT_FIELD = "clinical_diagnosis_text"
 
-# Two numbers that stand in for all drug columns; derived before a shuffle, they make it much narrower.
+# Fields that stand in for all drug columns; derived before a shuffle, they make it much narrower.
+DRUG_ENTRIES = "drug_entries"
 DRUG_COUNTS = ("num_active_diabetes_meds", "num_diabetes_med_changes")
 
 # What the cleaned table holds beside the raw columns.
@@ -114,13 +117,43 @@ CLEANED_FIELDS = (
     *BASIC_FIELDS, *CATEGORY_FIELDS, *DESCRIPTION_FIELDS, TEXT_FIELD, *MEDICATION_FIELDS, *UTILIZATION_FIELDS,
 )
 
+
+def _drug_entries() -> Field:
+    """The name and status of every drug whose value is not 'No', in order of name."""
+    columns = sorted(DRUGS, key=drugs.medication_name)
+    names, statuses = array_of(map(drugs.medication_name, columns)), f"array({', '.join(columns)})"
+    entry = f"IF({drugs.is_prescribed('status')}, struct(name AS medication_name, status AS dosage_status), NULL)"
+    return Field(f"array_compact(zip_with({names}, {statuses}, (name, status) -> {entry}))")
+
+
+def _active_medications() -> Field:
+    active = f"filter({DRUG_ENTRIES}, drug -> {drugs.is_active('drug.dosage_status')})"
+    changed = flag(drugs.is_changed("drug.dosage_status"))
+    entry = f"struct(drug.medication_name, drug.dosage_status, 1 AS is_active, {changed} AS has_dosage_change)"
+    return Field(f"transform({active}, drug -> {entry})", (DRUG_ENTRIES,))
+
+
+def _diagnoses() -> Field:
+    entries = (
+        f"struct({seq} AS diagnosis_seq, {code} AS icd9_code,"
+        f" {code}_category AS clinical_category, {code}_desc AS clinical_description)"
+        for seq, code in enumerate(DIAGNOSIS_COLUMNS, 1)
+    )
+    recorded = f"filter(array({', '.join(entries)}), entry -> entry.icd9_code IS NOT NULL)"
+    return Field(recorded, (*CATEGORY_FIELDS, *DESCRIPTION_FIELDS))
+
+
 FIELDS = {
     **BASIC_FIELDS,
     **MEDICATION_FIELDS,
     **UTILIZATION_FIELDS,
     **{name: field for code in (*DIAGNOSIS_COLUMNS, "icd9_code") for name, field in code_fields(code).items()},
+    "_prescribed": Field(f"array_remove(array({', '.join(DRUGS)}), '{drugs.NOT_GIVEN}')"),
     TEXT_FIELD: Field(f"concat_ws(' | ', {', '.join(DESCRIPTION_FIELDS)})", DESCRIPTION_FIELDS),
     "primary_diagnosis": Field("IF(diag_1 IS NULL, NULL, diag_1_category)", ("diag_1_category",)),
+    DRUG_ENTRIES: _drug_entries(),
+    "active_medications": _active_medications(),
+    "diagnoses": _diagnoses(),
     "readmitted_raw": Field("readmitted"),
     "label": Field("readmitted_30d", ("readmitted_30d",)),
 }

@@ -47,9 +47,9 @@ OTHER_PHRASE = "Medical symptom observation or other condition"
 
 
 def leading_number(code: str) -> str:
-    """The digits a code starts with, as an integer; null for V and E codes and other text."""
+    """The digits a code starts with, as an integer; 0 for V and E codes and other text."""
     digits = f"regexp_extract({code}, {literal(f'^{SPACE}*+0*([0-9]{{1,9}})')}, 1)"
-    return f"try_cast({digits} AS INT)"
+    return f"coalesce(int(concat('0', {digits})), 0)"
 
 
 def category(code: str, number: str | None = None) -> str:
@@ -63,7 +63,7 @@ def category(code: str, number: str | None = None) -> str:
         (any_of(f"{number} >= {low} AND {number} <= {high}" for low, high in spans), name)
         for name, spans in CATEGORY_RANGES.items()
     ]
-    missing = f"{code} IS NULL OR {code} = '?' OR {code} RLIKE {literal(f'^{SPACE}*+$')}"
+    missing = f"{code} IS NULL OR {code} = '?' OR {trim_space(code)} = ''"
     return first_match([*ranges, (missing, MISSING_CATEGORY)], OTHER_CATEGORY)
 
 

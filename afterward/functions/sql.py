@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ Constant = str | int | float | bool | None
 SPACE = r"\p{IsWhite_Space}"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0            "
+    "    　"
+)
+
 # A dollar sign is escaped because Spark would read "${...}" as a variable.
 _ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
 
@@ -40,7 +46,9 @@ def any_of(conditions: Iterable[str]) -> str:
 
 
 def sum_of(terms: Iterable[str]) -> str:
-    return f"({' + '.join(terms) or '0'})"
+    """The sum of any number of terms, bracketed in groups so that the expression stays shallow."""
+    groups = [f"({' + '.join(group)})" for group in batched(terms, 16)] or ["0"]
+    return groups[0] if len(groups) == 1 else sum_of(groups)
 
 
 def flag(condition: str) -> str:
@@ -55,12 +63,16 @@ def first_match(branches: Iterable[tuple[str, Constant]], default: Constant = No
 
 
 def lookup(expression: str, mapping: Mapping[Constant, Constant], default: Constant = None) -> str:
-    return first_match(((f"{expression} = {literal(key)}", value) for key, value in mapping.items()), default)
+    """The constant that a mapping gives for the expression's value."""
+    if not mapping:
+        return literal(default)
+    pairs = ", ".join(f"{literal(key)}, {literal(value)}" for key, value in mapping.items())
+    return f"coalesce(try_element_at(map({pairs}), {expression}), {literal(default)})"
 
 
 def trim_space(text: str) -> str:
     """Text without leading and trailing Unicode white space."""
-    return f"regexp_replace({text}, {literal(f'^{SPACE}++|(?<!{SPACE}){SPACE}++$')}, '')"
+    return f"btrim({text}, {literal(_WHITE_SPACE)})"
 
 
 def unpivot(values: Mapping[Constant, str], name_column: str, value_column: str) -> str:

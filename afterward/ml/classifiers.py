@@ -1,4 +1,4 @@
-"""The four readmission classifiers on Spark ML, and a fitted one together with its encoding."""
+"""The four readmission classifiers, and a fitted one together with its encoding."""
 
 from __future__ import annotations
 
@@ -7,14 +7,16 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import classification as mllib
-from pyspark.ml.classification import ProbabilisticClassificationModel as Classifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterward.ml.encoding import Encoding
+from afterward.ml.logistic import LinearModel, RidgeLogistic
 from afterward.operators.sampling import SEED, shuffle_key
 
+Classifier = LinearModel | mllib.ProbabilisticClassificationModel
+
 # The weight of the summed log loss against half the squared coefficients.
 LOGISTIC_LOSS_WEIGHT = 0.1
 # Boosting stops early on one train row in ten, once there are enough rows to judge by.
@@ -28,17 +30,14 @@ class TrainingShape(NamedTuple):
     width: int
 
 
-def _logistic(shape: TrainingShape) -> mllib.LogisticRegression:
-    return mllib.LogisticRegression(
-        weightCol="class_weight",
-        regParam=1 / (LOGISTIC_LOSS_WEIGHT * shape.total_weight),
-        standardization=False,
-        maxIter=1000,
-    )
+def _logistic(shape: TrainingShape) -> RidgeLogistic:
+    return RidgeLogistic(LOGISTIC_LOSS_WEIGHT, shape.total_weight, shape.width)
 
 
 def _forest(shape: TrainingShape) -> mllib.RandomForestClassifier:
-    return mllib.RandomForestClassifier(weightCol="class_weight", numTrees=150, maxDepth=12, seed=SEED)
+    return mllib.RandomForestClassifier(
+        weightCol="class_weight", numTrees=150, maxDepth=12, seed=SEED, cacheNodeIds=True
+    )
 
 
 def _boosted(shape: TrainingShape) -> mllib.GBTClassifier:
@@ -55,12 +54,12 @@ def _neural(shape: TrainingShape) -> mllib.MultilayerPerceptronClassifier:
 
 
 class ModelKind(NamedTuple):
-    estimator: Callable[[TrainingShape], mllib.ProbabilisticClassifier]
+    estimator: Callable[[TrainingShape], RidgeLogistic | mllib.ProbabilisticClassifier]
     fitted_class: type[Classifier]
 
 
 MODEL_KINDS = {
-    "logistic": ModelKind(_logistic, mllib.LogisticRegressionModel),
+    "logistic": ModelKind(_logistic, LinearModel),
     "forest": ModelKind(_forest, mllib.RandomForestClassificationModel),
     "boosted": ModelKind(_boosted, mllib.GBTClassificationModel),
     "neural": ModelKind(_neural, mllib.MultilayerPerceptronClassificationModel),
@@ -81,6 +80,8 @@ def fit_classifier(kind: str, vectors: DataFrame) -> Classifier:
 
 def predict(classifier: Classifier, vectors: DataFrame) -> DataFrame:
     """Replace ``features`` by ``risk_score``, the probability of readmission."""
+    if isinstance(classifier, LinearModel):
+        return classifier.with_risk_score(vectors).drop("features")
     scored = classifier.transform(vectors).withColumn("risk_score", vector_to_array(F.col("probability"))[1])
     return scored.drop("features", "rawPrediction", "probability", "prediction")
 

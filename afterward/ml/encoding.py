@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterward.functions.sql import first_match, literal, sum_of, unpivot
+from afterward.functions.sql import flag, literal, lookup, sum_of, unpivot
 from afterward.ml.features import BINARY, CATEGORICAL, NUMERIC
 from afterward.runtime import collect_at_most, local_frame, run_together
 
@@ -95,20 +95,27 @@ class Encoding:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the array ``features`` and the number of ``unseen_levels``, whose slots all stay 0."""
-        places, parts = [], [f"array({', '.join(scale.standardize(name) for name, scale in self.scales.items())})"]
+        places, one_hots = {}, []
         for name, levels in self.levels.items():
-            matches = ((f"{name} <=> {literal(level)}", place) for place, level in enumerate(levels, 1))
-            places.append(f"{first_match(matches, 0)} AS _{name}")
-            one_hot = f"array_insert(array_repeat(0D, {len(levels) - 1}), _{name}, 1D)"
-            parts.append(f"IF(_{name} = 0, array_repeat(0D, {len(levels)}), {one_hot})")
-        parts.append(f"array({', '.join(f'double({name})' for name in self.flags)})")
-        unseen = sum_of(f"int(_{name} = 0)" for name in self.levels)
+            known = {level: place for place, level in enumerate(levels)}
+            unseen = len(levels)
+            places[f"_{name}"] = F.expr(f"IF({name} IS NULL, {known.pop(None, unseen)}, {lookup(name, known, unseen)})")
+            one_hots.append(_one_hot(f"_{name}", len(levels)))
+        numbers = f"array({', '.join(scale.standardize(name) for name, scale in self.scales.items())})"
+        flags = f"array({', '.join(f'double({name})' for name in self.flags)})"
+        unseen_levels = sum_of(flag(f"_{name} = {len(levels)}") for name, levels in self.levels.items())
         return (
-            rows.selectExpr("*", *places)
-            .selectExpr("*", f"concat({', '.join(parts)}) AS features", f"{unseen} AS unseen_levels")
-            .drop(*(f"_{name}" for name in self.levels))
+            rows.withColumns(places)
+            .selectExpr("*", f"concat({', '.join([numbers, *one_hots, flags])}) AS features", f"{unseen_levels} AS unseen_levels")
+            .drop(*places)
         )
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` as the vector that Spark ML takes."""
         return self.encode(rows).drop("unseen_levels").withColumn("features", array_to_vector(F.col("features")))
+
+
+def _one_hot(place: str, width: int) -> str:
+    """``width`` zeros with a 1 at ``place``, cut from a constant array. A place of ``width`` gives only zeros."""
+    constant = f"array_insert(array_repeat(0D, {2 * width}), {width + 1}, 1D)"
+    return f"slice({constant}, {width + 1} - {place}, {width})"

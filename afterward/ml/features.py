@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from afterward.functions import drugs, fields, icd9
 from afterward.functions.arithmetic import ratio
-from afterward.functions.sql import exprs, literal, unpivot
+from afterward.functions.sql import array_of, exprs, literal, unpivot
 from afterward.operators.cleaning import select_fields, with_fields
 from afterward.operators.entities import ClinicalTables
 from afterward.operators.joins import join_large, join_skewed
@@ -38,6 +40,12 @@ SERVING_DEFAULTS = {
     "a1cresult": fields.NOT_TESTED,
 }
 
+_WITHOUT_CHILD_ROWS = {
+    **dict.fromkeys(fields.CATEGORY_FIELDS, icd9.OTHER_CATEGORY),
+    **dict.fromkeys(fields.DRUG_COUNTS, 0),
+    "insulin": drugs.NOT_GIVEN,
+}
+
 _FEATURE_NAMES_OF_COLUMNS = {
     "race": "race_clean",
     "gender": "gender_clean",
@@ -54,28 +62,9 @@ def model_features(encounters: DataFrame, *extra: str) -> DataFrame:
 
 def serving_features(tables: ClinicalTables, *extra: str) -> DataFrame:
     """The features rebuilt from the normalised tables, with the patient's demographics and no missing text."""
-    categories = tables.diagnoses.groupBy("encounter_id").agg(
-        *exprs(
-            *(
-                f"max(IF(diagnosis_seq = {seq}, clinical_category, NULL)) AS {name}"
-                for seq, name in enumerate(fields.CATEGORY_FIELDS, 1)
-            )
-        )
-    )
-    regimens = tables.medications.groupBy("encounter_id").agg(
-        *exprs(
-            "int(count(*)) AS num_active_diabetes_meds",
-            "int(sum(has_dosage_change)) AS num_diabetes_med_changes",
-            "max(IF(medication_name = 'insulin', dosage_status, NULL)) AS insulin",
-        )
-    )
-    without_rows = {
-        **dict.fromkeys(fields.CATEGORY_FIELDS, icd9.OTHER_CATEGORY),
-        **dict.fromkeys(fields.DRUG_COUNTS, 0),
-        "insulin": drugs.NOT_GIVEN,
-    }
     stays = join_skewed(tables.encounters.selectExpr(*ENCOUNTERS), tables.patients, "patient_nbr", "encounter_id")
-    stays = join_large(join_large(stays, categories, "encounter_id"), regimens, "encounter_id").fillna(without_rows)
+    stays = join_large(stays, _categories_by_encounter(tables.diagnoses), "encounter_id")
+    stays = join_large(stays, _regimen_by_encounter(tables.medications), "encounter_id").fillna(_WITHOUT_CHILD_ROWS)
     # Flags are derived ahead of the defaults, so that an empty lab result still counts as a test.
     derived = with_fields(stays.withColumnsRenamed(_FEATURE_NAMES_OF_COLUMNS), *FEATURES)
     filled = {name: f"IF({name} != '', {name}, {literal(text)}) AS {name}" for name, text in SERVING_DEFAULTS.items()}
@@ -91,3 +80,28 @@ def train_serve_skew(training: DataFrame, serving: DataFrame) -> DataFrame:
     return totals.selectExpr("encounters", unpivot({name: name for name in FEATURES}, "feature_name", "mismatches")).selectExpr(
         "feature_name", "encounters", "mismatches", f"{ratio('mismatches', 'encounters')} AS mismatch_share"
     )
+
+
+def _categories_by_encounter(diagnoses: DataFrame) -> DataFrame:
+    categories = (
+        f"{_pick('clinical_category', icd9.CATEGORIES, f'diagnosis_seq = {seq}')} AS {name}"
+        for seq, name in enumerate(fields.CATEGORY_FIELDS, 1)
+    )
+    return diagnoses.groupBy("encounter_id").agg(*exprs(*categories))
+
+
+def _regimen_by_encounter(medications: DataFrame) -> DataFrame:
+    insulin = _pick("dosage_status", drugs.ACTIVE_STATUSES, "medication_name = 'insulin'")
+    return medications.groupBy("encounter_id").agg(
+        *exprs(
+            "int(count(*)) AS num_active_diabetes_meds",
+            "int(sum(has_dosage_change)) AS num_diabetes_med_changes",
+            f"{insulin} AS insulin",
+        )
+    )
+
+
+def _pick(column: str, choices: Sequence[str], condition: str) -> str:
+    """A group's value where the condition holds. Aggregating its number instead of its text avoids a sort."""
+    listed = array_of(choices)
+    return f"get({listed}, max(IF({condition}, int(array_position({listed}, {column})) - 1, NULL)))"

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from afterward.functions.distributions import kolmogorov_tail
-from afterward.functions.sql import exprs, first_match, sum_of, unpivot
+from afterward.functions.sql import exprs, first_match, unpivot
 from afterward.operators.joins import join_summary
 from afterward.operators.ordering import number_rows, running_totals
 from afterward.runtime import local_frame
@@ -75,7 +75,7 @@ def stability(batches: DataFrame, key: str) -> DataFrame:
             "max(bins) FILTER (WHERE NOT is_baseline) AS current_bins",
         )
     )
-    return with_stability_index(paired)
+    return with_stability_index(paired).drop("baseline_bins", "current_bins")
 
 
 def bin_ranges(baseline: DataFrame, key: str) -> DataFrame:
@@ -100,19 +100,15 @@ def histograms(values: DataFrame, ranges: DataFrame, key: str, *batch: str) -> D
 
 
 def with_stability_index(paired: DataFrame) -> DataFrame:
-    """Turn ``baseline_`` and ``current_`` bins and counts into ``psi`` and ``drift_status``.
+    """Add ``psi`` and ``drift_status`` to rows with the bins and count of a ``baseline_`` and a ``current_`` batch.
 
     An empty bin counts as holding one value, which keeps the logarithm finite.
     """
-    terms = []
-    for i in range(BINS):
-        now, then = (f"(greatest({batch}_bins[{i}], 1) / {batch}_count)" for batch in ("current", "baseline"))
-        terms.append(f"({now} - {then}) * ln({now} / {then})")
-    return (
-        paired.selectExpr("*", f"IF(baseline_count > 0 AND current_count > 0, {sum_of(terms)}, NULL) AS psi")
-        .selectExpr("*", f"{drift_status('psi')} AS drift_status")
-        .drop("baseline_bins", "current_bins")
-    )
+    now, then = "(greatest(now, 1) / current_count)", "(greatest(before, 1) / baseline_count)"
+    terms = f"zip_with(current_bins, baseline_bins, (now, before) -> ({now} - {then}) * ln({now} / {then}))"
+    psi = f"aggregate({terms}, 0D, (total, term) -> total + term)"
+    indexed = paired.selectExpr("*", f"IF(baseline_count > 0 AND current_count > 0, {psi}, NULL) AS psi")
+    return indexed.selectExpr("*", f"{drift_status('psi')} AS drift_status")
 
 
 def ks_tests(batches: DataFrame, key: str) -> DataFrame:

@@ -7,10 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from afterward.functions import drugs
+from afterward.functions.fields import DRUG_ENTRIES
 from afterward.functions.sql import exprs, flag, unpivot
 from afterward.operators.cleaning import with_fields
-from afterward.operators.joins import broadcast_if_small, join_large
-from afterward.schemas import DIAGNOSIS_COLUMNS, DRUGS, ENCOUNTERS, PATIENTS
+from afterward.operators.joins import join_large, only_keys_of
+from afterward.schemas import DIAGNOSIS_COLUMNS, ENCOUNTERS, PATIENTS
 
 # What an encounter says about its patient; the patient's row is worked out from these.
 DEMOGRAPHIC_FIELDS = ("race_clean", "gender_clean", "age_group")
@@ -39,8 +40,7 @@ class ClinicalTables(NamedTuple):
 
     def only_encounters(self, wanted: DataFrame) -> ClinicalTables:
         """The tables for the ``encounter_id`` values in ``wanted``. Patients still reflect all their stays."""
-        ids = broadcast_if_small(wanted.select("encounter_id").distinct())
-        return ClinicalTables(self.patients, *(rows.join(ids, "encounter_id", "left_semi") for rows in self[1:]))
+        return ClinicalTables(self.patients, *(only_keys_of(rows, wanted, "encounter_id") for rows in self[1:]))
 
 
 def normalise(encounters: DataFrame) -> ClinicalTables:
@@ -129,5 +129,4 @@ def invalid_medication_rows(encounters: DataFrame) -> DataFrame:
 
 
 def _drug_values(encounters: DataFrame) -> DataFrame:
-    columns = {drugs.medication_name(drug): drug for drug in DRUGS}
-    return encounters.selectExpr("encounter_id", unpivot(columns, "medication_name", "dosage_status"))
+    return with_fields(encounters, DRUG_ENTRIES).selectExpr("encounter_id", f"inline({DRUG_ENTRIES})")

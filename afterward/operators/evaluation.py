@@ -137,7 +137,7 @@ def operating_thresholds(sweep: DataFrame, min_sensitivity: float = MIN_CLINICAL
     to the default.
     """
     shown = ("sensitivity", "specificity", "ppv", "f1_score")
-    rounded = ", ".join(f"{rounded_ratio(*_METRICS[name], 4)} AS {name}" for name in shown)
+    rounded = ", ".join(f"coalesce({rounded_ratio(*_METRICS[name], 4)}, 0D) AS {name}" for name in shown)
     # Which points a rule may choose, and what it maximises among them.
     rules = {
         "default": (f"point.threshold = {literal(risk.DEFAULT_THRESHOLD)}", "0"),

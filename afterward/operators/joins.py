@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterward.functions.sql import one_of
+from afterward.functions.sql import literal, one_of
 from afterward.runtime import materialize
 
 MAX_BROADCAST_ROWS = 200_000
@@ -18,15 +18,19 @@ _MIN_HOT_SHARE = 1e-4
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a narrow frame once; mark it for broadcast if it is small, else for a shuffle join."""
     summary = materialize(summary)
-    return F.broadcast(summary) if summary.count() <= MAX_BROADCAST_ROWS else summary.hint("merge")
+    return F.broadcast(summary) if _is_small(summary) else summary.hint("merge")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which null is a key like any other."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return left.join(right.withColumnsRenamed(aliases), same_key, "left").drop(*aliases.values())
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of a per-group summary to the rows of its group. Null is a key like any other."""
-    aliases = {key: f"_summary_{key}" for key in keys}
-    same_group = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    summary = broadcast_if_small(summary.withColumnsRenamed(aliases))
-    return rows.join(summary, same_group, "left").drop(*aliases.values())
+    """Add the columns of a per-group summary to the rows of its group."""
+    return join_null_safe(rows, broadcast_if_small(summary), keys)
 
 
 def join_large(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -38,16 +42,11 @@ def join_large(left: DataFrame, right: DataFrame, key: str, how: str = "left") -
     return left.join(right.hint("merge"), key, how)
 
 
-def only_keys_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``wanted``. Few keys filter the scan itself, ahead of any shuffle."""
-    return rows.join(broadcast_if_small(wanted.select(key).distinct()), key, "left_semi")
-
-
 def join_skewed(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
     """Join facts to a large lookup with one row per key, salting the keys that would overload a task.
 
     A frequent-items sketch finds every key that holds more than half a shuffle partition's share. Their
-    facts are spread by the hash of the ``spread_by`` column and only their lookup rows are repeated.
+    facts are spread by the hash of the ``spread_by`` columns and only their lookup rows are repeated.
     """
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_keys = facts.freqItems([key], max(0.5 / salts, _MIN_HOT_SHARE)).first()[0]
@@ -57,14 +56,38 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, h
     return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def only_keys_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``."""
+    return _filter_by_keys(rows, wanted, key, "left_semi")
+
+
+def without_keys_of(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key does not occur in ``unwanted``."""
+    return _filter_by_keys(rows, unwanted, key, "left_anti")
+
+
 def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: str, version: Sequence[str] = ()) -> DataFrame:
     """The incoming rows whose key is new, or whose ``version`` columns are later than the stored row's.
 
-    Nulls in a version count as earliest. A small batch never shuffles the stored table.
+    Nulls in a version count as earliest. Ids rise with time, so the batch's id range lets Parquet skip
+    most of the stored table, and a small batch never shuffles the rest.
     """
-    known = only_keys_of(stored, incoming, key).selectExpr(*(f"{name} AS _stored_{name}" for name in (key, *version)))
+    low, high = incoming.selectExpr(f"min({key})", f"max({key})").first()
+    nearby = stored.where(f"{key} >= {literal(low)} AND {key} <= {literal(high)}")
+    known = only_keys_of(nearby, incoming, key).selectExpr(*(f"{name} AS _stored_{name}" for name in (key, *version)))
     outdated = f"{key} = _stored_{key}"
     if version:
         stored_version = ", ".join(f"_stored_{name} AS {name}" for name in version)
         outdated += f" AND struct({', '.join(version)}) <= struct({stored_version})"
     return incoming.join(known.hint("merge"), F.expr(outdated), "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
+    """Few keys filter the rows where they are read; many keys meet them in a salted shuffle."""
+    keys = materialize(listed.select(key).distinct())
+    kept = rows.join(F.broadcast(keys), key, how) if _is_small(keys) else join_skewed(rows, keys, key, "*", how)
+    return kept.selectExpr(*rows.columns)
+
+
+def _is_small(materialized: DataFrame) -> bool:
+    return materialized.offset(MAX_BROADCAST_ROWS).isEmpty()

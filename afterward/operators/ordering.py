@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from afterward.functions.sql import exprs
-from afterward.operators.joins import join_summary
+from afterward.operators.joins import join_null_safe, join_summary
 from afterward.runtime import materialize
 
 SLICE = "_slice"
@@ -73,19 +73,37 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFra
 
 
 def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
-    """For each of ``counts``, add ``running_<name>`` up to and including the row, and ``total_<name>``."""
+    """For each of ``counts``, add ``running_<name>`` up to and including the row, and ``total_<name>``.
+
+    Only groups that span slices need a correction, so the broadcast holds at most two rows per slice.
+    """
     sliced = slice_by_range(rows, [*groups, *order])
-    sums = sliced.groupBy(*groups, SLICE).agg(*exprs(*(f"sum({name}) AS {name}" for name in counts)))
+    keys = [*groups, SLICE]
     before, whole = earlier_slices(groups), Window.partitionBy(*groups)
-    offsets = sums.select(
-        *groups,
-        SLICE,
-        *(F.sum(name).over(before).alias(f"running_{name}") for name in counts),
-        *(F.sum(name).over(whole).alias(f"total_{name}") for name in counts),
+    carried = (
+        sliced.groupBy(*keys)
+        .agg(*exprs(*(f"sum({name}) AS {name}" for name in counts)))
+        .select(
+            *keys,
+            F.count("*").over(whole).alias("_slices"),
+            *(F.sum(name).over(before).alias(f"_before_{name}") for name in counts),
+            *(F.sum(name).over(whole).alias(f"_total_{name}") for name in counts),
+        )
+        .where("_slices > 1")
     )
-    so_far = Window.partitionBy(*groups, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return join_summary(sliced, offsets, [*groups, SLICE]).withColumns(
-        {f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(name).over(so_far) for name in counts}
+    piece = Window.partitionBy(*keys).orderBy(*order)
+    frames = {"so_far": Window.currentRow, "piece": Window.unboundedFollowing}
+    within = sliced.withColumns(
+        {
+            f"_{extent}_{name}": F.sum(name).over(piece.rowsBetween(Window.unboundedPreceding, end))
+            for extent, end in frames.items()
+            for name in counts
+        }
+    )
+    return join_null_safe(within, F.broadcast(carried), keys).selectExpr(
+        *rows.columns,
+        *(f"coalesce(_before_{name}, 0) + _so_far_{name} AS running_{name}" for name in counts),
+        *(f"coalesce(_total_{name}, _piece_{name}) AS total_{name}" for name in counts),
     )
 
 

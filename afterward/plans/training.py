@@ -121,10 +121,8 @@ def _fit_and_publish(store: Store, split: DataFrame, kinds: Sequence[str], selec
 
 
 def _tuned_thresholds(sweep: DataFrame) -> DataFrame:
-    """Per model, its two tuned thresholds and its metrics at the clinical one."""
-    return evaluation.operating_thresholds(sweep).groupBy("model_name").agg(
-        *exprs(
-            *(f"max(threshold) FILTER (WHERE rule_name = '{rule}') AS {rule}_threshold" for rule in ("best_f1", "clinical")),
-            *(f"max({name}) FILTER (WHERE rule_name = 'clinical') AS {name}" for name in ("sensitivity", "specificity", "ppv")),
-        )
-    )
+    """Per model, its two tuned thresholds and its unrounded metrics at the clinical one."""
+    rules = (f"max(threshold) FILTER (WHERE rule_name = '{rule}') AS {rule}_threshold" for rule in ("best_f1", "clinical"))
+    chosen = evaluation.operating_thresholds(sweep).groupBy("model_name").agg(*exprs(*rules))
+    at_clinical = chosen.join(sweep, "model_name").where("threshold = clinical_threshold")
+    return at_clinical.select(*chosen.columns, "sensitivity", "specificity", "ppv")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterward.functions.fields import DRUG_COUNTS
+from afterward.functions.fields import DRUG_COUNTS, DRUG_ENTRIES
 from afterward.operators import cleaning, entities, evaluation
+from afterward.operators.joins import only_keys_of
+from afterward.runtime import materialize
 from afterward.sources.tables import read_table
 
 
@@ -26,8 +28,21 @@ def demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.patient_demographics(cleaning.eligible(records(spark, data_dir)))
 
 
+def cohort_with_drug_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort for work that lists each encounter's drugs."""
+    return cleaning.cohort(records(spark, data_dir), derive_first=[DRUG_ENTRIES])
+
+
 def clinical_tables(spark: SparkSession, data_dir: str) -> entities.ClinicalTables:
-    return entities.normalise(cohort(spark, data_dir))
+    return entities.normalise(cohort_with_drug_entries(spark, data_dir))
+
+
+def looked_up(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The cohort encounters whose charts were opened, and their patients as all their stays describe them."""
+    wanted = only_keys_of(records(spark, data_dir), read_table(spark, data_dir, "chart_lookups"), "encounter_id")
+    encounters = materialize(cleaning.cohort(wanted))
+    histories = only_keys_of(records(spark, data_dir), encounters, "patient_nbr")
+    return encounters, entities.patient_rows(cleaning.cohort(histories))
 
 
 def scored(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:

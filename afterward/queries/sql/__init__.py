@@ -13,8 +13,8 @@ _FOLDER = Path(__file__).parent
 
 def statements() -> dict[str, str]:
     """Each query's name and its self-contained statement."""
-    common = (_FOLDER / "_common.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{common}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_FOLDER.glob("[a-z]*.sql"))
-    }
+    return {path.stem: with_common_tables(path.read_text("utf-8")) for path in sorted(_FOLDER.glob("[a-z]*.sql"))}
+
+
+def with_common_tables(statement: str) -> str:
+    return f"{(_FOLDER / '_common.sql').read_text('utf-8')}SELECT * FROM (\n{statement}\n)"

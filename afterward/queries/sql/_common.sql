@@ -173,19 +173,21 @@ served AS (
     JOIN patients p USING (patient_nbr)
     LEFT JOIN (SELECT DISTINCT age, age_approx FROM cohort) a ON a.age = p.age_group
 ),
+feature_columns AS (
+    SELECT unnest(range(32)) AS place, unnest([
+        'time_in_hospital', 'num_lab_procedures', 'num_procedures', 'num_medications',
+        'number_outpatient', 'number_emergency', 'number_inpatient', 'total_prior_visits',
+        'num_active_diabetes_meds', 'num_diabetes_med_changes', 'age_approx', 'race_clean',
+        'gender_clean', 'age_group', 'admission_type_name', 'payer_code_clean', 'diag_1_category',
+        'diag_2_category', 'diag_3_category', 'max_glu_serum', 'a1cresult', 'insulin',
+        'has_medication_change', 'on_insulin', 'insulin_dosage_change', 'polypharmacy',
+        'has_prior_inpatient', 'weight_recorded', 'a1c_tested', 'a1c_abnormal', 'glucose_tested',
+        'glucose_abnormal'
+    ]) AS feature
+),
 -- Every version's features in long form, numbered in column order.
-feature_cells AS (
+numbered_cells AS (
     SELECT encounter_id, correction_id, eligible AND correction_id IS NULL AS in_cohort, unnest(range(32)) AS place,
-        unnest([
-            'time_in_hospital', 'num_lab_procedures', 'num_procedures', 'num_medications',
-            'number_outpatient', 'number_emergency', 'number_inpatient', 'total_prior_visits',
-            'num_active_diabetes_meds', 'num_diabetes_med_changes', 'age_approx', 'race_clean',
-            'gender_clean', 'age_group', 'admission_type_name', 'payer_code_clean', 'diag_1_category',
-            'diag_2_category', 'diag_3_category', 'max_glu_serum', 'a1cresult', 'insulin',
-            'has_medication_change', 'on_insulin', 'insulin_dosage_change', 'polypharmacy',
-            'has_prior_inpatient', 'weight_recorded', 'a1c_tested', 'a1c_abnormal', 'glucose_tested',
-            'glucose_abnormal'
-        ]) AS feature,
         unnest([
             time_in_hospital, num_lab_procedures, num_procedures, num_medications, number_outpatient,
             number_emergency, number_inpatient, total_prior_visits, num_active_diabetes_meds,
@@ -199,6 +201,7 @@ feature_cells AS (
         ]::VARCHAR[]) AS cell
     FROM derived
 ),
+feature_cells AS (FROM numbered_cells JOIN feature_columns USING (place)),
 scales AS (
     SELECT feature, avg(try_cast(cell AS DOUBLE)) AS mean,
         coalesce(nullif(stddev_pop(try_cast(cell AS DOUBLE)), 0), 1) AS deviation
@@ -211,7 +214,8 @@ slots AS (
     FROM (
         SELECT DISTINCT place, feature, ['numeric', 'categorical', 'binary'][place // 11 + 1] AS kind,
             if(kind = 'categorical', cell, NULL) AS level
-        FROM feature_cells WHERE in_cohort
+        FROM feature_columns LEFT JOIN (FROM numbered_cells WHERE in_cohort) USING (place)
+        WHERE in_cohort OR place // 11 <> 1
     )
 ),
 journeys AS (

@@ -16,12 +16,12 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM interprets methods above this size, and stages over wide encounter rows exceed it.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording Python call sites costs several JVM calls per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,7 +30,17 @@ SESSION_SETTINGS = {
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. The library also works with any session of your own."""
     builder = SparkSession.builder.appName("afterward").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return for_wide_rows((builder.master(master) if master else builder).getOrCreate())
+
+
+def for_wide_rows(spark: SparkSession) -> SparkSession:
+    """Keep generated methods small enough for the JVM to compile, unless the session has a limit of its own.
+
+    Stages over encounter records can exceed that size and would then be interpreted, many times slower.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is None:
+        spark.conf.set(_METHOD_LIMIT, "8000")
+    return spark
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

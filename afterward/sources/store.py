@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from afterward.runtime import run_together, scratch_folder
+from afterward.runtime import for_wide_rows, run_together, scratch_folder
 from afterward.sources.files import Folder
 
 # Added rows carry the number of the write that added them; a key supersedes rows of earlier writes.
@@ -34,7 +34,7 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str, max_parts: int = 256) -> None:
-        self.spark = spark
+        self.spark = for_wide_rows(spark)
         self.root = str(root).rstrip("/")
         self._max_parts = max_parts
         self._manifests = Folder(spark, f"{self.root}/_manifests")

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from afterward.runtime import for_wide_rows
 from afterward.schemas import INPUT_TABLES, ddl
 from afterward.sources.files import Folder
 
@@ -16,7 +17,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+    return for_wide_rows(spark).read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -25,7 +26,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if not Folder(spark, path).is_folder():
         # The file source watches folders and patterns only, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
+    reader = for_wide_rows(spark).readStream.schema(ddl(INPUT_TABLES[name]))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

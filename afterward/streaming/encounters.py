@@ -62,13 +62,13 @@ def watch_drift(store: Store, records: DataFrame, every: str | None = None) -> S
     def revise(batch: DataFrame) -> None:
         new = unseen_rows(store, batch, "encounter_id", (DRIFT_ENCOUNTERS,))
         counts = drift.histograms(drift.feature_values(new, "month_start"), baseline, "feature_name", "month_start")
+        counts = counts.selectExpr(*series, "size AS current_count", "bins AS current_bins")
         if MONTHLY_DRIFT in store:
             counts = counts.unionByName(store.read(MONTHLY_DRIFT).select(counts.columns))
-        bins = ", ".join(f"sum(bins[{i}])" for i in range(drift.BINS))
-        months = counts.groupBy(*series).agg(*exprs("sum(size) AS size", f"array({bins}) AS bins"))
-        paired = months.join(baseline, "feature_name", "left").selectExpr("*", "size AS current_count", "bins AS current_bins")
-        results = drift.with_stability_index(paired).select(*series, "size", "bins", "psi", "drift_status")
-        store.replace(MONTHLY_DRIFT, results)
+        bins = ", ".join(f"sum(current_bins[{i}])" for i in range(drift.BINS))
+        months = counts.groupBy(*series).agg(*exprs("sum(current_count) AS current_count", f"array({bins}) AS current_bins"))
+        results = drift.with_stability_index(months.join(baseline, "feature_name", "left"))
+        store.replace(MONTHLY_DRIFT, results.select(*months.columns, "psi", "drift_status"))
         store.append(DRIFT_ENCOUNTERS, new.select("encounter_id"))
 
     return maintain(store, "watch_drift", monthly, revise, every)

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the DuckDB statement of the same query."""
+"""Comparing Spark results with those of DuckDB and pandas."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from afterward.queries.sql import with_common_tables
 from afterward.schemas import INPUT_TABLES
 
 
@@ -26,8 +28,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         assert result.columns == expected.columns
-        actual = result.toArrow()
-        assert_same_rows(list(zip(*(column.to_pylist() for column in actual.columns))), expected.fetchall())
+        assert_same_rows(rows_of(result), expected.fetchall())
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
@@ -52,3 +53,20 @@ def _close(got: Any, wanted: Any) -> bool:
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
         return len(got) == len(wanted) and all(map(_close, got, wanted))
     return got == wanted
+
+
+def sql_frame(statement: str, data_dir: str) -> pd.DataFrame:
+    """The result of DuckDB SQL that may use the common table expressions."""
+    with connect(data_dir) as connection:
+        result = connection.sql(with_common_tables(statement))
+        return pd.DataFrame(result.fetchall(), columns=result.columns)
+
+
+def rows_of(frame: DataFrame) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
+
+
+def roc_auc(scores: pd.DataFrame) -> float:
+    positives = scores.label.sum()
+    rank_sum = scores.risk_score.rank()[scores.label == 1].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / (positives * (len(scores) - positives))
