@@ -17,7 +17,7 @@ from afterward.queries.catalogue import all_queries
 from afterward.runtime import get_session
 from afterward.sources.extracts import read_lines
 from afterward.sources.store import Store
-from afterward.sources.tables import read_table, stream_table, table_path
+from afterward.sources.tables import extract_path, read_table, stream_table
 from afterward.streaming import care_team as care_team_streams
 from afterward.streaming import encounters as encounter_streams
 
@@ -32,7 +32,7 @@ class Jobs:
 
     def refresh(self) -> DataFrame:
         """Clean, build the tables, report, train, score and export; resume if an earlier run stopped."""
-        return refresh.full_refresh(self.store, table_path(self._input, "raw_encounters"))
+        return refresh.full_refresh(self.store, extract_path(self.store.spark, self._input))
 
     def ingest_csv(self) -> DataFrame:
         """Type the CSV extracts in the input folder and quarantine their faulty lines."""
@@ -45,7 +45,7 @@ class Jobs:
 
     def clean(self) -> DataFrame:
         """Write the cleaned encounter table."""
-        preparation.clean_extract(self.store, table_path(self._input, "raw_encounters"))
+        preparation.clean_extract(self.store, extract_path(self.store.spark, self._input))
         return self.store.read(preparation.CLEANING_REPORT)
 
     def build_tables(self) -> DataFrame:
@@ -94,7 +94,8 @@ class Jobs:
     def answer(self) -> DataFrame:
         """Screen and answer the questions to the discharge assistant."""
         requests, score_log, guidelines = map(self._table, ("assistant_requests", "score_log", "guidelines"))
-        return care_team.answer_requests(self.store, requests, self._cohort(), score_log, guidelines).groupBy("status").count()
+        responses = care_team.answer_requests(self.store, requests, self._cohort(), score_log, guidelines)
+        return responses.groupBy("status").count()
 
     def stream_encounters(self) -> None:
         """Load arriving extracts into the clinical tables."""
@@ -161,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="afterward", description="30-day readmission analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add_command(name: str, run: Callable[[argparse.Namespace], DataFrame | None], text: str) -> argparse.ArgumentParser:
+    def add_command(name: str, run: Callable, text: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text, description=text)
         command.add_argument("--master", help="Spark master; by default that of spark-submit")
         command.add_argument("--rows", type=int, default=40, help="how many result rows to print")

@@ -84,3 +84,8 @@ def unpivot(values: Mapping[Constant, str], name_column: str, value_column: str)
 def exprs(*expressions: str) -> list[Column]:
     """SQL texts as columns, for the DataFrame methods that take no text."""
     return [F.expr(expression) for expression in expressions]
+
+
+def sums(*names: str) -> list[Column]:
+    """Aggregates that add up columns and keep their names."""
+    return exprs(*(f"sum({name}) AS {name}" for name in names))

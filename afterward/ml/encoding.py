@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterward.functions.sql import flag, literal, lookup, sum_of, unpivot
+from afterward.functions.sql import exprs, flag, literal, lookup, sum_of, unpivot
 from afterward.ml.features import BINARY, CATEGORICAL, NUMERIC
 from afterward.runtime import collect_at_most, local_frame, run_together
 
@@ -81,7 +81,8 @@ class Encoding:
     def slots(self) -> list[Slot]:
         described = [(name, "numeric", name, None) for name in self.scales]
         for name, levels in self.levels.items():
-            described += [(f"{name}_{'nan' if level is None else level}", "categorical", name, level) for level in levels]
+            for level in levels:
+                described.append((f"{name}_{'nan' if level is None else level}", "categorical", name, level))
         described += [(name, "binary", name, None) for name in self.flags]
         return [Slot(position, *slot) for position, slot in enumerate(described)]
 
@@ -106,7 +107,8 @@ class Encoding:
         unseen_levels = sum_of(flag(f"_{name} = {len(levels)}") for name, levels in self.levels.items())
         return (
             rows.withColumns(places)
-            .selectExpr("*", f"concat({', '.join([numbers, *one_hots, flags])}) AS features", f"{unseen_levels} AS unseen_levels")
+            .withColumn("features", F.concat(*exprs(numbers, *one_hots, flags)))
+            .withColumn("unseen_levels", F.expr(unseen_levels))
             .drop(*places)
         )
 

@@ -77,7 +77,8 @@ def train_serve_skew(training: DataFrame, serving: DataFrame) -> DataFrame:
     totals = join_large(training, served, "encounter_id").selectExpr(
         "count(*) AS encounters", *(f"count_if(NOT ({name} <=> served_{name})) AS {name}" for name in FEATURES)
     )
-    return totals.selectExpr("encounters", unpivot({name: name for name in FEATURES}, "feature_name", "mismatches")).selectExpr(
+    per_feature = unpivot({name: name for name in FEATURES}, "feature_name", "mismatches")
+    return totals.selectExpr("encounters", per_feature).selectExpr(
         "feature_name", "encounters", "mismatches", f"{ratio('mismatches', 'encounters')} AS mismatch_share"
     )
 

@@ -35,7 +35,8 @@ class LinearModel:
     def with_risk_score(self, vectors: DataFrame) -> DataFrame:
         terms = (f"_values[{slot}] * {literal(weight)}" for slot, weight in enumerate(self.coefficients))
         risk_score = f"1 / (1 + exp(-({literal(self.intercept)} + {sum_of(terms)}))) AS risk_score"
-        return vectors.withColumn("_values", vector_to_array(F.col("features"))).selectExpr("*", risk_score).drop("_values")
+        unpacked = vectors.withColumn("_values", vector_to_array(F.col("features")))
+        return unpacked.selectExpr("*", risk_score).drop("_values")
 
     def save(self, path: str) -> None:
         Folder(SparkSession.active(), path).create_json("coefficients.json", asdict(self))

@@ -2,49 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from afterward.functions.arithmetic import ratio
 from afterward.functions.risk import INTERVENTION_THRESHOLD
-from afterward.functions.sql import exprs, literal
+from afterward.functions.sql import array_of, exprs, literal
 from afterward.operators.evaluation import cumulative_score_counts
 
 
 @dataclass(frozen=True)
 class Economics:
-    """Whole dollars per intervention and readmission, the share an intervention averts, and its bed days."""
+    """Costs are whole dollars; ``efficacy`` is the share of readmissions that an intervention averts."""
 
     intervention_cost: int = 200
     readmission_cost: int = 15_200
     efficacy: float = 0.30
     bed_days_per_readmission: float = 4.3
+    discharges: int = 10_000
 
 
 def cost_model(
-    scored: DataFrame,
-    threshold: float = INTERVENTION_THRESHOLD,
-    economics: Economics = Economics(),
-    per_discharges: int = 10_000,
+    scored: DataFrame, threshold: float = INTERVENTION_THRESHOLD, economics: Economics = Economics()
 ) -> DataFrame:
     """Cost, averted readmissions, savings and return of intervening on each model's flagged discharges."""
     flagged = f"risk_score >= {literal(threshold)}"
     volumes = scored.groupBy("model_name").agg(
         *exprs(
             "count(*) AS scored_encounters",
-            f"count_if({flagged}) * {per_discharges}D / count(*) AS flagged",
-            f"count_if({flagged} AND label = 1) * {per_discharges}D / count(*) AS true_positives",
+            f"count_if({flagged}) * {economics.discharges}D / count(*) AS flagged",
+            f"count_if({flagged} AND label = 1) * {economics.discharges}D / count(*) AS true_positives",
         )
     )
-    return volumes.selectExpr(
-        "*",
-        f"{literal(economics.efficacy)} * true_positives AS averted_readmissions",
-        f"{economics.intervention_cost} * flagged AS program_cost",
-        f"{economics.readmission_cost} * averted_readmissions AS gross_savings",
-        "gross_savings - program_cost AS net_savings",
-        f"{ratio('net_savings', 'program_cost', 0.0)} AS roi",
-        f"{literal(economics.bed_days_per_readmission)} * averted_readmissions AS bed_days_saved",
+    return _with_returns(volumes, str(economics.intervention_cost), economics)
+
+
+def cost_scenarios(
+    sweep: DataFrame, intervention_costs: Sequence[int] = (100, 200, 400, 800), economics: Economics = Economics()
+) -> DataFrame:
+    """The cost model at every threshold of a sweep and every price of an intervention.
+
+    ``is_best`` marks, per model and price, the threshold with the greatest net savings; the lowest wins ties.
+    """
+    scale = f"{economics.discharges}D / (tp + fp + tn + fn)"
+    volumes = sweep.selectExpr(
+        "model_name",
+        f"explode({array_of(intervention_costs)}) AS intervention_cost",
+        "threshold",
+        f"(tp + fp) * {scale} AS flagged",
+        f"tp * {scale} AS true_positives",
+    )
+    by_savings = "PARTITION BY model_name, intervention_cost ORDER BY round(net_savings, 2) DESC, threshold"
+    return _with_returns(volumes, "intervention_cost", economics).selectExpr(
+        "*", f"row_number() OVER ({by_savings}) = 1 AS is_best"
     )
 
 
@@ -57,7 +69,8 @@ def min_cost_threshold(scored: DataFrame, economics: Economics = Economics()) ->
     def candidate(threshold: str, tp: str, fp: str) -> str:
         missed = f"(total_positives - {tp})"
         cost = f"{economics.intervention_cost} * {fp} + {economics.readmission_cost} * {missed}"
-        return f"struct({cost} AS total_cost, {threshold} AS threshold, {tp} + {fp} AS flagged, {fp} AS fp, {missed} AS fn)"
+        counts = f"{tp} + {fp} AS flagged, {fp} AS fp, {missed} AS fn"
+        return f"struct({cost} AS total_cost, {threshold} AS threshold, {counts})"
 
     nobody = "double('infinity')"
     at_score = candidate("risk_score", "running_positives", "running_negatives")
@@ -71,3 +84,15 @@ def min_cost_threshold(scored: DataFrame, economics: Economics = Economics()) ->
             *(f"best.{name}" for name in ("flagged", "fp", "fn", "total_cost")),
         )
     )
+
+
+def _with_returns(volumes: DataFrame, intervention_cost: str, economics: Economics) -> DataFrame:
+    return volumes.selectExpr(
+        "*",
+        f"{literal(economics.efficacy)} * true_positives AS averted_readmissions",
+        f"{intervention_cost} * flagged AS program_cost",
+        f"{economics.readmission_cost} * averted_readmissions AS gross_savings",
+        "gross_savings - program_cost AS net_savings",
+        f"{ratio('net_savings', 'program_cost', 0.0)} AS roi",
+        f"{literal(economics.bed_days_per_readmission)} * averted_readmissions AS bed_days_saved",
+    )

@@ -37,7 +37,8 @@ def first_and_last_quarter(rows: DataFrame, groups: Sequence[str], order: Sequen
 
 def feature_values(encounters: DataFrame, *kept: str, features: Sequence[str] = MONITORED_FEATURES) -> DataFrame:
     """One ``feature_name, value`` row per encounter and feature, after the ``kept`` expressions."""
-    return encounters.selectExpr(*kept, unpivot({name: f"double({name})" for name in features}, "feature_name", "value"))
+    values = {name: f"double({name})" for name in features}
+    return encounters.selectExpr(*kept, unpivot(values, "feature_name", "value"))
 
 
 def feature_batches(encounters: DataFrame, features: Sequence[str] = MONITORED_FEATURES) -> DataFrame:
@@ -123,7 +124,13 @@ def ks_tests(batches: DataFrame, key: str) -> DataFrame:
     return (
         running_totals(counts, [key], ["value"], ["baseline", "current"])
         .groupBy(key)
-        .agg(*exprs("sum(baseline) AS baseline_count", "sum(current) AS current_count", f"max(abs({gap})) AS ks_statistic"))
+        .agg(
+            *exprs(
+                "sum(baseline) AS baseline_count",
+                "sum(current) AS current_count",
+                f"max(abs({gap})) AS ks_statistic",
+            )
+        )
         .selectExpr("*", f"{kolmogorov_tail(scaled)} AS p_value")
     )
 

@@ -148,7 +148,8 @@ def operating_thresholds(sweep: DataFrame, min_sensitivity: float = MIN_CLINICAL
         f"max_by(point, struct({merit}, -point.threshold)) FILTER (WHERE {usable}) AS {rule}_point"
         for rule, (usable, merit) in rules.items()
     )
-    chosen = sweep.selectExpr("model_name", f"struct(threshold, {rounded}) AS point").groupBy("model_name").agg(*exprs(*choices))
+    points = sweep.selectExpr("model_name", f"struct(threshold, {rounded}) AS point")
+    chosen = points.groupBy("model_name").agg(*exprs(*choices))
     rows = ", ".join(f"'{rule}', {rule}_point IS NULL, coalesce({rule}_point, default_point)" for rule in rules)
     return chosen.selectExpr("model_name", f"stack({len(rules)}, {rows}) AS (rule_name, fallback, point)").selectExpr(
         "model_name", "rule_name", "point.threshold", "fallback", *(f"point.{name}" for name in shown)
@@ -163,6 +164,9 @@ def monthly_score_quantiles(score_log: DataFrame, percents: Sequence[int] = (10,
         .groupBy(*exprs("model_name", "trunc(date(scored_at), 'month') AS month_start"))
         .agg(*exprs("count(*) AS scores", f"{quantiles} AS quantiles"))
         .selectExpr(
-            "model_name", "month_start", "scores", *(f"quantiles[{i}] AS p{percent}" for i, percent in enumerate(percents))
+            "model_name",
+            "month_start",
+            "scores",
+            *(f"quantiles[{i}] AS p{percent}" for i, percent in enumerate(percents)),
         )
     )

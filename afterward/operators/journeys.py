@@ -12,7 +12,8 @@ from afterward.operators.ordering import with_previous
 def encounter_journeys(encounters: DataFrame) -> DataFrame:
     """The admissions of every returning patient in order, with the change in diagnosis and stay."""
     compared = ("encounter_id", "primary_diagnosis", "time_in_hospital")
-    stays = select_fields(encounters, "patient_nbr", *compared, "admission_type_name", "readmitted_raw", "readmitted_30d")
+    shown = ("admission_type_name", "readmitted_raw", "readmitted_30d")
+    stays = select_fields(encounters, "patient_nbr", *compared, *shown)
     return (
         with_previous(stays, "patient_nbr", "encounter_id", compared)
         .where("group_size > 1")

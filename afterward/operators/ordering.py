@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from afterward.functions.sql import exprs
+from afterward.functions.sql import exprs, sums
 from afterward.operators.joins import join_null_safe, join_summary
 from afterward.runtime import materialize
 
@@ -82,7 +82,7 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, counts:
     before, whole = earlier_slices(groups), Window.partitionBy(*groups)
     carried = (
         sliced.groupBy(*keys)
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in counts)))
+        .agg(*sums(*counts))
         .select(
             *keys,
             F.count("*").over(whole).alias("_slices"),
@@ -93,7 +93,7 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, counts:
     )
     piece = Window.partitionBy(*keys).orderBy(*order)
     frames = {"so_far": Window.currentRow, "piece": Window.unboundedFollowing}
-    within = sliced.withColumns(
+    within = _task_per_slice(sliced).withColumns(
         {
             f"_{extent}_{name}": F.sum(name).over(piece.rowsBetween(Window.unboundedPreceding, end))
             for extent, end in frames.items()
@@ -142,7 +142,7 @@ def with_previous(rows: DataFrame, group: str, order: str, columns: Sequence[str
     piece = Window.partitionBy(group, SLICE)
     in_order = piece.orderBy(order)
     whole_piece = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within = sliced.withColumns(
+    within = _task_per_slice(sliced).withColumns(
         {
             "_position": F.row_number().over(in_order),
             "_rows": F.count("*").over(whole_piece),
@@ -155,3 +155,8 @@ def with_previous(rows: DataFrame, group: str, order: str, columns: Sequence[str
         "coalesce(_total, _rows) AS group_size",
         "coalesce(_previous, _carried) AS previous",
     )
+
+
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Keep the slices apart for a window over them; hashing so few keys would put several in one task."""
+    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)

@@ -40,7 +40,9 @@ def tier_rate_ratio(scored: DataFrame, cuts: risk.TierCuts = risk.TierCuts()) ->
     )
 
 
-def tier_hazard_ratio(scored: DataFrame, cuts: risk.TierCuts = risk.TierCuts(), horizon: int = HORIZON_DAYS) -> DataFrame:
+def tier_hazard_ratio(
+    scored: DataFrame, cuts: risk.TierCuts = risk.TierCuts(), horizon: int = HORIZON_DAYS
+) -> DataFrame:
     """The Cox hazard ratio of the high against the low tier, with Breslow's ties and a 95% interval.
 
     The partial likelihood depends only on the daily counts, so each model is solved from one short list.

@@ -73,9 +73,10 @@ def train_and_compare(
         sizes = report_split(store, split)
         sweep = _fit_and_publish(store, split, kinds, selected)
         point = ", ".join(name for name in sweep.columns if name != "model_name")
-        curves = sweep.groupBy("model_name").agg(*exprs(f"sort_array(collect_list(struct({point}))) AS threshold_curve"))
+        curve = F.expr(f"sort_array(collect_list(struct({point}))) AS threshold_curve")
         tuned = _tuned_thresholds(sweep)
-        report = evaluation.model_quality(store.read(HOLDOUT_SCORES)).join(tuned, "model_name").join(curves, "model_name")
+        quality = evaluation.model_quality(store.read(HOLDOUT_SCORES))
+        report = quality.join(tuned, "model_name").join(sweep.groupBy("model_name").agg(curve), "model_name")
         report = report.selectExpr(
             "model_name",
             f"{sizes[TRAIN]}L AS train_rows",
@@ -92,7 +93,8 @@ def train_and_compare(
 
 def stack_scores(scores: Mapping[str, DataFrame]) -> DataFrame:
     """Several models' scores as the one table that the evaluation operators take."""
-    named = (rows.selectExpr(f"'{name}' AS model_name", "encounter_id", "label", "risk_score") for name, rows in scores.items())
+    columns = ("encounter_id", "label", "risk_score")
+    named = (rows.selectExpr(f"'{name}' AS model_name", *columns) for name, rows in scores.items())
     return reduce(DataFrame.unionByName, named)
 
 
@@ -106,7 +108,8 @@ def _fit_and_publish(store: Store, split: DataFrame, kinds: Sequence[str], selec
     models = dict(zip(kinds, fitted, strict=True))
 
     def tune() -> DataFrame:
-        scores = store.replace(HOLDOUT_SCORES, stack_scores({kind: model.score(holdout) for kind, model in models.items()}))
+        scores = stack_scores({kind: model.score(holdout) for kind, model in models.items()})
+        scores = store.replace(HOLDOUT_SCORES, scores)
         sweep = materialize(evaluation.threshold_sweep(scores))
         config = _tuned_thresholds(sweep.where(f"model_name = '{selected}'"))
         store.save_report(THRESHOLD_CONFIG, config.selectExpr("*", f"{DEFAULT_THRESHOLD}D AS default_threshold"))
@@ -122,7 +125,7 @@ def _fit_and_publish(store: Store, split: DataFrame, kinds: Sequence[str], selec
 
 def _tuned_thresholds(sweep: DataFrame) -> DataFrame:
     """Per model, its two tuned thresholds and its unrounded metrics at the clinical one."""
-    rules = (f"max(threshold) FILTER (WHERE rule_name = '{rule}') AS {rule}_threshold" for rule in ("best_f1", "clinical"))
+    rules = (f"max(IF(rule_name = '{rule}', threshold, NULL)) AS {rule}_threshold" for rule in ("best_f1", "clinical"))
     chosen = evaluation.operating_thresholds(sweep).groupBy("model_name").agg(*exprs(*rules))
     at_clinical = chosen.join(sweep, "model_name").where("threshold = clinical_threshold")
     return at_clinical.select(*chosen.columns, "sensitivity", "specificity", "ppv")

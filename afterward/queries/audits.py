@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterward.operators import costs, drift, fairness, sampling, survival
+from afterward.operators import costs, drift, evaluation, fairness, sampling, survival
 from afterward.operators.cleaning import select_fields
-from afterward.plans import reports
+from afterward.plans import reports, training
 from afterward.queries import inputs
 from afterward.sources.store import Store
 from afterward.sources.tables import read_table
 
 AUDIT_SAMPLE_SIZE = 20_000
+# Not the seed of the split, or the sample would consist of holdout rows.
+AUDIT_SAMPLE_SEED = 7
 
 
 def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +61,25 @@ def cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.cost_model(inputs.scored(spark, data_dir))
 
 
+def cost_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each model's savings change with the threshold and the price of an intervention."""
+    return costs.cost_scenarios(evaluation.threshold_sweep(inputs.scored(spark, data_dir)))
+
+
 def model_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the four audit reports, and show each model's headlines."""
     score_log = read_table(spark, data_dir, "score_log")
     return reports.write_audit_reports(Store.scratch(spark, "audits"), score_log, inputs.cohort(spark, data_dir))
 
 
+def serving_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the serving model and put its holdout scores through the same four audits before it goes live."""
+    store = Store.scratch(spark, "audits")
+    training.ensure_serving_model(store, inputs.cohort_with_drug_counts(spark, data_dir))
+    return reports.audit_trained_models(store, inputs.cohort(spark, data_dir))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of encounters for a quick audit."""
     encounters = select_fields(inputs.cohort(spark, data_dir), "encounter_id", "patient_nbr", "label", "discharged_at")
-    return sampling.uniform_sample(encounters, AUDIT_SAMPLE_SIZE)
+    return sampling.uniform_sample(encounters, AUDIT_SAMPLE_SIZE, AUDIT_SAMPLE_SEED)

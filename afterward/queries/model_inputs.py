@@ -41,7 +41,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features at zero mean and unit variance."""
-    numbers = materialize(select_fields(inputs.cohort_with_drug_counts(spark, data_dir), "encounter_id", *features.NUMERIC))
+    numbers = materialize(model_features(spark, data_dir).select("encounter_id", *features.NUMERIC))
     return encoding.standardize(numbers, encoding.fit_scales(numbers))
 
 

@@ -9,7 +9,7 @@ from afterward.operators import alerts, cleaning, quality
 from afterward.plans import preparation
 from afterward.queries import inputs
 from afterward.sources.store import Store
-from afterward.sources.tables import read_table, table_path
+from afterward.sources.tables import extract_path, read_table
 
 
 def ingest_encounter_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def code_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned table, and show its label and filled-in columns."""
-    cleaned = preparation.clean_extract(Store.scratch(spark, "cleaning"), table_path(data_dir, "raw_encounters"))
+    cleaned = preparation.clean_extract(Store.scratch(spark, "cleaning"), extract_path(spark, data_dir))
     return cleaned.select("encounter_id", "patient_nbr", *fields.BASIC_FIELDS)
 
 

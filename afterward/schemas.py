@@ -43,6 +43,8 @@ ENCOUNTER_RECORD = {
 }
 
 REQUIRED_RECORD_FIELDS = ("encounter_id", "patient_nbr", "time_in_hospital")
+# An extract may lack these columns; only the code, survival and drift analyses use them.
+OPTIONAL_EXTRACT_COLUMNS = ("admission_source_id", "followup_days", "discharged_at", "exported_at")
 
 INPUT_TABLES = {
     "raw_encounters": {**ENCOUNTER_RECORD, "exported_at": "timestamp_ntz"},
@@ -148,3 +150,8 @@ MEDICATIONS = {
 def ddl(columns: dict[str, str]) -> str:
     """A schema in the text form that Spark's readers accept."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def casts(columns: dict[str, str]) -> list[str]:
+    """The expressions that select a schema's columns in its order and with its types."""
+    return [f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()]

@@ -48,4 +48,5 @@ class Folder:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of the files at a location. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
+    count, digest = files.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    return f"{count}-{digest}"

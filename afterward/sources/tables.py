@@ -1,23 +1,50 @@
-"""Batch and streaming readers of the Parquet input tables, under their declared schemas."""
+"""Batch and streaming readers of the input tables, under their declared schemas."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from afterward.runtime import for_wide_rows
-from afterward.schemas import INPUT_TABLES, ddl
+from afterward.schemas import INPUT_TABLES, OPTIONAL_EXTRACT_COLUMNS, ddl
 from afterward.sources.files import Folder
 
+EXTRACT = "raw_encounters"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of input tables keeps one of them, as a Parquet file or a folder of such files."""
     return f"{data_dir}/{name}.parquet"
 
 
+def extract_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the folder keeps the encounter extract, which may also be CSV."""
+    folder = Folder(spark, data_dir)
+    return folder.child(f"{EXTRACT}.csv") if folder.has(f"{EXTRACT}.csv") else table_path(data_dir, EXTRACT)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return for_wide_rows(spark).read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+    path = extract_path(spark, data_dir) if name == EXTRACT else table_path(data_dir, name)
+    if path.endswith(".csv"):
+        return read_extract(spark, path)
+    return for_wide_rows(spark).read.schema(ddl(INPUT_TABLES[name])).parquet(path)
+
+
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet or headered CSV extract under the declared schema, or an error naming the columns it lacks.
+
+    Columns are matched by name, in any case and with '-' for '_'. A value of the wrong type stops the
+    job; files that may hold such lines go through ``plans.preparation.ingest_lines`` first.
+    """
+    reader = for_wide_rows(spark).read
+    is_csv = path.endswith(".csv")
+    found = reader.csv(path, header=True, escape='"', mode="FAILFAST") if is_csv else reader.parquet(path)
+    sources = dict.fromkeys(OPTIONAL_EXTRACT_COLUMNS, "NULL")
+    sources |= {name.lower().replace("-", "_"): f"`{name}`" for name in found.columns}
+    missing = [name for name in INPUT_TABLES[EXTRACT] if name not in sources]
+    if missing:
+        raise ValueError(f"The extract at {path} lacks the required columns: {', '.join(missing)}")
+    typed = (f"CAST({sources[name]} AS {kind}) AS {name}" for name, kind in INPUT_TABLES[EXTRACT].items())
+    return found.selectExpr(*typed)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -28,12 +55,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         path = table_path(data_dir, f"{{{name}}}")
     reader = for_wide_rows(spark).readStream.schema(ddl(INPUT_TABLES[name]))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> DataFrame:
-    """The frame itself, or an error that names every column it lacks."""
-    present = {name.lower() for name in frame.columns}
-    missing = [name for name in columns if name not in present]
-    if missing:
-        raise ValueError(f"{what} lacks the required columns: {', '.join(missing)}")
-    return frame

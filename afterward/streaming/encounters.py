@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from afterward.functions.risk import risk_tier
-from afterward.functions.sql import exprs
+from afterward.functions.sql import exprs, sums
 from afterward.ml.classifiers import RiskModel
 from afterward.ml.features import FEATURES
 from afterward.operators import drift
@@ -57,7 +57,8 @@ def watch_drift(store: Store, records: DataFrame, every: str | None = None) -> S
     baseline = store.read(DRIFT_BASELINE)
     series = ("month_start", "feature_name")
     dated = eligible(records).where("discharged_at IS NOT NULL")
-    monthly = dated.selectExpr("encounter_id", "trunc(date(discharged_at), 'month') AS month_start", *drift.MONITORED_FEATURES)
+    month = "trunc(date(discharged_at), 'month') AS month_start"
+    monthly = dated.selectExpr("encounter_id", month, *drift.MONITORED_FEATURES)
 
     def revise(batch: DataFrame) -> None:
         new = unseen_rows(store, batch, "encounter_id", (DRIFT_ENCOUNTERS,))
@@ -66,7 +67,7 @@ def watch_drift(store: Store, records: DataFrame, every: str | None = None) -> S
         if MONTHLY_DRIFT in store:
             counts = counts.unionByName(store.read(MONTHLY_DRIFT).select(counts.columns))
         bins = ", ".join(f"sum(current_bins[{i}])" for i in range(drift.BINS))
-        months = counts.groupBy(*series).agg(*exprs("sum(current_count) AS current_count", f"array({bins}) AS current_bins"))
+        months = counts.groupBy(*series).agg(*sums("current_count"), *exprs(f"array({bins}) AS current_bins"))
         results = drift.with_stability_index(months.join(baseline, "feature_name", "left"))
         store.replace(MONTHLY_DRIFT, results.select(*months.columns, "psi", "drift_status"))
         store.append(DRIFT_ENCOUNTERS, new.select("encounter_id"))

@@ -134,21 +134,26 @@ def awkward_tables() -> dict[str, list[Record]]:
     lines = [csv_line(record, quoted=rng.random() < 0.5) for record in stays[:40]]
     lines += [",".join(ENCOUNTER_RECORD), "", None, lines[0] + ",", lines[1][1:], lines[2].replace(",", ";")]
     dictionary = [
-        "3,before any section", "admission_type_id,description", '1," Urgent, ""now"" "', "01,again", "3,", "6,NULL", ",",
+        "3,before any section", "admission_type_id,description", '1," Urgent, ""now"" "', "01,again", "3,",
+        "6,NULL", ",",
         None, '"admission_source_id","description"', "7,Same", "1,Same", '99,stray"', "1234567890,too long", "2,a,b",
         "admission_type_id,description", "9,reopened",
     ]
     searches = [
-        (None, None, None, None), ("", "", -1, 3), ("CIRC", None, 7, 20), ("neo%ms", None, 3, -1), ("in_ury", None, 0, 0),
-        ("99999", "High Risk", 9, 30), ("-", None, 5, 0), ("\\", None, 5, 0), ("%_", "high risk", 5, 0), ("İ", None, 5, 0),
-        ("o'", None, 5, 0), ("1", "Clinical Alert", 2**31 - 1, 60), ("_", None, 4, 2**31 - 1),
+        (None, None, None, None), ("", "", -1, 3), ("CIRC", None, 7, 20), ("neo%ms", None, 3, -1),
+        ("in_ury", None, 0, 0), ("99999", "High Risk", 9, 30), ("-", None, 5, 0), ("\\", None, 5, 0),
+        ("%_", "high risk", 5, 0), ("İ", None, 5, 0), ("o'", None, 5, 0), ("1", "Clinical Alert", 2**31 - 1, 60),
+        ("_", None, 4, 2**31 - 1),
+    ]
+    keywords = [
+        ["diabetes", "insulin", "insulin"], ["heart failure", None], ["kidney", "退院"], ["tcm", "o'clock"], [], [""],
     ]
-    keywords = [["diabetes", "insulin", "insulin"], ["heart failure", None], ["kidney", "退院"], ["tcm", "o'clock"], [], [""]]
     tables = {
         "raw_encounters": stays + [hot_stay] * 400,
         "encounter_corrections": [
             odd_stay(rng.choice([*ids[:40], 5000, 5001]))
-            | {"correction_id": number, "corrected_at": rng.choice([moment(), None]), "voided": rng.choice([True, False, None])}
+            | {"correction_id": number, "corrected_at": rng.choice([moment(), None])}
+            | {"voided": rng.choice([True, False, None])}
             for number in range(120)
         ],
         "score_log": [
@@ -158,7 +163,8 @@ def awkward_tables() -> dict[str, list[Record]]:
         ],
         "triage_updates": [
             {"update_id": number, "encounter_id": chart(), "updated_at": moment(), "received_at": moment()}
-            | {"status": rng.choice(["Contacted (48h)", "", "done"]), "notes": rng.choice([None, "", f"note\n{number}"])}
+            | {"status": rng.choice(["Contacted (48h)", "", "done"])}
+            | {"notes": rng.choice([None, "", f"note\n{number}"])}
             for number in range(400)
         ],
         "assistant_requests": [
@@ -170,15 +176,20 @@ def awkward_tables() -> dict[str, list[Record]]:
     for records in tables.values():
         records += rng.sample(records, 25)
     tables |= {
-        "chart_lookups": [{"lookup_id": number, "encounter_id": chart(), "looked_up_at": START} for number in range(60)],
+        "chart_lookups": [
+            {"lookup_id": number, "encounter_id": chart(), "looked_up_at": START} for number in range(60)
+        ],
         "removal_requests": [
             {"removal_id": number, "patient_nbr": patient, "requested_at": START}
             for number, patient in enumerate([HOT_PATIENT, 3, 3, 17, None, -1])
         ],
-        "encounter_csv_lines": [{"file_id": 1, "line_no": number, "line_text": text} for number, text in enumerate(lines, 1)],
+        "encounter_csv_lines": [
+            {"file_id": 1, "line_no": number, "line_text": text} for number, text in enumerate(lines, 1)
+        ],
         "code_file_lines": [{"line_no": number, "line_text": text} for number, text in enumerate(dictionary, 1)],
         "saved_searches": [
-            dict(zip(INPUT_TABLES["saved_searches"], (number, *search), strict=True)) for number, search in enumerate(searches)
+            dict(zip(INPUT_TABLES["saved_searches"], (number, *search), strict=True))
+            for number, search in enumerate(searches)
         ],
         "guidelines": [
             dict.fromkeys(("title", "authority", "source_citation", "evidence_level"), f"it's \\ ${{x}} {number}")

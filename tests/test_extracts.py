@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from itertools import product
 
 import pytest
@@ -10,7 +11,7 @@ from afterward.functions.csv_text import field_text, split_fields
 from afterward.functions.fields import CLEANED_FIELDS
 from afterward.plans import preparation
 from afterward.runtime import local_frame
-from afterward.schemas import ENCOUNTER_RECORD, INPUT_TABLES
+from afterward.schemas import ENCOUNTER_RECORD, INPUT_TABLES, OPTIONAL_EXTRACT_COLUMNS
 from afterward.sources.extracts import parse_encounter_lines, read_lines
 from afterward.sources.tables import read_table, table_path
 from tests.samples import csv_line, frame, stay
@@ -114,3 +115,13 @@ def test_cleaning_names_the_columns_that_an_extract_lacks(spark, store, tmp_path
     with pytest.raises(ValueError, match="gender, insulin"):
         preparation.clean_extract(store, str(tmp_path / "extract"))
     assert store.tables == []
+
+
+def test_a_csv_extract_is_read_by_column_name(spark, tmp_path):
+    record = stay(1, payer_code="NA", diag_1="008", medical_specialty='Ear, "nose"', insulin=None)
+    names = [name for name in reversed(ENCOUNTER_RECORD) if name not in OPTIONAL_EXTRACT_COLUMNS]
+    with open(tmp_path / "raw_encounters.csv", "w", newline="") as file:
+        header = [name.replace("_metformin", "-metformin").replace("a1c", "A1C") for name in names]
+        csv.writer(file).writerows([[*header, "unused"], [*(record[name] for name in names), "x"]])
+    expected = record | dict.fromkeys(OPTIONAL_EXTRACT_COLUMNS)
+    assert read_table(spark, str(tmp_path), "raw_encounters").first().asDict() == expected

@@ -59,8 +59,14 @@ def test_orders_and_diagnoses_are_refused(spark):
 def test_the_first_matching_intent_wins(spark):
     # The questions are made up for the test.
     expected = {
-        "insulin and low sugar": "hypoglycemia", "what are the red flags": "discharge_bundle", "when to call": "red_flags",
-        " hi\t": "greeting", "hi\tthere": "general", "history": "general", "hello, why": "why_risk", "": "general",
+        "insulin and low sugar": "hypoglycemia",
+        "what are the red flags": "discharge_bundle",
+        "when to call": "red_flags",
+        "hello, why": "why_risk",
+        " hi\t": "greeting",
+        "hi\tthere": "general",
+        "history": "general",
+        "": "general",
     }
     assert evaluate(spark, questions.intent("q"), "q string", zip(expected)) == list(expected.values())
 
@@ -96,7 +102,8 @@ def test_f_tail_matches_the_binomial_sum(spark):
 def test_student_tail_runs_from_cauchy_to_normal(spark):
     points = [-3.0, 0.5, 1.8, 9.0]
     cases = [(t, degrees) for degrees in (1.0, 1e10) for t in points]
-    expected = [2 * math.atan(1 / abs(t)) / math.pi for t in points] + [math.erfc(abs(t) / math.sqrt(2)) for t in points]
+    expected = [2 * math.atan(1 / abs(t)) / math.pi for t in points]
+    expected += [math.erfc(abs(t) / math.sqrt(2)) for t in points]
     actual = evaluate(spark, distributions.student_two_sided("t", "d"), "t double, d double", cases)
     assert actual == pytest.approx(expected, rel=1e-5, abs=0)
 

@@ -60,7 +60,8 @@ def test_the_logistic_model_is_the_exact_minimiser_on_train_rows_and_reloads(spa
     scores = by_encounter(training.train_model(store, inputs.cohort(spark, awkward_dir), "logistic"))
     assert list(scores.risk_score) == pytest.approx(exact_scores(features, features[scores.split == "train"]), abs=1e-6)
     model = registry.load_model(store, "logistic_model")
-    assert by_encounter(model.score(model_inputs.model_features(spark, awkward_dir))).risk_score.equals(scores.risk_score)
+    again = by_encounter(model.score(model_inputs.model_features(spark, awkward_dir)))
+    assert again.risk_score.equals(scores.risk_score)
     names = Path(registry.classifier_path(store, "logistic_model")).with_name("feature_names.json")
     assert json.loads(names.read_text()) == model.encoding.feature_names
 
@@ -73,7 +74,8 @@ def test_wide_vectors_reach_the_same_minimum(spark):
     vectors = vectors.withColumn("features", array_to_vector("features")).coalesce(1)
     total = vectors.groupBy().sum("class_weight").first()[0]
     newton, fallback = (RidgeLogistic(0.1, total, 3, limit).fit(vectors) for limit in (3, 2))
-    assert [*newton.coefficients, newton.intercept] == pytest.approx([*fallback.coefficients, fallback.intercept], abs=1e-3)
+    assert newton.coefficients == pytest.approx(fallback.coefficients, abs=1e-3)
+    assert newton.intercept == pytest.approx(fallback.intercept, abs=1e-3)
 
 
 def test_training_copes_with_one_label_and_refuses_no_rows(spark):
@@ -98,14 +100,16 @@ def test_linear_attributions_and_importance_match_brute_force(spark, store, awkw
     report = store.read(explanations.IMPORTANCE_REPORT).toPandas().sort_values("position", ignore_index=True)
     x, coefficients = encode(features, features), report.coefficient.to_numpy()
     effects = (x - report.feature_mean.to_numpy()) * coefficients
-    assert 1 / (1 + np.exp(-x @ coefficients - report.intercept[0])) == pytest.approx(exact_scores(features, features), abs=1e-6)
+    risks = 1 / (1 + np.exp(-x @ coefficients - report.intercept[0]))
+    assert risks == pytest.approx(exact_scores(features, features), abs=1e-6)
     assert list(report.feature_mean) == pytest.approx(x.mean(axis=0))
     assert list(report.mean_abs_attribution) == pytest.approx(np.abs(effects).mean(axis=0))
     assert report.sort_values("importance_rank").mean_abs_attribution.is_monotonic_decreasing
 
     expected = []
     for encounter_id, row in zip(features.index, effects.tolist(), strict=True):
-        factors = sorted((slot for slot, effect in enumerate(row) if abs(effect) > 0.001), key=lambda slot: -abs(row[slot]))
+        factors = [slot for slot, effect in enumerate(row) if abs(effect) > 0.001]
+        factors.sort(key=lambda slot: -abs(row[slot]))
         protective = [slot for slot in factors if row[slot] < 0][:4]
         expected += [
             (encounter_id, slot, report.feature_name[slot], row[slot], rank, rank <= 8, slot in protective)
@@ -124,7 +128,9 @@ def test_tree_attributions_are_the_shapley_values_of_the_model(spark, tmp_path):
     model = GBTClassifier(maxIter=4, maxDepth=5).fit(rows.withColumn("features", array_to_vector("features")))
     model.save(str(tmp_path / "trees"))
     background, explained = x[:5], x[5:8]
-    shapley = attribution.TreeShapley(attribution.read_leaves(spark, str(tmp_path / "trees"), model.treeWeights), background)
+    leaves = attribution.read_leaves(spark, str(tmp_path / "trees"), model.treeWeights)
+    shapley = attribution.TreeShapley(leaves, background)
+    subsets = [known for size in range(5) for known in combinations(range(4), size)]
 
     def mean_log_odds(row, known):
         mixed = np.where(np.isin(range(4), known), row, background)
@@ -132,9 +138,13 @@ def test_tree_attributions_are_the_shapley_values_of_the_model(spark, tmp_path):
         return np.log(risks / (1 - risks)).mean()
 
     for row, actual in zip(explained, shapley(explained), strict=True):
-        worth = {frozenset(known): mean_log_odds(row, known) for size in range(5) for known in combinations(range(4), size)}
+        worth = {frozenset(known): mean_log_odds(row, known) for known in subsets}
         expected = [
-            sum((worth[known | {slot}] - worth[known]) / (4 * math.comb(3, len(known))) for known in worth if slot not in known)
+            sum(
+                (worth[known | {slot}] - worth[known]) / (4 * math.comb(3, len(known)))
+                for known in worth
+                if slot not in known
+            )
             for slot in range(4)
         ]
         assert list(actual) == pytest.approx(expected, abs=1e-9)

@@ -8,12 +8,14 @@ from tests.comparison import assert_same_rows, rows_of, sql_frame
 
 
 def labelled(spark, size, partitions=3):
-    return spark.range(0, size, 1, partitions).selectExpr("id * 1024 - 5000 AS encounter_id", "int(id % 9 = 0) AS label")
+    numbers = spark.range(0, size, 1, partitions)
+    return numbers.selectExpr("id * 1024 - 5000 AS encounter_id", "int(id % 9 = 0) AS label")
 
 
 @pytest.mark.parametrize("size", [0, 1, 3, 13, 40_000])
 def test_the_split_holds_out_the_lowest_fifth_of_each_label_s_hashes(spark, size):
-    split = sampling.stratified_split(labelled(spark, size)).selectExpr("*", f"{sampling.shuffle_key()} AS key").toPandas()
+    split = sampling.stratified_split(labelled(spark, size))
+    split = split.selectExpr("*", f"{sampling.shuffle_key()} AS key").toPandas()
     train = split[split.split == "train"]
     assert len(split) == size
     for label, rows in split.sort_values("key").groupby("label"):
@@ -25,7 +27,8 @@ def test_the_split_holds_out_the_lowest_fifth_of_each_label_s_hashes(spark, size
 def test_the_split_ignores_layout_and_favours_no_id_range(spark):
     split = sampling.stratified_split(labelled(spark, 20_000))
     assert_same_rows(rows_of(sampling.stratified_split(labelled(spark, 20_000, 1).repartition(7))), rows_of(split))
-    shares = split.selectExpr("encounter_id DIV 5120000 AS part", "int(split = 'holdout') AS held").groupBy("part").avg("held")
+    parts = split.selectExpr("encounter_id DIV 5120000 AS part", "int(split = 'holdout') AS held")
+    shares = parts.groupBy("part").avg("held")
     assert [share for _, share in shares.collect()] == pytest.approx([0.2] * 4, abs=0.02)
 
 

@@ -28,7 +28,8 @@ def test_calibration_matches_the_max_min_formula(sliced_spark, awkward_dir):
 
 
 def test_a_calibration_covers_scores_it_was_not_fitted_on(spark):
-    steps = calibration.fit_isotonic(local_frame(spark, [("m", 0.2, 0), ("m", 0.4, 1), ("m", 0.6, 0), ("m", 0.8, 1)], SCORED))
+    fitted_on = local_frame(spark, [("m", 0.2, 0), ("m", 0.4, 1), ("m", 0.6, 0), ("m", 0.8, 1)], SCORED)
+    steps = calibration.fit_isotonic(fitted_on)
     new = local_frame(spark, [("m", 0.0, 0), ("m", 0.39, 0), ("m", 0.7, 0), ("m", 1.0, 0), ("other", 0.5, 0)], SCORED)
     calibrated = calibration.apply_calibration(new, steps).select("risk_score", "calibrated_score")
     assert dict(calibrated.collect()) == {0.0: 0.0, 0.39: 0.0, 0.7: 0.5, 1.0: 1.0, 0.5: None}
@@ -62,7 +63,8 @@ def test_there_is_no_hazard_ratio_if_one_tier_returns_only_after_the_other_is_go
 def test_patient_counts_are_within_five_percent(spark, medium_dir):
     exact = sql_frame(
         """SELECT department, period, count(*), count(DISTINCT patient_nbr) FROM (
-            SELECT if(medical_specialty_clean = 'Missing_or_Unknown', 'General Inpatient', medical_specialty) AS department,
+            SELECT if(medical_specialty_clean = 'Missing_or_Unknown', 'General Inpatient', medical_specialty)
+                    AS department,
                 unnest([coalesce(year(discharged_at)::VARCHAR, 'unknown'), 'all']) AS period, patient_nbr FROM cohort
         ) GROUP BY ALL""",
         medium_dir,
@@ -75,7 +77,7 @@ def test_patient_counts_are_within_five_percent(spark, medium_dir):
 
 def test_quantiles_are_scores_near_their_rank(spark, awkward_dir):
     logged = sql_frame(
-        """SELECT model_name, date_trunc('month', scored_at)::DATE AS month, list(risk_score ORDER BY risk_score) AS scores
+        """SELECT model_name, date_trunc('month', scored_at)::DATE AS month, list_sort(list(risk_score)) AS scores
         FROM (SELECT DISTINCT * FROM score_log) WHERE risk_score BETWEEN 0 AND 1 GROUP BY ALL""",
         awkward_dir,
     ).set_index(["model_name", "month"]).scores.to_dict()
@@ -89,7 +91,8 @@ def test_quantiles_are_scores_near_their_rank(spark, awkward_dir):
 
 def test_a_threshold_of_one_has_a_finite_net_benefit(spark):
     sweep = evaluation.threshold_sweep(local_frame(spark, [("m", 1.0, 0), ("m", 0.3, 1)], SCORED), [1, 0.3])
-    assert dict(sweep.select("threshold", "net_benefit").collect()) == pytest.approx({1.0: -0.5, 0.3: 0.5 - 0.5 * 3 / 7})
+    benefits = dict(sweep.select("threshold", "net_benefit").collect())
+    assert benefits == pytest.approx({1.0: -0.5, 0.3: 0.5 - 0.5 * 3 / 7})
 
 
 def test_flagging_nobody_wins_only_when_it_is_strictly_cheaper(spark):
@@ -100,8 +103,10 @@ def test_flagging_nobody_wins_only_when_it_is_strictly_cheaper(spark):
 
 
 def test_an_impact_of_exactly_four_fifths_passes(spark):
-    rows = [("m", float(number < flagged), 0, group) for group, flagged in (("a", 14), ("b", 21)) for number in range(50)]
-    gaps = fairness.fairness_gaps(local_frame(spark, rows, f"{SCORED}, ward string"), attributes={"ward": "ward"}).first()
+    flagged = {"a": 14, "b": 21}
+    rows = [("m", float(number < flagged[ward]), 0, ward) for ward in flagged for number in range(50)]
+    scored = local_frame(spark, rows, f"{SCORED}, ward string")
+    gaps = fairness.fairness_gaps(scored, attributes={"ward": "ward"}).first()
     assert (gaps.min_impact, gaps.passes_four_fifths) == (0.8, True)
 
 

@@ -54,7 +54,7 @@ def test_trillions_of_encounters_overflow_nothing(spark):
 
 def test_the_logit_fit_is_where_the_likelihood_peaks(spark, awkward_dir):
     fit = inference.logit_odds_ratio(spark, awkward_dir).first()
-    rows = sql_frame("SELECT 1 AS one, number_inpatient, label FROM cohort WHERE number_inpatient IS NOT NULL", awkward_dir)
+    rows = sql_frame("SELECT 1 AS one, number_inpatient, label FROM cohort", awkward_dir).dropna()
     x = rows[["one", "number_inpatient"]].to_numpy(float)
     risk = 1 / (1 + np.exp(-x @ [fit.intercept, fit.slope]))
     error = np.sqrt(np.linalg.inv(x.T * (risk * (1 - risk)) @ x)[1, 1])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -61,7 +62,7 @@ def test_worklist(run_with_restart, awkward_dir):
 def test_guardrail_counts_and_refusal_log(run_with_restart, awkward_dir):
     store = run_with_restart(care_team.monitor_guardrails, "assistant_requests")
     assert_matches_sql(store.read(care_team.DAILY_REFUSALS), statements()["guardrail_monitor_stream"], awkward_dir)
-    refused = "SELECT request_id, encounter_id, asked_at, violation_type FROM questions WHERE violation_type IS NOT NULL"
+    refused = "SELECT request_id, encounter_id, asked_at, violation_type FROM questions WHERE violation_type NOTNULL"
     assert_matches_sql(store.read(care_team.REFUSALS), with_common_tables(refused), awkward_dir)
 
 
@@ -86,6 +87,6 @@ def test_monthly_drift(spark, store, run_with_restart, awkward_dir):
 def test_discharge_scores_equal_batch_scores(spark, run_with_restart, awkward_dir):
     features = model_features(inputs.cohort(spark, awkward_dir), "patient_nbr", "discharged_at")
     model = RiskModel.fit("logistic", with_class_weight(features.checkpoint()))
-    store = run_with_restart(lambda store, records: encounters.score_discharges(store, records, model), "raw_encounters")
+    store = run_with_restart(partial(encounters.score_discharges, model=model), "raw_encounters")
     streamed = store.read(encounters.DISCHARGE_SCORES).drop("risk_tier")
     assert_same_rows(rows_of(streamed), rows_of(model.score(features).select(streamed.columns)))

@@ -34,7 +34,8 @@ def trained(spark, encounters, tmp_path_factory) -> Store:
 def test_the_comparison_follows_from_the_written_holdout_scores(trained):
     scores = trained.read(training.HOLDOUT_SCORES).toPandas()
     report = trained.read(training.EVALUATION_REPORT).collect()
-    assert {row.model_name: row.selected for row in report} == {"logistic": False, "forest": False, "boosted": True, "neural": False}
+    selected = {row.model_name: row.selected for row in report}
+    assert selected == {"logistic": False, "forest": False, "boosted": True, "neural": False}
     for row in report:
         rows = scores[scores.model_name == row.model_name]
         flagged = rows.risk_score >= row.clinical_threshold
@@ -42,7 +43,8 @@ def test_the_comparison_follows_from_the_written_holdout_scores(trained):
         assert row.roc_auc == pytest.approx(roc_auc(rows)) and row.roc_auc >= MIN_ROC_AUC
         assert row.brier_score == pytest.approx(((rows.risk_score - rows.label) ** 2).mean())
         assert (row.sensitivity, row.specificity, row.ppv) == pytest.approx(
-            (flagged[rows.label == 1].mean(), 1 - flagged[rows.label == 0].mean(), rows.label[flagged].mean()), rel=1e-12
+            (flagged[rows.label == 1].mean(), 1 - flagged[rows.label == 0].mean(), rows.label[flagged].mean()),
+            rel=1e-12,
         )
         assert [point.threshold for point in row.threshold_curve] == list(CANDIDATE_THRESHOLDS)
 
@@ -77,6 +79,14 @@ def test_scores_use_the_saved_threshold_and_their_explanations_lead_to_them(spar
     assert list(factors.groupby("encounter_id")[["is_top", "is_protective"]].sum().max()) == [8, 4]
 
 
+def test_the_trained_models_are_audited_on_their_holdout_scores(trained, encounters):
+    headlines = {row.model_name: row for row in reports.audit_trained_models(trained, encounters).collect()}
+    for name, rows in trained.read(training.HOLDOUT_SCORES).toPandas().groupby("model_name"):
+        flagged = rows[rows.risk_score >= 0.18]
+        assert headlines[name].scored_encounters == len(rows)
+        assert headlines[name].roi == pytest.approx(0.3 * 15_200 * flagged.label.mean() / 200 - 1)
+
+
 def test_the_text_ablation_follows_from_its_written_scores(store, encounters):
     result = experiments.text_ablation(store, encounters).first()
     scores = dict(list(store.read(experiments.ABLATION_SCORES).toPandas().groupby("model_name")))
@@ -88,7 +98,8 @@ def test_the_text_ablation_follows_from_its_written_scores(store, encounters):
 
 
 def test_embeddings_carry_signal_of_their_own(store, encounters):
-    quality = dict(experiments.compare_text_representations(store, encounters).select("model_input", "roc_auc").collect())
+    report = experiments.compare_text_representations(store, encounters)
+    quality = dict(report.select("model_input", "roc_auc").collect())
     assert min(quality["embedding"], quality["tfidf"]) > 0.53
     assert min(quality["coded"], quality["coded+embedding"], quality["coded+tfidf"]) >= MIN_ROC_AUC
     assert store.read(experiments.EMBEDDINGS).where("size(embedding) = 16").count() == encounters.count()
