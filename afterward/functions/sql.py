@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 from itertools import batched
 
@@ -29,7 +30,9 @@ def literal(value: Constant) -> str:
         return "NULL"
     if isinstance(value, str):
         return f"'{value.translate(_ESCAPES)}'"
-    return f"{value}D" if isinstance(value, float) else str(value)
+    if isinstance(value, float):
+        return f"{value}D" if math.isfinite(value) else f"double('{value}')"
+    return str(value)
 
 
 def array_of(values: Iterable[Constant]) -> str:

@@ -10,7 +10,7 @@ from afterward.functions import drugs
 from afterward.functions.fields import DRUG_ENTRIES
 from afterward.functions.sql import exprs, flag, unpivot
 from afterward.operators.cleaning import with_fields
-from afterward.operators.joins import join_large, only_keys_of
+from afterward.operators.joins import KeySet, join_large
 from afterward.schemas import DIAGNOSIS_COLUMNS, ENCOUNTERS, PATIENTS
 
 # What an encounter says about its patient; the patient's row is worked out from these.
@@ -40,7 +40,7 @@ class ClinicalTables(NamedTuple):
 
     def only_encounters(self, wanted: DataFrame) -> ClinicalTables:
         """The tables for the ``encounter_id`` values in ``wanted``. Patients still reflect all their stays."""
-        return ClinicalTables(self.patients, *(only_keys_of(rows, wanted, "encounter_id") for rows in self[1:]))
+        return ClinicalTables(self.patients, *map(KeySet(wanted, "encounter_id").keep, self[1:]))
 
 
 def normalise(encounters: DataFrame) -> ClinicalTables:

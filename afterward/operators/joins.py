@@ -56,14 +56,31 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, h
     return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
-def only_keys_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``wanted``."""
-    return _filter_by_keys(rows, wanted, key, "left_semi")
+class KeySet:
+    """The distinct values of a frame's key column, computed once and used to filter other frames.
 
+    Few keys filter rows where they are read; many keys meet them in a salted shuffle.
+    """
+
+    def __init__(self, frame: DataFrame, key: str) -> None:
+        self.key = key
+        self.values = materialize(frame.select(key).distinct())
+        self.is_small = _is_small(self.values)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return self._filter(rows, "left_semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        return self._filter(rows, "left_anti")
 
-def without_keys_of(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key does not occur in ``unwanted``."""
-    return _filter_by_keys(rows, unwanted, key, "left_anti")
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """``keep`` if that needs no shuffle, else all rows: a shortcut ahead of a step that shuffles anyway."""
+        return self.keep(rows) if self.is_small else rows
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        if self.is_small:
+            return rows.join(F.broadcast(self.values), self.key, how).selectExpr(*rows.columns)
+        return join_skewed(rows, self.values, self.key, "*", how).selectExpr(*rows.columns)
 
 
 def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: str, version: Sequence[str] = ()) -> DataFrame:
@@ -74,7 +91,8 @@ def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: str, version: Se
     """
     low, high = incoming.selectExpr(f"min({key})", f"max({key})").first()
     nearby = stored.where(f"{key} >= {literal(low)} AND {key} <= {literal(high)}")
-    known = only_keys_of(nearby, incoming, key).selectExpr(*(f"{name} AS _stored_{name}" for name in (key, *version)))
+    known = KeySet(incoming, key).prefilter(nearby)
+    known = known.selectExpr(*(f"{name} AS _stored_{name}" for name in (key, *version)))
     outdated = f"{key} = _stored_{key}"
     if version:
         stored_version = ", ".join(f"_stored_{name} AS {name}" for name in version)
@@ -82,12 +100,5 @@ def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: str, version: Se
     return incoming.join(known.hint("merge"), F.expr(outdated), "left_anti")
 
 
-def _filter_by_keys(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
-    """Few keys filter the rows where they are read; many keys meet them in a salted shuffle."""
-    keys = materialize(listed.select(key).distinct())
-    kept = rows.join(F.broadcast(keys), key, how) if _is_small(keys) else join_skewed(rows, keys, key, "*", how)
-    return kept.selectExpr(*rows.columns)
-
-
 def _is_small(materialized: DataFrame) -> bool:
     return materialized.offset(MAX_BROADCAST_ROWS).isEmpty()

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterward.functions.fields import DRUG_COUNTS, DRUG_ENTRIES
 from afterward.operators import cleaning, entities, evaluation
-from afterward.operators.joins import only_keys_of
+from afterward.operators.joins import KeySet, join_large
 from afterward.runtime import materialize
+from afterward.schemas import DRUGS
 from afterward.sources.tables import read_table
 
 
@@ -39,9 +40,10 @@ def clinical_tables(spark: SparkSession, data_dir: str) -> entities.ClinicalTabl
 
 def looked_up(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The cohort encounters whose charts were opened, and their patients as all their stays describe them."""
-    wanted = only_keys_of(records(spark, data_dir), read_table(spark, data_dir, "chart_lookups"), "encounter_id")
-    encounters = materialize(cleaning.cohort(wanted))
-    histories = only_keys_of(records(spark, data_dir), encounters, "patient_nbr")
+    extract, opened = records(spark, data_dir), KeySet(read_table(spark, data_dir, "chart_lookups"), "encounter_id")
+    candidates = cleaning.cohort(opened.prefilter(extract), derive_first=[DRUG_ENTRIES]).drop(*DRUGS)
+    encounters = materialize(join_large(candidates, opened.values, "encounter_id", "left_semi"))
+    histories = KeySet(encounters, "patient_nbr").prefilter(extract)
     return encounters, entities.patient_rows(cleaning.cohort(histories))
 
 

@@ -27,7 +27,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
-        assert result.columns == expected.columns
+        assert result.dtypes == list(zip(expected.columns, map(_spark_type, expected.types), strict=True))
         assert_same_rows(rows_of(result), expected.fetchall())
 
 
@@ -38,6 +38,16 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert got == wanted or _close(got, wanted), f"{got} instead of {wanted}"
 
 
+def _spark_type(duckdb_type: object) -> str:
+    name = str(duckdb_type).lower().replace('"', "")
+    if name.endswith("[]"):
+        return f"array<{_spark_type(name[:-2])}>"
+    if name.startswith("struct("):
+        fields = (field.split() for field in name[7:-1].split(", "))
+        return f"struct<{','.join(f'{field}:{_spark_type(kind)}' for field, kind in fields)}>"
+    return {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}.get(name, name)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list | dict)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -63,8 +63,8 @@ def test_a_skewed_join_is_complete_and_spreads_the_hot_key(rows):
 @pytest.mark.parametrize(("limit", "strategy"), [(1000, "BroadcastHashJoin"), (3, "SortMergeJoin")])
 def test_key_filters_broadcast_only_what_is_small(rows, monkeypatch, capsys, limit, strategy):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
-    listed = rows.where("team >= 20").selectExpr("nullif(team, 40) AS team")
-    kept, others = joins.only_keys_of(rows, listed, "team"), joins.without_keys_of(rows, listed, "team")
+    teams = joins.KeySet(rows.where("team >= 20").selectExpr("nullif(team, 40) AS team"), "team")
+    kept, others = teams.keep(rows), teams.drop(rows)
     kept.explain()
     assert strategy in capsys.readouterr().out
     assert_same_rows(rows_of(kept), rows_of(rows.where("team BETWEEN 20 AND 39")))
