@@ -29,6 +29,7 @@ class Jobs:
     store: Store
     source: str | None
     every: str | None
+    model_from: str | None
 
     def refresh(self) -> DataFrame:
         """Clean, build the tables, report, train, score and export; resume if an earlier run stopped."""
@@ -103,7 +104,8 @@ class Jobs:
 
     def stream_scores(self) -> None:
         """Score arriving discharges with the saved serving model."""
-        records, model = self._stream("raw_encounters"), load_model(self.store, training.SERVING_MODEL)
+        models = Store(self.store.spark, self.model_from) if self.model_from else self.store
+        records, model = self._stream("raw_encounters"), load_model(models, training.SERVING_MODEL)
         encounter_streams.score_discharges(self.store, records, model, self.every).awaitTermination()
 
     def stream_drift(self) -> None:
@@ -174,9 +176,11 @@ def _parser() -> argparse.ArgumentParser:
             command = add_command(name.replace("_", "-"), _run_job, job.__doc__)
             command.add_argument("--input", help="folder of input tables")
             command.add_argument("--output", required=True, help="folder of the store")
-            command.set_defaults(job=job, every=None)
+            command.set_defaults(job=job, every=None, model_from=None)
             if name.startswith("stream_"):
                 command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+            if job is Jobs.stream_scores:
+                command.add_argument("--model-from", help="store that holds the model, if not the output")
 
     query = add_command("query", _run_query, "Run one analysis by name.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
@@ -190,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run_job(args: argparse.Namespace) -> DataFrame | None:
-    return args.job(Jobs(Store(get_session(args.master), args.output), args.input, args.every))
+    return args.job(Jobs(Store(get_session(args.master), args.output), args.input, args.every, args.model_from))
 
 
 def _run_query(args: argparse.Namespace) -> DataFrame:

@@ -19,7 +19,7 @@ Classifier = LinearModel | mllib.ProbabilisticClassificationModel
 
 # The weight of the summed log loss against half the squared coefficients.
 LOGISTIC_LOSS_WEIGHT = 0.1
-# Boosting stops early on one train row in ten, once there are enough rows to judge by.
+# Above this size, boosting sets a tenth of the train rows aside and stops when their loss no longer falls.
 EARLY_STOPPING_FROM_ROWS = 10_000
 HIDDEN_LAYERS = (64, 32)
 
@@ -45,7 +45,7 @@ def _boosted(shape: TrainingShape) -> mllib.GBTClassifier:
         weightCol="class_weight", maxIter=120, maxDepth=6, stepSize=0.08, minInstancesPerNode=20, seed=SEED
     )
     if shape.rows > EARLY_STOPPING_FROM_ROWS:
-        trees.setParams(validationIndicatorCol="judges_stopping", validationTol=1e-7)
+        trees.setParams(validationIndicatorCol="is_validation", validationTol=1e-7)
     return trees
 
 
@@ -74,14 +74,14 @@ def fit_classifier(kind: str, vectors: DataFrame) -> Classifier:
     shape = TrainingShape(rows, total_weight, len(vectors.select("features").first()[0]))
     # Declaring both labels saves a pass, and keeps two probabilities even if only one label occurs.
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    judges_stopping = F.expr(f"pmod({shuffle_key(SEED + 1)}, 10) = 0 AS judges_stopping")
-    return MODEL_KINDS[kind].estimator(shape).fit(vectors.select("features", label, "class_weight", judges_stopping))
+    is_validation = F.expr(f"pmod({shuffle_key(SEED + 1)}, 10) = 0 AS is_validation")
+    return MODEL_KINDS[kind].estimator(shape).fit(vectors.select("features", label, "class_weight", is_validation))
 
 
 def predict(classifier: Classifier, vectors: DataFrame) -> DataFrame:
     """Replace ``features`` by ``risk_score``, the probability of readmission."""
     if isinstance(classifier, LinearModel):
-        return classifier.with_risk_score(vectors).drop("features")
+        return classifier.score_vectors(vectors).drop("features")
     scored = classifier.transform(vectors).withColumn("risk_score", vector_to_array(F.col("probability"))[1])
     return scored.drop("features", "rawPrediction", "probability", "prediction")
 
@@ -100,4 +100,7 @@ class RiskModel:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``risk_score`` without fitting anything. Works on streams too."""
+        if isinstance(self.classifier, LinearModel):
+            weighted_sum = self.encoding.weighted_sum(self.classifier.coefficients)
+            return features.selectExpr("*", self.classifier.risk_score(weighted_sum))
         return predict(self.classifier, self.encoding.vectorize(features))

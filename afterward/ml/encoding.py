@@ -6,8 +6,9 @@ state here is a few constants, applied as plain SQL and saved as readable JSON.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any, NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -98,9 +99,7 @@ class Encoding:
         """Add the array ``features`` and the number of ``unseen_levels``, whose slots all stay 0."""
         places, one_hots = {}, []
         for name, levels in self.levels.items():
-            known = {level: place for place, level in enumerate(levels)}
-            unseen = len(levels)
-            places[f"_{name}"] = F.expr(f"IF({name} IS NULL, {known.pop(None, unseen)}, {lookup(name, known, unseen)})")
+            places[f"_{name}"] = F.expr(_by_level(name, levels, range(len(levels)), unseen=len(levels)))
             one_hots.append(_one_hot(f"_{name}", len(levels)))
         numbers = f"array({', '.join(scale.standardize(name) for name, scale in self.scales.items())})"
         flags = f"array({', '.join(f'double({name})' for name in self.flags)})"
@@ -116,6 +115,21 @@ class Encoding:
         """Add ``features`` as the vector that Spark ML takes."""
         return self.encode(rows).drop("unseen_levels").withColumn("features", array_to_vector(F.col("features")))
 
+    def weighted_sum(self, weights: Sequence[float]) -> str:
+        """SQL for the encoded vector's product with one weight per slot, without building the vector."""
+        remaining = iter(weights)
+        terms = [f"{scale.standardize(name)} * {literal(next(remaining))}" for name, scale in self.scales.items()]
+        for name, levels in self.levels.items():
+            terms.append(_by_level(name, levels, islice(remaining, len(levels)), unseen=0.0))
+        terms += [f"{name} * {literal(weight)}" for name, weight in zip(self.flags, remaining, strict=True)]
+        return sum_of(terms)
+
+
+def _by_level(column: str, levels: Sequence[str | None], values: Iterable[float], unseen: float) -> str:
+    known = dict(zip(levels, values, strict=True))
+    if_null = known.pop(None, unseen)
+    return f"IF({column} IS NULL, {literal(if_null)}, {lookup(column, known, unseen)})"
+
 
 def _one_hot(place: str, width: int) -> str:
     """``width`` zeros with a 1 at ``place``, cut from a constant array. A place of ``width`` gives only zeros."""

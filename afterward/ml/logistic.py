@@ -26,17 +26,21 @@ from afterward.sources.files import Folder
 # The task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BLOCK_ROWS = 1_000
+
 
 @dataclass(frozen=True)
 class LinearModel:
     coefficients: list[float]
     intercept: float
 
-    def with_risk_score(self, vectors: DataFrame) -> DataFrame:
+    def risk_score(self, weighted_sum: str) -> str:
+        return f"1 / (1 + exp(-({literal(self.intercept)} + {weighted_sum}))) AS risk_score"
+
+    def score_vectors(self, vectors: DataFrame) -> DataFrame:
         terms = (f"_values[{slot}] * {literal(weight)}" for slot, weight in enumerate(self.coefficients))
-        risk_score = f"1 / (1 + exp(-({literal(self.intercept)} + {sum_of(terms)}))) AS risk_score"
         unpacked = vectors.withColumn("_values", vector_to_array(F.col("features")))
-        return unpacked.selectExpr("*", risk_score).drop("_values")
+        return unpacked.selectExpr("*", self.risk_score(sum_of(terms))).drop("_values")
 
     def save(self, path: str) -> None:
         Folder(SparkSession.active(), path).create_json("coefficients.json", asdict(self))
@@ -65,7 +69,7 @@ class RidgeLogistic:
             fitted = solver.fit(rows)
             return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
         numbers = rows.select(vector_to_array(F.col("features")).alias("features"), "label", "class_weight")
-        blocks = numbers.mapInArrow(_to_blocks, "block binary").persist()
+        blocks = numbers.mapInArrow(_to_blocks, "is_bit binary, bits binary, numbers binary").persist()
         try:
             solution, _ = minimise(partial(self._derivatives, blocks), np.zeros(self.width + 1), tolerance=1e-8)
         finally:
@@ -86,22 +90,36 @@ class RidgeLogistic:
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack each batch as one matrix of features, a constant 1, label and weight, which later passes read as is."""
+    """Pack rows into matrices of features, a constant 1, label and weight. Columns of 0 and 1 take a byte each."""
     for batch in batches:
-        features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
-        matrix = np.column_stack([features, np.ones(batch.num_rows), batch["label"], batch["class_weight"]])
-        yield pa.record_batch({"block": [matrix.tobytes()]})
+        for start in range(0, batch.num_rows, _BLOCK_ROWS):
+            rows = batch.slice(start, _BLOCK_ROWS)
+            features = rows["features"].flatten().to_numpy().reshape(rows.num_rows, -1)
+            columns = np.vstack([features.T, np.ones(rows.num_rows), rows["label"], rows["class_weight"]])
+            is_bit = ((columns == 0) | (columns == 1)).all(axis=1)
+            parts = {"is_bit": is_bit, "bits": columns[is_bit].astype(bool), "numbers": columns[~is_bit]}
+            yield pa.record_batch({name: [values.tobytes()] for name, values in parts.items()})
+
+
+def _from_block(is_bit: bytes, bits: bytes, numbers: bytes) -> np.ndarray:
+    """The packed matrix, with one row per column of the data."""
+    in_bits = np.frombuffer(is_bit, bool)
+    columns = np.empty((len(in_bits), len(bits) // in_bits.sum()))
+    columns[in_bits] = np.frombuffer(bits, bool).reshape(-1, columns.shape[1])
+    columns[~in_bits] = np.frombuffer(numbers).reshape(-1, columns.shape[1])
+    return columns
 
 
 def _partial_sums(point: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's loss, gradient and second derivatives, laid end to end."""
     sums = np.zeros(1 + len(point) + len(point) ** 2)
     for batch in batches:
-        for block in batch["block"]:
-            matrix = np.frombuffer(block.as_buffer()).reshape(-1, len(point) + 2)
-            x, label, weight = matrix[:, :-2], matrix[:, -2], matrix[:, -1]
-            logit = x @ point
+        for block in batch.to_pylist():
+            columns = _from_block(**block)
+            x, label, weight = columns[:-2], columns[-2], columns[-1]
+            logit = point @ x
             risk = np.exp(-np.logaddexp(0, -logit))
-            scaled = x * np.sqrt(weight * risk * (1 - risk))[:, None]
+            scaled = x * np.sqrt(weight * risk * (1 - risk))
             loss = weight @ np.logaddexp(0, logit * (1 - 2 * label))
-            sums += np.concatenate([[loss], (weight * (risk - label)) @ x, (scaled.T @ scaled).ravel()])
+            sums += np.concatenate([[loss], x @ (weight * (risk - label)), (scaled @ scaled.T).ravel()])
     yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})

@@ -34,7 +34,7 @@ def fairness_gaps(
     attributes: Mapping[str, str] = PROTECTED_ATTRIBUTES,
     min_group_size: int = MIN_GROUP_SIZE,
 ) -> DataFrame:
-    """Per attribute, the widest gaps between its groups and the verdict of the four-fifths rule."""
+    """Per attribute, the widest gaps between its groups and whether they pass the four-fifths rule."""
     # Whole numbers are compared, so an impact of exactly 4/5 or 5/4 passes.
     outside = "5 * observed < 4 * expected OR 4 * observed > 5 * expected"
     return (

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterward.functions.sql import literal, one_of
+from afterward.functions.sql import any_of, literal, one_of
 from afterward.runtime import materialize
 
 MAX_BROADCAST_ROWS = 200_000
@@ -86,12 +86,10 @@ class KeySet:
 def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: str, version: Sequence[str] = ()) -> DataFrame:
     """The incoming rows whose key is new, or whose ``version`` columns are later than the stored row's.
 
-    Nulls in a version count as earliest. Ids rise with time, so the batch's id range lets Parquet skip
-    most of the stored table, and a small batch never shuffles the rest.
+    Nulls in a version count as earliest. Ids rise with time, so a batch covers a few narrow id ranges
+    and Parquet skips most of the stored table; a small batch never shuffles the rest.
     """
-    low, high = incoming.selectExpr(f"min({key})", f"max({key})").first()
-    nearby = stored.where(f"{key} >= {literal(low)} AND {key} <= {literal(high)}")
-    known = KeySet(incoming, key).prefilter(nearby)
+    known = KeySet(incoming, key).prefilter(stored.where(_in_ranges_of(incoming, key)))
     known = known.selectExpr(*(f"{name} AS _stored_{name}" for name in (key, *version)))
     outdated = f"{key} = _stored_{key}"
     if version:
@@ -100,5 +98,12 @@ def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: str, version: Se
     return incoming.join(known.hint("merge"), F.expr(outdated), "left_anti")
 
 
+def _in_ranges_of(rows: DataFrame, key: str, ranges: int = 32) -> str:
+    """A condition that holds for all of the rows' keys and leaves out the wide gaps between them."""
+    low, high = map(literal, rows.selectExpr(f"min({key})", f"max({key})").first())
+    clusters = rows.groupBy(F.expr(f"width_bucket({key}, {low}, {high}, {ranges})")).agg(F.min(key), F.max(key))
+    return any_of(f"{key} >= {first} AND {key} <= {last}" for _, first, last in clusters.collect())
+
+
 def _is_small(materialized: DataFrame) -> bool:
     return materialized.offset(MAX_BROADCAST_ROWS).isEmpty()

@@ -2,7 +2,7 @@ WITH split AS (
     SELECT *, [nullif(replace(if(f[1] = '"', f[2:-2], f), '""', '"'), '')
             FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS fields
     FROM encounter_csv_lines WHERE line_no <> 1 AND line_text <> ''
-), judged AS (
+), assessed AS (
     SELECT file_id, line_no, coalesce(
         regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+') AND len(fields) = 49
         AND list_bool_and([
@@ -32,4 +32,4 @@ SELECT file_id, line_no, accepted,
     f[40] AS citoglipton, f[41] AS insulin, f[42] AS glyburide_metformin, f[43] AS glipizide_metformin,
     f[44] AS glimepiride_pioglitazone, f[45] AS metformin_rosiglitazone, f[46] AS metformin_pioglitazone,
     f[47] AS readmitted, f[48]::INT AS followup_days, f[49]::TIMESTAMP AS discharged_at
-FROM judged
+FROM assessed

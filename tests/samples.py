@@ -35,11 +35,11 @@ _ARROW_TYPES = {
 _CODES = [
     "428", "428.22", "0428", "4280", "410-411", "401", "414.01", "459", "460", "486", "496", "250", "250.", "251",
     "585.3", "599", "785.4", "786", "787", "788", "139", "140", "715", "999", "1000", "V58.67", "v58", "E888", "abc",
-    "?", " ?", "", " ", "\t428\n", " 585　", " ", "4" * 20, "0" * 20 + "250", "٤٢٨", "-428", "É_1", None,
+    "?", " ?", "", " ", "\t428\n", "\u00a0585\u3000", "\u2003", "4" * 20, "0" * 20 + "250", "٤٢٨", "-428", "É_1", None,
 ]
 _COUNTS = [0, 0, 0, 0, 1, 1, 2, 3, 9, -1, 101, None]
 _ODD_VALUES = {
-    "race": ["White"] * 6 + ["Black"] * 3 + ["?", "Unknown", "", None, "o'${env:HOME}\\", "￮", "😀"],
+    "race": ["White"] * 6 + ["Black"] * 3 + ["?", "Unknown", "", None, "o'${env:HOME}\\", "\uffee", "😀"],
     "gender": ["Female"] * 12 + ["Male"] * 8 + ["Unknown/Invalid", None, "", "female"],
     "age": ["[70-80)"] * 6 + ["[0-10)", "[90-100)", "[100-110)", "70-80", "?", "", None],
     "weight": ["?", "?", "[75-100)", None],
@@ -66,10 +66,10 @@ _ODD_VALUES = {
     "followup_days": [0, 3, 12, 29, 30, 31, 400, -2, None],
 }
 _QUESTION_PARTS = [
-    "", " ", "\t", " ", "\n", "Hi", "hello", "help", "who are you", "PRESCRIBE", "prescribed", "éprescribe",
-    "𝐀prescribe", "😀prescribe", "diagnose_", "diagnose²", "order", "in order to", "order x", "dosage of é should be",
-    "discontinue x and start", "Do I have", "do i  have", "required", "warning", "why", "kidney", "heart failure",
-    "insulin", "hypo", "visit", "o'clock", "退院", "?",
+    "", " ", "\t", "\u00a0", "\n", "Hi", "hello", "help", "who are you", "PRESCRIBE", "prescribed", "éprescribe",
+    "𝐀prescribe", "😀prescribe", "diagnose_", "diagnose²", "order", "in order to", "order\u00a0x",
+    "dosage of é should be", "discontinue x and start", "Do I have", "do i  have", "required", "warning", "why",
+    "kidney", "heart failure", "insulin", "hypo", "visit", "o'clock", "退院", "?",
 ]
 
 

@@ -11,7 +11,7 @@ from tests.samples import csv_line, deliver, stay
 
 def test_csv_files_are_ingested_and_then_queryable(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
-    lines = ["﻿" + ",".join(ENCOUNTER_RECORD), csv_line(stay(41)), "made-up faulty line"]
+    lines = ["\ufeff" + ",".join(ENCOUNTER_RECORD), csv_line(stay(41)), "made-up faulty line"]
     (tmp_path / "in" / "extract.csv").write_text("\n".join(lines))
     output = ["--output", str(tmp_path / "out")]
     cli.main(["ingest-csv", "--input", str(tmp_path / "in"), *output])

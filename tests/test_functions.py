@@ -36,7 +36,7 @@ def test_codes_fall_into_their_clinical_categories(spark):
     expected = {
         "250.02": "Diabetes", "410.1": "Circulatory", "428": "Circulatory", "486": "Respiratory",
         "585.3": "Genitourinary", "V58.67": "Other", "0428": "Circulatory", "4280": "Other", " ?": "Other",
-        "?": "Missing_or_Other", " ": "Missing_or_Other", None: "Missing_or_Other",
+        "?": "Missing_or_Other", "\u00a0": "Missing_or_Other", None: "Missing_or_Other",
     }
     assert evaluate(spark, icd9.category("code"), "code string", zip(expected)) == list(expected.values())
 

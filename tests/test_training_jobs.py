@@ -1,4 +1,4 @@
-"""The jobs that train with their real settings, judged on held-out rows of the middle-sized tables."""
+"""The jobs that train with their real settings, assessed on held-out rows of the middle-sized tables."""
 
 from __future__ import annotations
 
