@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from afterward.functions.fields import DRUG_COUNTS, DRUG_ENTRIES
 from afterward.ml.registry import load_model
 from afterward.operators.cleaning import cohort
+from afterward.operators.evaluation import scored_encounters
 from afterward.plans import care_team, clinical_tables, explanations, preparation, refresh, reports, scoring, training
 from afterward.queries.catalogue import all_queries
 from afterward.runtime import get_session
@@ -80,6 +81,11 @@ class Jobs:
         self.store.replace("explanations", explanations.explain_encounters(self.store, tables))
         return self.store.row_counts("explanations")
 
+    def calibrate(self) -> DataFrame:
+        """Save the mapping from each model's logged scores to observed readmission rates."""
+        scoring.calibrate(self.store, scored_encounters(self._table("score_log"), self._cohort()))
+        return self.store.read(scoring.CALIBRATION)
+
     def audit(self) -> DataFrame:
         """Write the survival, fairness, drift and cost reports of the logged scores."""
         return reports.write_audit_reports(self.store, self._table("score_log"), self._cohort())

@@ -20,7 +20,7 @@ Classifier = LinearModel | mllib.ProbabilisticClassificationModel
 # The weight of the summed log loss against half the squared coefficients.
 LOGISTIC_LOSS_WEIGHT = 0.1
 # Above this size, boosting sets a tenth of the train rows aside and stops when their loss no longer falls.
-EARLY_STOPPING_FROM_ROWS = 10_000
+EARLY_STOPPING_FROM_ROWS = 1_000
 HIDDEN_LAYERS = (64, 32)
 
 

@@ -65,9 +65,9 @@ def score_stability(scored: DataFrame) -> DataFrame:
     return stability(first_and_last_quarter(values, ["model_name"], order), "model_name")
 
 
-def stability(batches: DataFrame, key: str) -> DataFrame:
+def stability(batches: DataFrame, key: str, bins: int = BINS) -> DataFrame:
     """Each series' batch sizes, stability index and status."""
-    counted = histograms(batches, bin_ranges(batches.where("is_baseline"), key), key, "is_baseline")
+    counted = histograms(batches, bin_ranges(batches.where("is_baseline"), key), key, "is_baseline", bins=bins)
     paired = counted.groupBy(key).agg(
         *exprs(
             "sum(IF(is_baseline, size, 0)) AS baseline_count",
@@ -85,13 +85,13 @@ def bin_ranges(baseline: DataFrame, key: str) -> DataFrame:
     return baseline.groupBy(key).agg(*exprs(f"min(value) - {padding} AS low", f"max(value) + {padding} AS high"))
 
 
-def histograms(values: DataFrame, ranges: DataFrame, key: str, *batch: str) -> DataFrame:
+def histograms(values: DataFrame, ranges: DataFrame, key: str, *batch: str, bins: int = BINS) -> DataFrame:
     """Per series and batch, the ``size`` and the counts in equal-width ``bins``.
 
     Values outside the range count towards the size but fall in no bin.
     """
-    starts = [(f"value >= low + {i} * ((high - low) / {BINS})", i) for i in reversed(range(BINS))]
-    counts = ", ".join(f"count_if(bin = {i})" for i in range(BINS))
+    starts = [(f"value >= low + {i} * ((high - low) / {bins})", i) for i in reversed(range(bins))]
+    counts = ", ".join(f"count_if(bin = {i})" for i in range(bins))
     return (
         join_summary(values, ranges.select(key, "low", "high"), [key])
         .selectExpr(key, *batch, "value", f"IF(value <= high, {first_match(starts)}, NULL) AS bin")

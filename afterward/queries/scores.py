@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterward.operators import calibration, costs, evaluation
+from afterward.operators import costs, evaluation
+from afterward.plans import scoring
 from afterward.queries import inputs
-from afterward.runtime import materialize
 from afterward.sources.store import Store
 from afterward.sources.tables import read_table
 
@@ -38,9 +38,7 @@ def min_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save each model's calibration, and apply it to its scores."""
-    scored = materialize(inputs.scored(spark, data_dir).select("model_name", "encounter_id", "risk_score", "label"))
-    steps = Store.scratch(spark, "calibration").replace("calibration_steps", calibration.fit_isotonic(scored))
-    return calibration.apply_calibration(scored, steps)
+    return scoring.calibrate(Store.scratch(spark, "calibration"), inputs.scored(spark, data_dir))
 
 
 def score_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,21 +17,23 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
-
-SESSION_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording Python call sites costs several JVM calls per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# An encounter takes some 25 bytes in Parquet and 800 in memory, so the usual splits make tasks too large.
+_SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.files.openCostInBytes": "1m"}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. The library also works with any session of your own."""
-    builder = SparkSession.builder.appName("afterward").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return for_wide_rows((builder.master(master) if master else builder).getOrCreate())
+    builder = SparkSession.builder.appName("afterward").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_where_unset(spark, _SCAN_SETTINGS)
+    return for_wide_rows(spark)
 
 
 def for_wide_rows(spark: SparkSession) -> SparkSession:
@@ -39,8 +41,7 @@ def for_wide_rows(spark: SparkSession) -> SparkSession:
 
     Stages over encounter records can exceed that size and would then be interpreted, many times slower.
     """
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, "8000")
+    _set_where_unset(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"})
     return spark
 
 
@@ -91,3 +92,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
         return [future.result() for future in [pool.submit(inherit(action)) for action in actions]]
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

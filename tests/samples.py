@@ -86,11 +86,12 @@ def frame(spark: SparkSession, table: str, records: Sequence[Record]) -> DataFra
 
 
 def deliver(data_dir: Path, table: str, records: Sequence[Record]) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table; a running stream sees it only once it is complete."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in INPUT_TABLES[table].items()})
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(records), schema), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(list(records), schema), folder / ".incomplete")
+    (folder / ".incomplete").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(data_dir: Path, tables: Mapping[str, Sequence[Record]], files: int = 1) -> str:

@@ -4,8 +4,11 @@ import pytest
 
 from afterward import cli
 from afterward.plans import refresh
-from afterward.schemas import ENCOUNTER_RECORD
-from afterward.sources.tables import table_path
+from afterward.queries.sql import statements
+from afterward.schemas import ENCOUNTER_RECORD, ENCOUNTERS
+from afterward.sources.store import Store
+from afterward.sources.tables import read_table, table_path
+from tests.comparison import assert_matches_sql
 from tests.samples import csv_line, deliver, stay
 
 
@@ -42,3 +45,43 @@ def test_a_refresh_starts_over_only_when_its_input_has_changed(spark, tmp_path,
             deliver(tmp_path, "raw_encounters", [stay(len(runs))])
         cli.main(["refresh", "--input", str(tmp_path), "--output", str(tmp_path / "out")])
         assert len(runs) == expected_runs
+
+
+@pytest.mark.slow
+def test_all_jobs_work_on_one_store_in_turn(spark, small_dir, tmp_path, capsys):
+    outputs = {
+        "load-codes": "codes_admission_type_id",
+        "clean": "cleaned_encounters",
+        "build-tables": "patients",
+        "merge-corrections": "applied_corrections",
+        "stream-encounters": "encounters",
+        "statistics": "statistical_report",
+        "train": "evaluation_report",
+        "score": "scores",
+        "explain": "explanations",
+        "calibrate": "calibration_steps",
+        "audit": "drift_report",
+        "dashboard": "dashboard",
+        "triage": "triage_status",
+        "answer": "assistant_responses",
+        "stream-scores": "discharge_scores",
+        "stream-drift": "monthly_drift",
+        "stream-triage": "triage_status",
+        "stream-worklist": "worklist",
+        "stream-guardrails": "daily_refusals",
+        "remove-patients": "patients",
+        "compact": "patients",
+    }
+    for command, table in outputs.items():
+        cli.main([command, "--input", small_dir, "--output", str(tmp_path)])
+        assert not Store(spark, str(tmp_path)).read(table).isEmpty(), command
+    assert f"superseded {tmp_path}/patients/" in capsys.readouterr().out
+
+    # The streamed extract has not undone the corrections, and the removed patients are gone everywhere.
+    store = Store(spark, str(tmp_path))
+    corrected = statements()["merge_encounter_corrections"]
+    remaining = f"SELECT * FROM ({corrected}) ANTI JOIN removal_requests USING (patient_nbr)"
+    assert_matches_sql(store.read("encounters").select(*ENCOUNTERS, "correction_id"), remaining, small_dir)
+    removed = read_table(spark, small_dir, "removal_requests")
+    for table in ("cleaned_encounters", "scores", "discharge_scores", "worklist"):
+        assert store.read(table).join(removed, "patient_nbr").isEmpty(), table

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from afterward.operators import joins, ordering
 from afterward.queries import inference, population
-from tests.comparison import assert_same_rows, rows_of
+from afterward.queries.catalogue import all_queries
+from afterward.queries.sql import statements
+from afterward.runtime import local_frame
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 ROWS = 900
 IN_ORDER = "OVER (PARTITION BY team ORDER BY id)"
@@ -77,6 +80,25 @@ def test_a_summary_too_large_to_broadcast_gives_the_same_rows(rows, monkeypatch)
     assert_same_rows(rows_of(ordering.number_rows(rows, ["team"], ["id"])), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["profile_lookup", "encounter_search", "merge_encounter_corrections", "cascade_patient_removal"]
+)
+def test_queries_give_the_same_rows_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_matches_sql(all_queries()[name](spark, awkward_dir), statements()[name], awkward_dir)
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_only_new_keys_and_later_versions_count_as_not_yet_stored(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    far, schema = 2**63 - 1, "id bigint, version int"
+    stored = local_frame(spark, [(-far, 1), (1, None), (2, 5), (3, 5), (4, None), (far, 1)], schema)
+    incoming = local_frame(spark, [(-far, 1), (1, 0), (2, None), (3, 6), (4, None), (9, 0), (far, 0)], schema)
+    assert sorted(joins.not_yet_stored(incoming, stored, "id", ["version"]).collect()) == [(1, 0), (3, 6), (9, 0)]
+    assert joins.not_yet_stored(incoming, stored, "id").collect() == [(9, 0)]
+    assert joins.not_yet_stored(incoming.limit(0), stored, "id").collect() == []
+
+
 def test_the_cohort_reads_only_needed_columns_and_drops_copies_before_the_shuffle(spark, small_dir, capsys):
     inference.base_rate_wilson(spark, small_dir).explain("formatted")
     plan = capsys.readouterr().out

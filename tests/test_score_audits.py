@@ -115,3 +115,17 @@ def test_missing_reports_are_shown_as_not_yet_generated(spark, store):
     assert reports.read_report(store, "drift_report").collect() == [("Not yet generated",)]
     headlines = reports.audit_headlines(store).first()
     assert (headlines.roi, headlines.overall_stability) == (pytest.approx(21.8), None)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        audits.audit_sample,
+        audits.tier_hazard_model,
+        population.approx_patient_counts,
+        scores.approx_score_quantiles,
+        scores.isotonic_calibration,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []

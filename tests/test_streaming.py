@@ -90,3 +90,16 @@ def test_discharge_scores_equal_batch_scores(spark, run_with_restart, awkward_di
     store = run_with_restart(partial(encounters.score_discharges, model=model), "raw_encounters")
     streamed = store.read(encounters.DISCHARGE_SCORES).drop("risk_tier")
     assert_same_rows(rows_of(streamed), rows_of(model.score(features).select(streamed.columns)))
+
+
+def test_a_running_stream_picks_up_later_files(spark, store, tmp_path, awkward_dir):
+    updates = awkward_tables()["triage_updates"]
+    deliver(tmp_path, "triage_updates", updates[:100])
+    query = care_team.track_triage_status(store, stream_table(spark, str(tmp_path), "triage_updates"), "1 second")
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path, "triage_updates", updates[100:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(store.read(TRIAGE_STATUS), statements()["triage_status_stream"], awkward_dir)
