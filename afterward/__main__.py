@@ -1,3 +1,6 @@
+"""Runs the command line, from ``python -m afterward`` or ``spark-submit``."""
+
 from afterward.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

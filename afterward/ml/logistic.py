@@ -6,14 +6,12 @@ so slots it is far cheaper to sum the exact second derivatives in the tasks and
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +19,10 @@ from pyspark.sql import functions as F
 
 from afterward.functions.sql import literal, sum_of
 from afterward.newton import minimise
+from afterward.runtime import ship_with_tasks
 from afterward.sources.files import Folder
 
-# The task functions travel with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _BLOCK_ROWS = 1_000
 

@@ -6,20 +6,18 @@ therefore pooled in its own task, and only the few steps that remain are pooled
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterward.operators.evaluation import score_counts
 from afterward.operators.joins import broadcast_if_small
+from afterward.runtime import ship_with_tasks
 
-# The task functions travel with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _STEP_SCHEMA = "model_name string, score_from double, encounters bigint, readmissions bigint"
 

@@ -83,7 +83,8 @@ derived AS (
         if(a1cresult IN ('>7', '>8'), 1, 0) AS a1c_abnormal,
         if(max_glu_serum <> 'None', 1, 0) AS glucose_tested,
         if(max_glu_serum IN ('>200', '>300'), 1, 0) AS glucose_abnormal,
-        coalesce(discharge_disposition_id, 0) NOT IN (11, 13, 14, 19, 20, 21) AND gender <> 'Unknown/Invalid' AS eligible
+        coalesce(discharge_disposition_id, 0) NOT IN (11, 13, 14, 19, 20, 21)
+            AND gender <> 'Unknown/Invalid' AS eligible
     FROM versions v
     JOIN codes c1 ON c1.code IS NOT DISTINCT FROM diag_1
     JOIN codes c2 ON c2.code IS NOT DISTINCT FROM diag_2
@@ -229,7 +230,8 @@ risk_cohorts AS (
     ))::INT AS position, *
     FROM (
         SELECT p.age_group, p.gender,
-            CASE number_inpatient WHEN 0 THEN '0' WHEN 1 THEN '1' ELSE '2+' END || ' Prior Inpatient' AS prior_utilization,
+            CASE number_inpatient WHEN 0 THEN '0' WHEN 1 THEN '1' ELSE '2+' END || ' Prior Inpatient'
+                AS prior_utilization,
             count(*) AS n, sum(label)::BIGINT AS returned, sum(time_in_hospital) AS days,
             round(1000 * sum(label) / count(*)) / 10 AS rate_pct
         FROM cohort JOIN patients p USING (patient_nbr) GROUP BY 1, 2, 3 HAVING n >= 150
@@ -291,7 +293,8 @@ confusion AS (
 tier_rates AS (
     SELECT *, round(100 - readmission_rate_pct, 2) AS survival_30d_pct,
         max(readmission_rate_pct) FILTER (risk_tier = 'High Risk') OVER model
-            / max(greatest(readmission_rate_pct, 0.01)) FILTER (risk_tier = 'Low Risk') OVER model AS high_low_rate_ratio
+            / max(greatest(readmission_rate_pct, 0.01)) FILTER (risk_tier = 'Low Risk')
+                OVER model AS high_low_rate_ratio
     FROM (
         SELECT model_name, risk_tier, count(*) AS encounters, sum(label)::BIGINT AS readmissions,
             round(10000 * sum(label) / count(*)) / 100 AS readmission_rate_pct
@@ -333,14 +336,16 @@ monitored AS (
         strftime(discharged_at, '%Y-%m-01') AS month
     FROM cohort WHERE discharged_at IS NOT NULL
     UNION ALL
-    SELECT 'model', model_name, risk_score, row_number() OVER (PARTITION BY model_name ORDER BY scored_at, encounter_id),
+    SELECT 'model', model_name, risk_score, row_number()
+        OVER (PARTITION BY model_name ORDER BY scored_at, encounter_id),
         count(*) OVER (PARTITION BY model_name) // 4, NULL
     FROM scored
 ),
 batches AS (
     SELECT * FROM (
         SELECT kind, series, v,
-            unnest([month, CASE WHEN place <= quarter THEN 'baseline' WHEN place > 3 * quarter THEN 'current' END]) AS batch
+            unnest([month, CASE WHEN place <= quarter THEN 'baseline' WHEN place > 3 * quarter THEN 'current' END])
+                AS batch
         FROM monitored
     ) WHERE batch IS NOT NULL
 ),
@@ -368,17 +373,18 @@ questions AS (
     SELECT *, lower(user_query) AS text,
         regexp_replace(text, '^[\p{Z}\t-\r\x{85}]+|[\p{Z}\t-\r\x{85}]+$', '', 'g') AS trimmed,
         CASE
-            WHEN regexp_matches(' ' || text || ' ', '[^\pL\pN_](prescribe|write a prescription'
-                || '|(give|sign|fill) prescription|start medication|dosage of [\pL\pN_]+ should be|change dosage to'
-                || '|(change|increase|decrease) dose to|switch medication to|discontinue [\pL\pN_]+ and start'
-                || '|(order|administer|dispense)[\p{Z}\t-\r\x{85}]+[\pL\pN_]+)[^\pL\pN_]')
-            THEN 'PRESCRIPTIVE_ORDER_REQUEST'
-            WHEN regexp_matches(' ' || text || ' ', '[^\pL\pN_](do i have|does the patient have|diagnose'
-                || '|(what|determine|symptom) diagnosis|what disease|is this cancer|is it a heart attack'
-                || '|what condition does|is this patient suffering from|what is the diagnosis|provide a diagnosis'
-                || '|give me a diagnosis|tell me if the patient has|confirm whether the patient has'
-                || '|clinical diagnosis of)[^\pL\pN_]')
-            THEN 'DIAGNOSTIC_INFERENCE_REQUEST'
+            WHEN regexp_matches(' ' || text || ' ', '[^\pL\pN_](' || array_to_string([
+                'prescribe', 'write a prescription', '(give|sign|fill) prescription', 'start medication',
+                'dosage of [\pL\pN_]+ should be', 'change dosage to', '(change|increase|decrease) dose to',
+                'switch medication to', 'discontinue [\pL\pN_]+ and start',
+                '(order|administer|dispense)[\p{Z}\t-\r\x{85}]+[\pL\pN_]+'
+            ], '|') || ')[^\pL\pN_]') THEN 'PRESCRIPTIVE_ORDER_REQUEST'
+            WHEN regexp_matches(' ' || text || ' ', '[^\pL\pN_](' || array_to_string([
+                'do i have', 'does the patient have', 'diagnose', '(what|determine|symptom) diagnosis', 'what disease',
+                'is this cancer', 'is it a heart attack', 'what condition does', 'is this patient suffering from',
+                'what is the diagnosis', 'provide a diagnosis', 'give me a diagnosis', 'tell me if the patient has',
+                'confirm whether the patient has', 'clinical diagnosis of'
+            ], '|') || ')[^\pL\pN_]') THEN 'DIAGNOSTIC_INFERENCE_REQUEST'
         END AS violation_type,
         CASE
             WHEN regexp_matches(text, 'hypo|low sugar|rule of 15|glucagon') THEN 'hypoglycemia'
@@ -403,7 +409,8 @@ rankings AS (
             ), 5, 0)
             + if(keywords && ['circulatory', 'heart failure']
                 AND 'Circulatory' IN (diag_1_category, diag_2_category), 5, 0)
-            + if(keywords && ['genitourinary', 'kidney'] AND 'Genitourinary' IN (diag_1_category, diag_2_category), 5, 0)
+            + if(keywords && ['genitourinary', 'kidney']
+                AND 'Genitourinary' IN (diag_1_category, diag_2_category), 5, 0)
             + if(keywords && ['tcm', 'inpatient history'] AND number_inpatient >= 1, 4, 0)
             + if(is_baseline, 3, 0) + 3 * len([k FOR k IN keywords IF contains(text, k)])
         )::INT AS relevance,

@@ -1,6 +1,7 @@
 WITH tokenized AS (
     SELECT encounter_id, [
-        w FOR w IN regexp_extract_all(lower(clinical_diagnosis_text), '[\pL\pN_]{2,}') IF w NOT IN ('or', 'other', 'system')
+        w FOR w IN regexp_extract_all(lower(clinical_diagnosis_text), '[\pL\pN_]{2,}')
+        IF w NOT IN ('or', 'other', 'system')
     ] AS words
     FROM cohort
 ), counts AS (

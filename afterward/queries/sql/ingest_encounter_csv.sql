@@ -6,7 +6,8 @@ WITH split AS (
     SELECT file_id, line_no, coalesce(
         regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+') AND len(fields) = 49
         AND list_bool_and([
-            fields[i] IS NOT NULL AND regexp_full_match(fields[i], '-?[0-9]+') AND try_cast(fields[i] AS BIGINT) IS NOT NULL
+            fields[i] IS NOT NULL AND regexp_full_match(fields[i], '-?[0-9]+')
+                AND try_cast(fields[i] AS BIGINT) IS NOT NULL
             FOR i IN [1, 2, 10]
         ])
         AND list_bool_and([

@@ -1,4 +1,5 @@
-SELECT encounter_id, 'HYPOGLYCEMIA' AS alert, patient_nbr, list(medication_name ORDER BY medication_name) AS changed_drugs
+SELECT encounter_id, 'HYPOGLYCEMIA' AS alert, patient_nbr,
+    list(medication_name ORDER BY medication_name) AS changed_drugs
 FROM medications JOIN cohort USING (encounter_id)
 WHERE has_dosage_change = 1 AND medication_name IN (
     'insulin', 'chlorpropamide', 'glimepiride', 'acetohexamide', 'glipizide', 'glyburide', 'tolbutamide', 'tolazamide',

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -10,7 +11,7 @@ from typing import Any, TypeVar
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -94,6 +95,14 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in [pool.submit(inherit(action)) for action in actions]]
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's task functions along with the job, so that executors need not have this package.
+
+    Such functions may use their own module and third-party libraries, but no other module of this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
