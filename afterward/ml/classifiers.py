@@ -21,6 +21,7 @@ Classifier = LinearModel | mllib.ProbabilisticClassificationModel
 LOGISTIC_LOSS_WEIGHT = 0.1
 # Above this size, boosting sets a tenth of the train rows aside and stops when their loss no longer falls.
 EARLY_STOPPING_FROM_ROWS = 1_000
+MIN_BOOSTED_TREES = 20
 HIDDEN_LAYERS = (64, 32)
 
 
@@ -30,31 +31,33 @@ class TrainingShape(NamedTuple):
     width: int
 
 
-def _logistic(shape: TrainingShape) -> RidgeLogistic:
-    return RidgeLogistic(LOGISTIC_LOSS_WEIGHT, shape.total_weight, shape.width)
+def _logistic(rows: DataFrame, shape: TrainingShape) -> Classifier:
+    return RidgeLogistic(LOGISTIC_LOSS_WEIGHT, shape.total_weight, shape.width).fit(rows)
 
 
-def _forest(shape: TrainingShape) -> mllib.RandomForestClassifier:
-    return mllib.RandomForestClassifier(
-        weightCol="class_weight", numTrees=150, maxDepth=12, seed=SEED, cacheNodeIds=True
-    )
+def _forest(rows: DataFrame, shape: TrainingShape) -> Classifier:
+    forest = mllib.RandomForestClassifier(weightCol="class_weight", numTrees=150, maxDepth=12, seed=SEED)
+    return forest.setCacheNodeIds(True).fit(rows)
 
 
-def _boosted(shape: TrainingShape) -> mllib.GBTClassifier:
+def _boosted(rows: DataFrame, shape: TrainingShape) -> Classifier:
+    """Spark ML stops at the first tree that does not help, which noise can make the second; hence a minimum."""
     trees = mllib.GBTClassifier(
         weightCol="class_weight", maxIter=120, maxDepth=6, stepSize=0.08, minInstancesPerNode=20, seed=SEED
     )
-    if shape.rows > EARLY_STOPPING_FROM_ROWS:
-        trees.setParams(validationIndicatorCol="is_validation", validationTol=1e-7)
-    return trees
+    if shape.rows <= EARLY_STOPPING_FROM_ROWS:
+        return trees.fit(rows)
+    stopped = trees.fit(rows, {trees.validationIndicatorCol: "is_validation", trees.validationTol: 1e-7})
+    return stopped if stopped.getNumTrees >= MIN_BOOSTED_TREES else trees.fit(rows, {trees.maxIter: MIN_BOOSTED_TREES})
 
 
-def _neural(shape: TrainingShape) -> mllib.MultilayerPerceptronClassifier:
-    return mllib.MultilayerPerceptronClassifier(layers=[shape.width, *HIDDEN_LAYERS, 2], maxIter=30, seed=SEED)
+def _neural(rows: DataFrame, shape: TrainingShape) -> Classifier:
+    layers = [shape.width, *HIDDEN_LAYERS, 2]
+    return mllib.MultilayerPerceptronClassifier(layers=layers, maxIter=30, seed=SEED).fit(rows)
 
 
 class ModelKind(NamedTuple):
-    estimator: Callable[[TrainingShape], RidgeLogistic | mllib.ProbabilisticClassifier]
+    fit: Callable[[DataFrame, TrainingShape], Classifier]
     fitted_class: type[Classifier]
 
 
@@ -75,7 +78,7 @@ def fit_classifier(kind: str, vectors: DataFrame) -> Classifier:
     # Declaring both labels saves a pass, and keeps two probabilities even if only one label occurs.
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     is_validation = F.expr(f"pmod({shuffle_key(SEED + 1)}, 10) = 0 AS is_validation")
-    return MODEL_KINDS[kind].estimator(shape).fit(vectors.select("features", label, "class_weight", is_validation))
+    return MODEL_KINDS[kind].fit(vectors.select("features", label, "class_weight", is_validation), shape)
 
 
 def predict(classifier: Classifier, vectors: DataFrame) -> DataFrame:

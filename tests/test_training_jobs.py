@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from afterward.ml.classifiers import MIN_BOOSTED_TREES
 from afterward.ml.registry import load_model
 from afterward.operators.evaluation import CANDIDATE_THRESHOLDS
 from afterward.plans import clinical_tables, experiments, explanations, refresh, reports, scoring, training
@@ -63,6 +64,10 @@ def test_the_reloaded_serving_model_repeats_its_holdout_scores(spark, trained, m
     assert written.exceptAll(again.select(written.columns)).isEmpty()
 
 
+def test_early_stopping_leaves_a_real_ensemble(trained):
+    assert MIN_BOOSTED_TREES <= load_model(trained, training.SERVING_MODEL).classifier.getNumTrees <= 120
+
+
 def test_scores_use_the_saved_threshold_and_their_explanations_lead_to_them(spark, trained, medium_dir):
     tables, lookups = inputs.clinical_tables(spark, medium_dir), read_table(spark, medium_dir, "chart_lookups")
     scores = scoring.score_tables(trained, tables).toPandas().set_index("encounter_id")
