@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from afterward.functions.sql import exprs, sums
 from afterward.operators.joins import join_null_safe, join_summary
-from afterward.runtime import materialize
+from afterward.runtime import materialize, shuffle_partitions
 
 SLICE = "_slice"
 
@@ -108,14 +108,15 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, counts:
 
 
 def fill_forward(rows: DataFrame, order: str, column: str) -> DataFrame:
-    """Replace each null in a column by the nearest value before it."""
+    """Replace each null in a column by the nearest value before it. The broadcast holds one row per slice."""
     sliced = slice_by_range(rows, [order])
     last_values = sliced.groupBy(SLICE).agg(
         *exprs(f"max_by({column}, {order}) FILTER (WHERE {column} IS NOT NULL) AS _last")
     )
     carried = last_values.select(SLICE, F.last("_last", ignorenulls=True).over(earlier_slices([])).alias("_carried"))
     in_slice = F.last(column, ignorenulls=True).over(Window.partitionBy(SLICE).orderBy(order))
-    return join_summary(sliced, carried, [SLICE]).withColumn(column, F.coalesce(in_slice, "_carried")).drop("_carried")
+    within = _task_per_slice(sliced).withColumn(column, in_slice).join(F.broadcast(carried), SLICE)
+    return within.withColumn(column, F.coalesce(column, "_carried")).select(*rows.columns, SLICE)
 
 
 def with_previous(rows: DataFrame, group: str, order: str, columns: Sequence[str]) -> DataFrame:
@@ -159,4 +160,4 @@ def with_previous(rows: DataFrame, group: str, order: str, columns: Sequence[str
 
 def _task_per_slice(sliced: DataFrame) -> DataFrame:
     """Keep the slices apart for a window over them; hashing so few keys would put several in one task."""
-    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)

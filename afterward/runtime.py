@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import sys
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 from urllib.parse import urlparse
 
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from afterward.sources.files import Folder
+
 T = TypeVar("T")
 
 _STARTUP_SETTINGS = {
@@ -33,7 +35,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """A session tuned for these jobs. The library also works with any session of your own."""
     builder = SparkSession.builder.appName("afterward").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_where_unset(spark, _SCAN_SETTINGS)
+    set_where_unset(spark, _SCAN_SETTINGS)
     return for_wide_rows(spark)
 
 
@@ -42,7 +44,7 @@ def for_wide_rows(spark: SparkSession) -> SparkSession:
 
     Stages over encounter records can exceed that size and would then be interpreted, many times slower.
     """
-    _set_where_unset(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"})
+    set_where_unset(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"})
     return spark
 
 
@@ -63,8 +65,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared checkpoint folder."""
-    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new, empty folder in the shared checkpoint folder. It is released when the application ends."""
+    return Folder(spark, checkpoint_folder(spark)).new_temporary(purpose)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -73,6 +75,37 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute a frame once into a Parquet table in shared storage, and read it back.
+
+    Unlike a checkpoint, the table is compressed by column, can be read in part, and gives the optimizer
+    true sizes, which keeps the plans of iterative jobs simple.
+    """
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    with releasing_shuffles(spark):
+        frame.write.options(**{"compression": "zstd", **(options or {})}).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action inside when it ends, not at some later garbage collection."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def collect_at_most(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a frame that has to be small. Too many rows are an error, never a truncation."""
     rows = frame.limit(max_rows + 1).collect()
@@ -98,12 +131,13 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's task functions along with the job, so that executors need not have this package.
 
-    Such functions may use their own module and third-party libraries, but no other module of this package.
+    Such functions may use third-party libraries and what is shipped, but no other module of this package.
+    Naming a subpackage ships all its modules.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -1,4 +1,4 @@
-"""Small JSON documents on whichever file system Spark is configured for."""
+"""Folders and small JSON documents on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -20,6 +20,17 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The location with its scheme, so that readers other than Spark find the same place."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def new_temporary(self, purpose: str) -> str:
+        """Create a subfolder under a name of its own. It alone is removed, when the application ends."""
+        path = self.child(f"{purpose}-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._hadoop_path(path))
+        self._file_system.deleteOnExit(self._hadoop_path(path))
+        return path
+
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._hadoop_path(self.path))
 
