@@ -1,7 +1,7 @@
 """Tokenizing each distinct word of a shard once instead of at every occurrence.
 
-Byte-level BPE first splits a text by ``SPLIT_PATTERN``. No match of it runs from other characters on into white
-space, so a text can be cut wherever white space begins, and the chunks tokenized alone give the same ids.
+Byte-level BPE first splits a text by ``SPLIT_PATTERN``. No match of it runs on from other characters into white
+space, or from a letter into anything else. A text cut at such places gives the same ids chunk by chunk.
 """
 
 from __future__ import annotations
@@ -26,10 +26,11 @@ _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WI
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each position in UTF-8 bytes, and their end: does ASCII white space follow a character that is no space?"""
+    """For each position in UTF-8 bytes, and their end, whether ASCII white space begins or ASCII letters end there."""
     is_blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_blank[1:] & ~is_blank[:-1]
+    is_cut[1:-1] = (is_blank[1:] & ~is_blank[:-1]) | (is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80))
     after_wide = np.flatnonzero(is_cut[2:] & (data[1:] >= 0x80)) + 2
     endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
     is_cut[after_wide] = ~np.isin(endings, _WIDE_SPACE_ENDINGS)
