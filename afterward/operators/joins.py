@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterward.functions.sql import any_of, literal, one_of
-from afterward.runtime import materialize
+from afterward.functions.sql import any_of, literal, lookup, one_of
+from afterward.runtime import materialize, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 200_000
-# The smallest share that Spark's frequent-items sketch can look for.
-_MIN_HOT_SHARE = 1e-4
+# No key with fewer rows is worth spreading, however many partitions there are.
+_MIN_HOT_ROWS = 100
+# A hot key is cut into pieces this many times smaller than a task's share, since several may land in one task.
+_PIECES_PER_TASK = 8
+_KEY_RANGES = 32
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
@@ -42,17 +47,30 @@ def join_large(left: DataFrame, right: DataFrame, key: str, how: str = "left") -
     return left.join(right.hint("merge"), key, how)
 
 
-def join_skewed(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
-    """Join facts to a large lookup with one row per key, salting the keys that would overload a task.
+def hot_key_salts(facts: DataFrame, key: str) -> dict[int | str, int]:
+    """The keys that hold more than half a shuffle partition's share of the rows, and how many salts each needs.
 
-    A frequent-items sketch finds every key that holds more than half a shuffle partition's share. Their
-    facts are spread by the hash of the ``spread_by`` columns and only their lookup rows are repeated.
+    The count is exact, so there are at most two such keys per partition, and their salts add up to a small
+    multiple of the number of partitions.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = facts.freqItems([key], max(0.5 / salts, _MIN_HOT_SHARE)).first()[0]
-    key_salts = f"IF({one_of(key, hot_keys)}, {salts}, 1)"
+    partitions = shuffle_partitions(facts.sparkSession)
+    counts = facts.groupBy(key).agg(F.count("*").alias("key_rows"))
+    loads = counts.withColumn("tasks", F.col("key_rows") * partitions / counts.agg(F.sum("key_rows")).scalar())
+    hot = loads.where(f"tasks > 0.5 AND key_rows >= {_MIN_HOT_ROWS}").select(key, "tasks").collect()
+    return {value: math.ceil(tasks * _PIECES_PER_TASK) for value, tasks in hot if value is not None}
+
+
+def join_skewed(facts: DataFrame, details: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+    """Join facts to a large table with one row per key, salting only the keys that would overload a task.
+
+    Their facts are spread by the hash of the ``spread_by`` columns, and only their details are repeated.
+    """
+    salts = hot_key_salts(facts, key)
+    if not salts:
+        return join_large(facts, details, key, how)
+    key_salts = f"IF({one_of(key, salts)}, {lookup(key, salts)}, 1)"
     salted = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {key_salts})) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {key_salts} - 1)) AS _salt")
+    repeated = details.selectExpr("*", f"explode(sequence(0, {key_salts} - 1)) AS _salt")
     return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
@@ -77,6 +95,19 @@ class KeySet:
         """``keep`` if that needs no shuffle, else all rows: a shortcut ahead of a step that shuffles anyway."""
         return self.keep(rows) if self.is_small else rows
 
+    def fetch(self, stored: DataFrame) -> DataFrame:
+        """``keep`` for a table stored in key order, of which only the parts around the keys are read."""
+        return self.keep(stored.where(self.in_ranges))
+
+    @cached_property
+    def in_ranges(self) -> str:
+        """A condition for the scan that holds for all of the integer keys and leaves out the wide gaps between them."""
+        key, values = self.key, self.values.dropna()
+        low, high = map(literal, values.selectExpr(f"min({key})", f"max({key})").first())
+        bucket = F.expr(f"width_bucket({key}, {low}, {high}, {_KEY_RANGES})")
+        clusters = values.groupBy(bucket).agg(F.min(key), F.max(key)).collect()
+        return any_of(f"{key} >= {first} AND {key} <= {last}" for _, first, last in clusters)
+
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
         if self.is_small:
             return rows.join(F.broadcast(self.values), self.key, how).selectExpr(*rows.columns)
@@ -89,7 +120,8 @@ def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: str, version: Se
     Nulls in a version count as earliest. Ids rise with time, so a batch covers a few narrow id ranges
     and Parquet skips most of the stored table; a small batch never shuffles the rest.
     """
-    known = KeySet(incoming, key).prefilter(stored.where(_in_ranges_of(incoming, key)))
+    keys = KeySet(incoming, key)
+    known = keys.prefilter(stored.where(keys.in_ranges))
     known = known.selectExpr(*(f"{name} AS _stored_{name}" for name in (key, *version)))
     outdated = f"{key} = _stored_{key}"
     if version:
@@ -98,12 +130,5 @@ def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: str, version: Se
     return incoming.join(known.hint("merge"), F.expr(outdated), "left_anti")
 
 
-def _in_ranges_of(rows: DataFrame, key: str, ranges: int = 32) -> str:
-    """A condition that holds for all of the rows' keys and leaves out the wide gaps between them."""
-    low, high = map(literal, rows.selectExpr(f"min({key})", f"max({key})").first())
-    clusters = rows.groupBy(F.expr(f"width_bucket({key}, {low}, {high}, {ranges})")).agg(F.min(key), F.max(key))
-    return any_of(f"{key} >= {first} AND {key} <= {last}" for _, first, last in clusters.collect())
-
-
 def _is_small(materialized: DataFrame) -> bool:
     return materialized.offset(MAX_BROADCAST_ROWS).isEmpty()

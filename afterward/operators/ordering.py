@@ -37,6 +37,11 @@ def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
+def in_key_order(rows: DataFrame, *key: str) -> DataFrame:
+    """Lay rows out for writing, so that each file covers a narrow range of the key and readers can skip it."""
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+
+
 def slice_by_range(rows: DataFrame, order: Order) -> DataFrame:
     """Add a ``SLICE`` number that never falls along the order.
 

@@ -63,6 +63,12 @@ def test_a_skewed_join_is_complete_and_spreads_the_hot_key(rows):
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < ROWS / 2
 
 
+def test_with_thousands_of_partitions_no_cold_key_is_salted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda session: 2_000)
+    facts = spark.range(150_000).selectExpr("IF(id < 100000, id, -1) AS key")
+    assert joins.hot_key_salts(facts, "key") == {-1: 5_334}
+
+
 @pytest.mark.parametrize(("limit", "strategy"), [(1000, "BroadcastHashJoin"), (3, "SortMergeJoin")])
 def test_key_filters_broadcast_only_what_is_small(rows, monkeypatch, capsys, limit, strategy):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
