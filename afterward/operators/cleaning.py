@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from afterward.functions.fields import CLEANED_FIELDS, FIELDS
 from afterward.functions.sql import exprs, one_of
-from afterward.operators.ordering import one_per_key
+from afterward.operators.ordering import in_key_order, one_per_key
 
 # Discharge dispositions that mean death or hospice: such a stay cannot be followed by a readmission.
 EXCLUDED_DISPOSITIONS = (11, 13, 14, 19, 20, 21)
@@ -50,8 +50,8 @@ def select_fields(records: DataFrame, *names: str) -> DataFrame:
 
 
 def clean(records: DataFrame) -> DataFrame:
-    """The cleaned table: the cohort's raw columns followed by every derived field."""
-    return select_fields(cohort(records), *records.columns, *CLEANED_FIELDS)
+    """The cleaned table: the cohort's raw columns followed by every derived field, in order of encounter."""
+    return select_fields(in_key_order(cohort(records), "encounter_id"), *records.columns, *CLEANED_FIELDS)
 
 
 def cleaning_funnel(records: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class ClinicalTables(NamedTuple):
 
     def only_encounters(self, wanted: DataFrame) -> ClinicalTables:
         """The tables for the ``encounter_id`` values in ``wanted``. Patients still reflect all their stays."""
-        return ClinicalTables(self.patients, *map(KeySet(wanted, "encounter_id").keep, self[1:]))
+        return ClinicalTables(self.patients, *map(KeySet(wanted, "encounter_id").fetch, self[1:]))
 
 
 def normalise(encounters: DataFrame) -> ClinicalTables:

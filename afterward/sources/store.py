@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from afterward.operators.ordering import in_key_order
 from afterward.runtime import for_wide_rows, run_together, scratch_folder
 from afterward.sources.files import Folder
 
@@ -30,7 +31,8 @@ class Store:
     """Named tables and notes under one root, as of the latest manifest when it was opened.
 
     One job writes at a time: publishing over a manifest that another job has added meanwhile fails.
-    A table that has grown to ``max_parts`` subfolders is rewritten as one before the next is added.
+    Every ``max_parts`` additions to a table are merged into one subfolder. Older rows are never touched
+    by that; only ``compact`` rewrites a whole table.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_parts: int = 256) -> None:
@@ -59,13 +61,9 @@ class Store:
         if name not in self:
             raise LookupError(f"{self.root} holds no table '{name}'; run the job that writes it first.")
         table = self._state["tables"][name]
-        schema = StructType.fromJson(table["schema"])
-        reader = self.spark.read.format(table["format"])
         if not table["superseding"]:
-            return reader.schema(schema).load(self.folders(name))
-        reader = reader.schema(StructType(list(schema)).add(_WRITE, "integer"))
-        rows = reader.load(self.folders(name)).alias("old")
-        keys = reader.load([self.path(part) for part in table["superseding"]]).alias("new")
+            return self._load(table, table["parts"]).drop(_WRITE)
+        rows, keys = self._load(table, table["parts"]).alias("old"), self._load(table, table["superseding"]).alias("new")
         same_key = " AND ".join(f"old.{column} = new.{column}" for column in table["key"])
         superseded = F.expr(f"{same_key} AND coalesce(old.{_WRITE}, 0) < new.{_WRITE}")
         return rows.join(keys, superseded, "left_anti").drop(_WRITE)
@@ -108,13 +106,16 @@ class Store:
             if name not in self:
                 self.replace(name, rows)
                 return
-            if self._state["tables"][name]["key"] not in ([], list(key)):
-                raise ValueError(f"Table '{name}' has been upserted by another key than {list(key)}.")
             table = self._add_part(name, rows)
-            keys = table["parts"][-1]
-            if touched is not None:
-                keys = self._write(name, touched.selectExpr(*key, f"{len(table['parts']) - 1} AS {_WRITE}"))
-            table.update(key=list(key), superseding=[*table["superseding"], keys])
+            if touched is None:
+                self._supersede(name, key, table["parts"][-1])
+            else:
+                self._supersede(name, key, self._write(name, touched.selectExpr(*key, f"{table['writes']} AS {_WRITE}")))
+
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Hide the rows with these values of the key columns. ``compact`` leaves them out of the files too."""
+        with self.transaction():
+            self._supersede(name, keys.columns, self._next_write(name, keys))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         self._for_all(self.replace, tables)
@@ -127,8 +128,9 @@ class Store:
 
     def compact(self, name: str) -> None:
         """Rewrite a table that was appended to or upserted as a single folder without superseded rows."""
-        if len(self._state["tables"][name]["parts"]) > 1:
-            self.replace(name, self.read(name))
+        table = self._state["tables"][name]
+        if len(table["parts"]) > 1 or table["superseding"]:
+            self.replace(name, _clustered(table, self.read(name)))
 
     def note(self, name: str, default: Any = None) -> Any:
         """A small JSON value that was published together with the tables."""
@@ -176,16 +178,42 @@ class Store:
         with self.transaction():
             run_together(self.spark, [partial(write, name, rows) for name, rows in tables.items()])
 
+    def _load(self, table: dict[str, Any], parts: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(table["schema"]).add(_WRITE, "integer")
+        return self.spark.read.format(table["format"]).schema(schema).load([self.path(part) for part in parts])
+
     def _add_part(self, name: str, rows: DataFrame) -> dict[str, Any]:
-        if len(self._state["tables"][name]["parts"]) >= self._max_parts:
-            self.compact(name)
         table = self._state["tables"][name]
         stored = StructType.fromJson(table["schema"])
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
             raise ValueError(f"Table '{name}' holds {stored.simpleString()}, not {rows.schema.simpleString()}.")
-        table["parts"].append(self._write(name, rows.selectExpr("*", f"{len(table['parts'])} AS {_WRITE}")))
+        part = self._next_write(name, rows)
+        table["parts"].append(part)
         return table
 
+    def _supersede(self, name: str, key: Sequence[str], part: str) -> None:
+        table = self._state["tables"][name]
+        if table["key"] not in ([], list(key)):
+            raise ValueError(f"Table '{name}' has been changed by another key than {list(key)}.")
+        table.update(key=list(key), superseding=[*table["superseding"], part])
+
+    def _next_write(self, name: str, rows: DataFrame) -> str:
+        """Write rows or keys under the table's next number, after merging the recent writes if they are due."""
+        table = self._state["tables"][name]
+        writes = table.get("writes", len(table["parts"]) - 1)
+        if writes and writes % self._max_parts == 0:
+            self._merge_recent(name, table)
+        table["writes"] = writes + 1
+        return self._write(name, rows.selectExpr("*", f"{table['writes']} AS {_WRITE}"))
+
+    def _merge_recent(self, name: str, table: dict[str, Any]) -> None:
+        """Rows and keys keep the numbers of their writes, so they supersede each other as before."""
+        settled = table.setdefault("settled", {"parts": 1, "superseding": 0})
+        for role, count in settled.items():
+            if recent := table[role][count:]:
+                table[role][count:] = [self._write(name, _clustered(table, self._load(table, recent)))]
+                settled[role] += 1
+
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
         part = self.new_part(name)
         rows.write.format(file_format).save(self.path(part))
@@ -205,6 +233,11 @@ class Store:
         return version
 
 
+def _clustered(table: dict[str, Any], rows: DataFrame) -> DataFrame:
+    """Rows in the order of the table's key or, without one, of its leading columns, which hold its ids."""
+    return in_key_order(rows, *(table["key"] or rows.columns[:2]))
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:08d}.json"
 

@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from afterward import runtime
+from afterward.operators.joins import KeySet
+from afterward.plans.increments import unseen_rows
 from afterward.runtime import local_frame
 from afterward.sources.store import Store
 
@@ -29,7 +31,7 @@ def test_a_replaced_table_leaves_earlier_readers_and_foreign_files_alone(store,
     assert store.superseded_folders() == [first_folder]
 
 
-@pytest.mark.parametrize("max_parts", [2, 100])
+@pytest.mark.parametrize("max_parts", [1, 2, 100])
 def test_upserts_insert_replace_and_delete_by_key(spark, tmp_path, pairs, max_parts):
     store = Store(spark, str(tmp_path), max_parts)
     store.upsert("items", pairs((1, "a"), (1, "b"), (2, "c"), (3, "d")), ["id"])
@@ -37,11 +39,31 @@ def test_upserts_insert_replace_and_delete_by_key(spark, tmp_path, pairs, max_pa
     store.append("items", pairs((2, "g")))
     store.upsert("items", pairs((4, "h")), ["id"])
     expected = [(1, "e"), (2, "g"), (3, "d"), (4, "h")]
-    assert contents(store) == expected and len(store.folders("items")) <= max_parts
+    assert contents(store) == expected
     store.compact("items")
     assert sorted(spark.read.parquet(*store.folders("items")).collect()) == expected
 
 
+def test_only_recent_additions_are_merged_and_older_rows_stay_where_they_are(spark, tmp_path, pairs):
+    store, folders = Store(spark, str(tmp_path), max_parts=3), []
+    for key in range(8):
+        store.append("items", pairs((key, "a")))
+        folders.append(store.folders("items"))
+    assert [len(listed) for listed in folders] == [1, 2, 3, 4, 3, 4, 5, 4]
+    assert folders[-1][:2] == [folders[0][0], folders[4][1]]
+    store.delete("items", pairs((0, None), (5, None)).select("id"))
+    assert contents(store) == [(key, "a") for key in (1, 2, 3, 4, 6, 7)]
+
+
+def test_a_few_keys_are_fetched_from_a_small_part_of_a_large_table(sliced_spark, tmp_path):
+    store = Store(sliced_spark, str(tmp_path))
+    store.append("items", unseen_rows(store, sliced_spark.range(200_000).repartition(4), "id", ()))
+    fetched = KeySet(sliced_spark.range(150_000, 150_010), "id").fetch(store.read("items"))
+    assert len(fetched.collect()) == 10
+    scan = fetched._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert scan.nodeName().startswith("Scan parquet") and scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_a_failed_transaction_publishes_nothing(store, pairs):
     store.replace("items", pairs((1, "a")))
     with pytest.raises(KeyboardInterrupt), store.transaction():
