@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from afterward.runtime import for_wide_rows
@@ -23,9 +26,11 @@ def extract_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, or an error naming the columns it lacks."""
     path = extract_path(spark, data_dir) if name == EXTRACT else table_path(data_dir, name)
     if path.endswith(".csv"):
         return read_extract(spark, path)
+    _check_parquet_columns(spark, path, name)
     return for_wide_rows(spark).read.schema(ddl(INPUT_TABLES[name])).parquet(path)
 
 
@@ -40,9 +45,7 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     found = reader.csv(path, header=True, escape='"', mode="FAILFAST") if is_csv else reader.parquet(path)
     sources = dict.fromkeys(OPTIONAL_EXTRACT_COLUMNS, "NULL")
     sources |= {name.lower().replace("-", "_"): f"`{name}`" for name in found.columns}
-    missing = [name for name in INPUT_TABLES[EXTRACT] if name not in sources]
-    if missing:
-        raise ValueError(f"The extract at {path} lacks the required columns: {', '.join(missing)}")
+    _require_columns(EXTRACT, path, sources)
     typed = (f"CAST({sources[name]} AS {kind}) AS {name}" for name, kind in INPUT_TABLES[EXTRACT].items())
     return found.selectExpr(*typed)
 
@@ -50,8 +53,26 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """An input table as a stream of its files, oldest first."""
     path = table_path(data_dir, name)
+    _check_parquet_columns(spark, path, name)
     if not Folder(spark, path).is_folder():
         # The file source watches folders and patterns only, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
     reader = for_wide_rows(spark).readStream.schema(ddl(INPUT_TABLES[name]))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _check_parquet_columns(spark: SparkSession, path: str, name: str) -> None:
+    """A declared schema would silently fill a missing column with nulls. A folder without files yet is fine."""
+    try:
+        found = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    else:
+        _require_columns(name, path, map(str.lower, found))
+
+
+def _require_columns(name: str, path: str, found: Iterable[str]) -> None:
+    available = {*found, *OPTIONAL_EXTRACT_COLUMNS}
+    if missing := [column for column in INPUT_TABLES[name] if column not in available]:
+        raise ValueError(f"The table {name} at {path} lacks the required columns: {', '.join(missing)}")

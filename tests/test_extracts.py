@@ -13,7 +13,7 @@ from afterward.plans import preparation
 from afterward.runtime import local_frame
 from afterward.schemas import ENCOUNTER_RECORD, INPUT_TABLES, OPTIONAL_EXTRACT_COLUMNS
 from afterward.sources.extracts import parse_encounter_lines, read_lines
-from afterward.sources.tables import read_table, table_path
+from afterward.sources.tables import read_table, stream_table, table_path
 from tests.samples import csv_line, frame, stay
 
 
@@ -125,3 +125,10 @@ def test_a_csv_extract_is_read_by_column_name(spark, tmp_path):
         csv.writer(file).writerows([[*header, "unused"], [*(record[name] for name in names), "x"]])
     expected = record | dict.fromkeys(OPTIONAL_EXTRACT_COLUMNS)
     assert read_table(spark, str(tmp_path), "raw_encounters").first().asDict() == expected
+
+
+@pytest.mark.parametrize("read", [read_table, stream_table])
+def test_a_missing_parquet_column_is_an_error_rather_than_nulls(spark, tmp_path, read):
+    frame(spark, "raw_encounters", [stay(1)]).drop("readmitted").write.parquet(table_path(tmp_path, "raw_encounters"))
+    with pytest.raises(ValueError, match="lacks the required columns: readmitted$"):
+        read(spark, str(tmp_path), "raw_encounters")
