@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from afterward.functions.distributions import kolmogorov_tail
-from afterward.functions.sql import exprs, first_match, unpivot
+from afterward.functions.sql import any_of, exprs, first_match, unpivot
 from afterward.operators.joins import join_summary
 from afterward.operators.ordering import number_rows, running_totals
-from afterward.runtime import local_frame
+from afterward.runtime import local_frame, materialize
 
 MONITORED_FEATURES = ("time_in_hospital", "num_medications", "number_inpatient", "num_lab_procedures")
 BINS = 10
@@ -26,12 +27,27 @@ def drift_status(psi: str) -> str:
 
 
 def first_and_last_quarter(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each group's earliest quarter, marked ``is_baseline``, and everything after its first three quarters."""
-    quarter = "(group_size DIV 4)"
+    """Each group's earliest quarter, marked ``is_baseline``, and everything after its first three quarters.
+
+    ``order`` begins with a timestamp. Counting rows per day places every day but the two that a cut divides,
+    and only their rows are sorted.
+    """
+    dated, day = materialize(rows.selectExpr("*", f"date({order[0]}) AS _day")), [*groups, "_day"]
+    whole = Window.partitionBy(*groups)
+    calendar = dated.groupBy(*day).agg(F.count("*").alias("_rows"))
+    calendar = calendar.select(
+        "*",
+        (F.sum("_rows").over(whole.orderBy("_day")) - F.col("_rows")).alias("_earlier"),
+        F.shiftright(F.sum("_rows").over(whole), 2).alias("_quarter"),
+    )
+    placed = join_summary(dated, calendar, day)
+    is_divided = any_of(f"_earlier < {cut} AND {cut} < _earlier + _rows" for cut in ("_quarter", "3 * _quarter"))
+    numbered = number_rows(placed.where(is_divided), day, order).drop("group_size")
     return (
-        number_rows(rows, groups, order)
-        .where(f"position <= {quarter} OR position > 3 * {quarter}")
-        .selectExpr(*rows.columns, f"position <= {quarter} AS is_baseline")
+        numbered.unionByName(placed.where(f"NOT {is_divided}").selectExpr("*", "1L AS position"))
+        .selectExpr("*", "_earlier + position <= _quarter AS is_baseline")
+        .where("is_baseline OR _earlier + position > 3 * _quarter")
+        .select(*rows.columns, "is_baseline")
     )
 
 

@@ -23,6 +23,25 @@ def test_the_wilson_interval_of_a_known_cohort(spark):
     assert [round(100 * share, 2) for share in result[2:]] == [11.39, 11.19, 11.59]
 
 
+def test_the_independence_tests_and_the_odds_ratio_of_a_known_cohort(spark):
+    # Encounters and readmissions of the public 1999-2008 diabetes cohort, by decade of age and by admission type.
+    by_age = [
+        (160, 3), (690, 40), (1649, 236), (3764, 424), (9607, 1024),
+        (17060, 1667), (22058, 2493), (25329, 3054), (16434, 2065), (2589, 308),
+    ]
+    by_admission = {
+        "Elective": (18667, 1958), "Emergency": (52369, 6194), "Newborn": (10, 1), "Not Available": (4617, 493),
+        "Not Mapped": (320, 27), "Trauma Center": (18, 0), "Urgent": (18132, 2058),
+    }
+    rows = [(str(decade), None, *pair) for decade, pair in enumerate(by_age)]
+    rows += [(None, name, *pair) for name, pair in by_admission.items()]
+    schema = "age_group string, admission_type_name string, encounters bigint, readmissions bigint"
+    counts = local_frame(spark, rows, schema)
+    tests = {row.dimension: round(row.chi2, 3) for row in statistics.chi_square_tests(counts).collect()}
+    assert tests == {"age_group": 133.625, "admission_type": 32.36}
+    assert round(statistics.admission_odds_ratio(counts).first().odds_ratio, 3) == 1.145
+
+
 @pytest.mark.parametrize("readmissions", [0, 7])
 def test_the_wilson_interval_stays_within_zero_and_one(spark, readmissions):
     result = statistics.base_rate(visit_counts(spark, [(0, 7, readmissions)])).first()
