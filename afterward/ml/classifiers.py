@@ -13,51 +13,39 @@ from pyspark.sql import functions as F
 
 from afterward.ml.encoding import Encoding
 from afterward.ml.logistic import LinearModel, RidgeLogistic
-from afterward.operators.sampling import SEED, shuffle_key
+from afterward.operators.sampling import SEED
 
 Classifier = LinearModel | mllib.ProbabilisticClassificationModel
 
 # The weight of the summed log loss against half the squared coefficients.
 LOGISTIC_LOSS_WEIGHT = 0.1
-# Above this size, boosting sets a tenth of the train rows aside and stops when their loss no longer falls.
-EARLY_STOPPING_FROM_ROWS = 1_000
-MIN_BOOSTED_TREES = 20
+BOOSTING_ROUNDS = 120
 HIDDEN_LAYERS = (64, 32)
 
 
-class TrainingShape(NamedTuple):
-    rows: int
-    total_weight: float
-    width: int
+def _logistic(rows: DataFrame, width: int) -> Classifier:
+    return RidgeLogistic(LOGISTIC_LOSS_WEIGHT, width).fit(rows)
 
 
-def _logistic(rows: DataFrame, shape: TrainingShape) -> Classifier:
-    return RidgeLogistic(LOGISTIC_LOSS_WEIGHT, shape.total_weight, shape.width).fit(rows)
-
-
-def _forest(rows: DataFrame, shape: TrainingShape) -> Classifier:
+def _forest(rows: DataFrame, width: int) -> Classifier:
     forest = mllib.RandomForestClassifier(weightCol="class_weight", numTrees=150, maxDepth=12, seed=SEED)
     return forest.setCacheNodeIds(True).fit(rows)
 
 
-def _boosted(rows: DataFrame, shape: TrainingShape) -> Classifier:
-    """Spark ML stops at the first tree that does not help, which noise can make the second; hence a minimum."""
+def _boosted(rows: DataFrame, width: int) -> Classifier:
     trees = mllib.GBTClassifier(
-        weightCol="class_weight", maxIter=120, maxDepth=6, stepSize=0.08, minInstancesPerNode=20, seed=SEED
+        weightCol="class_weight", maxIter=BOOSTING_ROUNDS, maxDepth=6, stepSize=0.08, minInstancesPerNode=20, seed=SEED
     )
-    if shape.rows <= EARLY_STOPPING_FROM_ROWS:
-        return trees.fit(rows)
-    stopped = trees.fit(rows, {trees.validationIndicatorCol: "is_validation", trees.validationTol: 1e-7})
-    return stopped if stopped.getNumTrees >= MIN_BOOSTED_TREES else trees.fit(rows, {trees.maxIter: MIN_BOOSTED_TREES})
+    return trees.fit(rows)
 
 
-def _neural(rows: DataFrame, shape: TrainingShape) -> Classifier:
-    layers = [shape.width, *HIDDEN_LAYERS, 2]
+def _neural(rows: DataFrame, width: int) -> Classifier:
+    layers = [width, *HIDDEN_LAYERS, 2]
     return mllib.MultilayerPerceptronClassifier(layers=layers, maxIter=30, seed=SEED).fit(rows)
 
 
 class ModelKind(NamedTuple):
-    fit: Callable[[DataFrame, TrainingShape], Classifier]
+    fit: Callable[[DataFrame, int], Classifier]
     fitted_class: type[Classifier]
 
 
@@ -71,14 +59,12 @@ MODEL_KINDS = {
 
 def fit_classifier(kind: str, vectors: DataFrame) -> Classifier:
     """Fit one of ``MODEL_KINDS`` to rows of ``encounter_id, features, label, class_weight``."""
-    rows, total_weight = vectors.selectExpr("count(*)", "sum(class_weight)").first()
-    if not rows:
+    first = vectors.select("features").first()
+    if first is None:
         raise ValueError("There are no encounters to train on.")
-    shape = TrainingShape(rows, total_weight, len(vectors.select("features").first()[0]))
     # Declaring both labels saves a pass, and keeps two probabilities even if only one label occurs.
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    is_validation = F.expr(f"pmod({shuffle_key(SEED + 1)}, 10) = 0 AS is_validation")
-    return MODEL_KINDS[kind].fit(vectors.select("features", label, "class_weight", is_validation), shape)
+    return MODEL_KINDS[kind].fit(vectors.select("features", label, "class_weight"), len(first.features))
 
 
 def predict(classifier: Classifier, vectors: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ state here is a few constants, applied as plain SQL and saved as readable JSON.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from typing import Any, NamedTuple
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +48,12 @@ def fit_scales(features: DataFrame, columns: Sequence[str] = NUMERIC) -> dict[st
     return {name: Scale(*pair) for name, pair in zip(columns, moments, strict=True)}
 
 
-def fit_levels(features: DataFrame, columns: Sequence[str] = CATEGORICAL) -> dict[str, list[str | None]]:
-    """Each column's distinct values in code point order, null last."""
+def fit_levels(
+    features: DataFrame, columns: Sequence[str] = CATEGORICAL, max_levels: int = MAX_LEVELS
+) -> dict[str, list[str | None]]:
+    """Each column's distinct values in code point order, null last. More than ``max_levels`` in all are an error."""
     distinct = features.selectExpr(unpivot({name: name for name in columns}, "feature", "level")).distinct()
-    found = collect_at_most(distinct, MAX_LEVELS, "category levels")
+    found = collect_at_most(distinct, max_levels, "category levels")
     found.sort(key=lambda row: (row.level is None, row.level or ""))
     return {name: [row.level for row in found if row.feature == name] for name in columns}
 
@@ -59,6 +62,13 @@ def standardize(features: DataFrame, scales: dict[str, Scale]) -> DataFrame:
     return features.withColumns({name: F.expr(scale.standardize(name)) for name, scale in scales.items()})
 
 
+def assemble(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
+    """Make ``features`` the vector columns of these widths laid end to end, sparse wherever that is smaller."""
+    sized = {f"_{name}_vector": (name, {"ml_attr": {"num_attrs": width}}) for name, width in widths.items()}
+    parts = rows.select("*", *(F.col(name).alias(part, metadata=size) for part, (name, size) in sized.items()))
+    return VectorAssembler(inputCols=list(sized), outputCol="features").transform(parts.drop("features")).drop(*sized)
+
+
 @dataclass(frozen=True)
 class Encoding:
     scales: dict[str, Scale]
@@ -66,8 +76,10 @@ class Encoding:
     flags: tuple[str, ...] = BINARY
 
     @classmethod
-    def fit(cls, features: DataFrame) -> Encoding:
-        return cls(*run_together(features.sparkSession, [lambda: fit_scales(features), lambda: fit_levels(features)]))
+    def fit(cls, features: DataFrame, max_levels: int = MAX_LEVELS) -> Encoding:
+        """No level is ever left out; raise ``max_levels`` if the categories really have more."""
+        fits = [lambda: fit_scales(features), lambda: fit_levels(features, max_levels=max_levels)]
+        return cls(*run_together(features.sparkSession, fits))
 
     @classmethod
     def from_json(cls, document: dict[str, Any]) -> Encoding:
@@ -112,8 +124,9 @@ class Encoding:
         )
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` as the vector that Spark ML takes."""
-        return self.encode(rows).drop("unseen_levels").withColumn("features", array_to_vector(F.col("features")))
+        """Add ``features`` as a sparse vector for Spark ML."""
+        dense = self.encode(rows).drop("unseen_levels").withColumn("features", array_to_vector(F.col("features")))
+        return assemble(dense, {"features": len(self.slots)})
 
     def weighted_sum(self, weights: Sequence[float]) -> str:
         """SQL for the encoded vector's product with one weight per slot, without building the vector."""

@@ -1,7 +1,8 @@
 """Weighted, ridge-penalised logistic regression in about five passes over the data.
 
-One-hot groups are collinear, which makes Spark ML's L-BFGS need some ninety passes. With a hundred or
-so slots it is far cheaper to sum the exact second derivatives in the tasks and take Newton steps.
+One-hot groups are collinear, which makes Spark ML's L-BFGS need some ninety passes. It is far cheaper to
+sum the exact second derivatives in the tasks and take Newton steps. Only slots that occur together have a
+second derivative, so the same solver serves any width.
 """
 
 from __future__ import annotations
@@ -9,22 +10,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterward.functions.sql import literal, sum_of
-from afterward.newton import minimise
+from afterward.newton import SparseSymmetric, minimise
 from afterward.runtime import ship_with_tasks
 from afterward.sources.files import Folder
 
 ship_with_tasks(__name__)
 
 _BLOCK_ROWS = 1_000
+_BLOCKS_PER_SUM = 128
 
 
 @dataclass(frozen=True)
@@ -50,52 +52,57 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class RidgeLogistic:
-    """Minimises ``loss_weight`` times the weighted log loss plus half the squared coefficients.
-
-    Second derivatives grow with the square of the width, so wider vectors go to Spark ML's solver.
-    """
+    """Minimises ``loss_weight`` times the weighted log loss plus half the squared coefficients."""
 
     loss_weight: float
-    total_weight: float
     width: int
-    max_newton_width: int = 512
 
     def fit(self, rows: DataFrame) -> LinearModel:
-        if self.width > self.max_newton_width:
-            penalty = 1 / (self.loss_weight * self.total_weight)
-            solver = LogisticRegression(weightCol="class_weight", regParam=penalty, standardization=False, maxIter=1000)
-            fitted = solver.fit(rows)
-            return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
-        numbers = rows.select(vector_to_array(F.col("features")).alias("features"), "label", "class_weight")
-        blocks = numbers.mapInArrow(_to_blocks, "is_bit binary, bits binary, numbers binary").persist()
+        entries = rows.select(F.unwrap_udt("features").alias("vector"), "label", "class_weight").selectExpr(
+            f"coalesce(vector.indices, sequence(0, {self.width - 1})) AS slots", "vector.values", "label", "class_weight"
+        )
+        layout = "slots binary, is_bit binary, bits binary, numbers binary"
+        blocks = entries.mapInArrow(partial(_to_blocks, self.width), layout).persist()
         try:
-            solution, _ = minimise(partial(self._derivatives, blocks), np.zeros(self.width + 1), tolerance=1e-8)
+            start = np.zeros(self.width + 1)
+            solution, _ = minimise(partial(self._derivatives, blocks), start, 1e-8, solve=SparseSymmetric.solve)
         finally:
             blocks.unpersist()
         return LinearModel(solution[:-1].tolist(), float(solution[-1]))
 
-    def _derivatives(self, blocks: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        cells = blocks.mapInArrow(partial(_partial_sums, point), "cell bigint, value double")
-        sums = cells.groupBy("cell").sum("value").toArrow().sort_by("cell")[1].to_numpy() * self.loss_weight
-        loss, gradient, curvature = np.split(sums, [1, 1 + len(point)])
+    def _derivatives(self, blocks: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, SparseSymmetric]:
+        parts = blocks.mapInArrow(partial(_partial_sums, point), "cell bigint, value double")
+        cells, sums = (column.to_numpy() for column in parts.groupBy("cell").sum("value").toArrow().columns)
+        size, sums = len(point), sums * self.loss_weight
+        rows, columns = np.divmod(cells, size)
+        diagonal, gradient, loss = (np.bincount(columns, sums * (rows == row), size) for row in (columns, size, size + 1))
+        above = rows < columns
         # The intercept is free; its faint penalty only keeps it finite when a single label occurs.
         penalty = np.append(np.ones(self.width), 1e-10)
         return (
             loss[0] + penalty @ point**2 / 2,
             gradient + penalty * point,
-            curvature.reshape(len(point), -1) + np.diag(penalty),
+            SparseSymmetric(diagonal + penalty, rows[above], columns[above], sums[above]),
         )
 
 
-def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack rows into matrices of features, a constant 1, label and weight. Columns of 0 and 1 take a byte each."""
+def _to_blocks(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack rows into matrices of the slots they use, a constant 1, label and weight. Columns of 0 and 1 take a byte each."""
     for batch in batches:
         for start in range(0, batch.num_rows, _BLOCK_ROWS):
             rows = batch.slice(start, _BLOCK_ROWS)
-            features = rows["features"].flatten().to_numpy().reshape(rows.num_rows, -1)
-            columns = np.vstack([features.T, np.ones(rows.num_rows), rows["label"], rows["class_weight"]])
+            slots, owners = rows["slots"].flatten().to_numpy(), rows["slots"].value_parent_indices().to_numpy()
+            is_used = np.bincount(slots, minlength=width) > 0
+            features = np.zeros((is_used.sum(), rows.num_rows))
+            features[np.cumsum(is_used)[slots] - 1, owners] = rows["values"].flatten().to_numpy()
+            columns = np.vstack([features, np.ones(rows.num_rows), rows["label"], rows["class_weight"]])
             is_bit = ((columns == 0) | (columns == 1)).all(axis=1)
-            parts = {"is_bit": is_bit, "bits": columns[is_bit].astype(bool), "numbers": columns[~is_bit]}
+            parts = {
+                "slots": np.append(np.flatnonzero(is_used), width),
+                "is_bit": is_bit,
+                "bits": columns[is_bit].astype(bool),
+                "numbers": columns[~is_bit],
+            }
             yield pa.record_batch({name: [values.tobytes()] for name, values in parts.items()})
 
 
@@ -108,16 +115,25 @@ def _from_block(is_bit: bytes, bits: bytes, numbers: bytes) -> np.ndarray:
     return columns
 
 
+def _block_sums(point: np.ndarray, slots: bytes, **packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Cells and values of a matrix: the upper triangle of second derivatives, a row for the gradient, then the loss."""
+    used, columns, size = np.frombuffer(slots, np.int64), _from_block(**packed), len(point)
+    x, label, weight = columns[:-2], columns[-2], columns[-1]
+    logit = point[used] @ x
+    risk = np.exp(-np.logaddexp(0, -logit))
+    scaled = x * np.sqrt(weight * risk * (1 - risk))
+    curvature = np.triu(scaled @ scaled.T)
+    first, second = np.nonzero(curvature)
+    loss = weight @ np.logaddexp(0, logit * (1 - 2 * label))
+    return (
+        np.concatenate([used[first] * size + used[second], size * size + used, [(size + 1) * size]]),
+        np.concatenate([curvature[first, second], x @ (weight * (risk - label)), [loss]]),
+    )
+
+
 def _partial_sums(point: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's loss, gradient and second derivatives, laid end to end."""
-    sums = np.zeros(1 + len(point) + len(point) ** 2)
-    for batch in batches:
-        for block in batch.to_pylist():
-            columns = _from_block(**block)
-            x, label, weight = columns[:-2], columns[-2], columns[-1]
-            logit = point @ x
-            risk = np.exp(-np.logaddexp(0, -logit))
-            scaled = x * np.sqrt(weight * risk * (1 - risk))
-            loss = weight @ np.logaddexp(0, logit * (1 - 2 * label))
-            sums += np.concatenate([[loss], x @ (weight * (risk - label)), (scaled @ scaled.T).ravel()])
-    yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
+    per_block = (_block_sums(point, **block) for batch in batches for block in batch.to_pylist())
+    for group in batched(per_block, _BLOCKS_PER_SUM):
+        cells, values = map(np.concatenate, zip(*group, strict=True))
+        distinct, places = np.unique(cells, return_inverse=True)
+        yield pa.record_batch({"cell": distinct, "value": np.bincount(places, values)})

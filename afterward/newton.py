@@ -4,16 +4,52 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
+
+class SparseSymmetric(NamedTuple):
+    """A positive definite matrix as its diagonal and the non-zero entries above it."""
+
+    diagonal: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        above = np.bincount(self.rows, self.values * vector[self.columns], len(vector))
+        below = np.bincount(self.columns, self.values * vector[self.rows], len(vector))
+        return self.diagonal * vector + above + below
+
+    def solve(self, target: np.ndarray) -> np.ndarray:
+        """The vector that the matrix maps to ``target``, by conjugate gradients scaled with the diagonal."""
+        solution, residual = np.zeros_like(target), target.copy()
+        direction = residual / self.diagonal
+        error = first_error = residual @ direction
+        for _ in range(100 + 20 * len(target)):
+            if error <= 1e-22 * first_error:
+                break
+            image = self.times(direction)
+            step = error / (direction @ image)
+            solution, residual = solution + step * direction, residual - step * image
+            previous, error = error, residual @ (residual / self.diagonal)
+            direction = residual / self.diagonal + error / previous * direction
+        return solution
+
+
+Curvature = np.ndarray | SparseSymmetric
 # The loss, its gradient and its matrix of second derivatives at a point.
-Derivatives = Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]
+Derivatives = Callable[[np.ndarray], tuple[float, np.ndarray, Curvature]]
 
 
 def minimise(
-    derivatives: Derivatives, start: np.ndarray, tolerance: float, max_passes: int = 200
-) -> tuple[np.ndarray, np.ndarray]:
+    derivatives: Derivatives,
+    start: np.ndarray,
+    tolerance: float,
+    max_passes: int = 200,
+    solve: Callable[[Curvature, np.ndarray], np.ndarray] = np.linalg.solve,
+) -> tuple[np.ndarray, Curvature]:
     """The minimum and the last second derivatives, once a step promises less than ``tolerance`` of the loss.
 
     A step that overshoots is halved until it does not.
@@ -25,7 +61,7 @@ def minimise(
             step = step / 2
             continue
         point, best_loss = point + step, loss
-        step = -np.linalg.solve(curvature, gradient)
+        step = -solve(curvature, gradient)
         if -gradient @ step <= tolerance * loss:
             return point + step, curvature
     raise ArithmeticError(f"The fit did not converge in {max_passes} passes.")

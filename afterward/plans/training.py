@@ -1,4 +1,8 @@
-"""Training: split the cohort, fit and compare classifiers, tune thresholds and save the serving model."""
+"""Training: split the cohort, fit and compare classifiers, tune thresholds and save the serving model.
+
+Boosting reads its rows some 720 times. Where that is too costly, ``max_train_rows`` fits to a uniform sample of
+that many train rows instead of all. It is off by default, and every row is scored either way.
+"""
 
 from __future__ import annotations
 
@@ -38,23 +42,29 @@ def split_features(encounters: DataFrame, *extra: str) -> DataFrame:
     return stratified_split(materialize(model_features(encounters, *extra)))
 
 
+def train_rows(split: DataFrame, max_train_rows: int | None = None) -> DataFrame:
+    """The rows to fit to. The sample has a seed of its own, so that it is independent of the split."""
+    train = split.where(IS_TRAIN)
+    return train if max_train_rows is None else materialize(uniform_sample(train, max_train_rows, SEED + 1))
+
+
 def report_split(store: Store, split: DataFrame) -> dict[str, int]:
     """Save the size and base rate of both parts of a split, and return the sizes."""
     parts = store.save_report(SPLIT_REPORT, split_summary(split)).collect()
     return {TRAIN: 0, HOLDOUT: 0} | {part.split: part.encounters for part in parts}
 
 
-def train_model(store: Store, encounters: DataFrame, kind: str) -> DataFrame:
+def train_model(store: Store, encounters: DataFrame, kind: str, max_train_rows: int | None = None) -> DataFrame:
     """Fit one kind of model to the train rows, save it as ``<kind>_model``, and score every encounter."""
     split = split_features(encounters)
-    model = RiskModel.fit(kind, split.where(IS_TRAIN))
+    model = RiskModel.fit(kind, train_rows(split, max_train_rows))
     save_model(store, f"{kind}_model", model)
     return model.score(split).select("encounter_id", "label", "split", "risk_score")
 
 
-def train_serving_model(store: Store, encounters: DataFrame) -> None:
+def train_serving_model(store: Store, encounters: DataFrame, max_train_rows: int | None = None) -> None:
     """Fit the boosted model alone and publish it with all that scoring and explaining need."""
-    _fit_and_publish(store, split_features(encounters), [SERVING_KIND], SERVING_KIND)
+    _fit_and_publish(store, split_features(encounters), [SERVING_KIND], SERVING_KIND, max_train_rows)
 
 
 def ensure_serving_model(store: Store, encounters: DataFrame) -> None:
@@ -63,7 +73,11 @@ def ensure_serving_model(store: Store, encounters: DataFrame) -> None:
 
 
 def train_and_compare(
-    store: Store, encounters: DataFrame, kinds: Sequence[str] = tuple(MODEL_KINDS), selected: str = SERVING_KIND
+    store: Store,
+    encounters: DataFrame,
+    kinds: Sequence[str] = tuple(MODEL_KINDS),
+    selected: str = SERVING_KIND,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Fit several models to one split, publish the ``selected`` one, and compare all on the holdout rows.
 
@@ -72,7 +86,7 @@ def train_and_compare(
     split = split_features(encounters)
     with store.transaction():
         sizes = report_split(store, split)
-        sweep = _fit_and_publish(store, split, kinds, selected)
+        sweep = _fit_and_publish(store, split, kinds, selected, max_train_rows)
         point = ", ".join(name for name in sweep.columns if name != "model_name")
         curve = F.expr(f"sort_array(collect_list(struct({point}))) AS threshold_curve")
         tuned = _tuned_thresholds(sweep)
@@ -99,11 +113,13 @@ def stack_scores(scores: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
-def _fit_and_publish(store: Store, split: DataFrame, kinds: Sequence[str], selected: str) -> DataFrame:
+def _fit_and_publish(
+    store: Store, split: DataFrame, kinds: Sequence[str], selected: str, max_train_rows: int | None
+) -> DataFrame:
     """Returns the threshold sweep of all models on the holdout rows, which no fit has seen."""
     if selected not in kinds:
         raise ValueError(f"The selected model '{selected}' is not among those to train: {', '.join(kinds)}.")
-    train, holdout = split.where(IS_TRAIN), split.where(IS_HOLDOUT)
+    train, holdout = train_rows(split, max_train_rows), split.where(IS_HOLDOUT)
     encoding = Encoding.fit(train)
     fitted = run_together(store.spark, [partial(RiskModel.fit, kind, train, encoding) for kind in kinds])
     models = dict(zip(kinds, fitted, strict=True))

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from afterward.ml import classifiers
 from afterward.runtime import get_session
 from afterward.sources.store import Store
 from tests import samples
@@ -44,6 +45,12 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def few_rounds(monkeypatch: pytest.MonkeyPatch) -> None:
+    """A short boosting run, for tests of what jobs do with a model rather than of the model."""
+    monkeypatch.setattr(classifiers, "BOOSTING_ROUNDS", 4)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

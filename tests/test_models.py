@@ -10,12 +10,12 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import SparseVector, Vectors
 
-from afterward.ml import attribution, registry
+from afterward.ml import attribution, registry, text
 from afterward.ml.classifiers import RiskModel
+from afterward.ml.encoding import Encoding
 from afterward.ml.features import BINARY, CATEGORICAL, NUMERIC, model_features
-from afterward.ml.logistic import RidgeLogistic
 from afterward.operators.sampling import with_class_weight
 from afterward.plans import experiments, explanations, training
 from afterward.queries import inputs, model_inputs
@@ -66,16 +66,36 @@ def test_the_logistic_model_is_the_exact_minimiser_on_train_rows_and_reloads(spa
     assert json.loads(names.read_text()) == model.encoding.feature_names
 
 
-def test_wide_vectors_reach_the_same_minimum(spark):
-    rng = np.random.default_rng(1)
-    x = rng.normal(size=(200, 3)) * [1, 5, 0.2]
-    rows = zip(x.tolist(), (x[:, 0] > rng.normal(size=200)).astype(float), rng.uniform(1, 3, 200), strict=True)
-    vectors = local_frame(spark, rows, "features array<double>, label double, class_weight double")
-    vectors = vectors.withColumn("features", array_to_vector("features")).coalesce(1)
-    total = vectors.groupBy().sum("class_weight").first()[0]
-    newton, fallback = (RidgeLogistic(0.1, total, 3, limit).fit(vectors) for limit in (3, 2))
-    assert newton.coefficients == pytest.approx(fallback.coefficients, abs=1e-3)
-    assert newton.intercept == pytest.approx(fallback.intercept, abs=1e-3)
+def test_hundreds_of_stray_levels_give_sparse_vectors_and_the_same_minimum(spark, awkward_dir, features):
+    rows = model_inputs.model_features(spark, awkward_dir).drop("payer_code_clean")
+    rows = with_class_weight(rows.selectExpr("*", "string(encounter_id) AS payer_code_clean").checkpoint())
+    model = RiskModel.fit("logistic", rows)
+    vector = model.encoding.vectorize(rows).first().features
+    assert isinstance(vector, SparseVector) and len(vector) > 700 and len(vector.indices) <= 32
+    wide = features.assign(payer_code_clean=features.index.astype(str))
+    assert list(by_encounter(model.score(rows)).risk_score) == pytest.approx(exact_scores(wide, wide), abs=1e-6)
+    with pytest.raises(ValueError, match="at most 100 category levels"):
+        Encoding.fit(rows, max_levels=100)
+
+
+def test_a_bound_on_train_rows_draws_from_the_train_rows_alone(spark, awkward_dir):
+    sample = training.train_rows(training.split_features(inputs.cohort(spark, awkward_dir)), max_train_rows=50)
+    assert sample.groupBy("split").count().collect() == [("train", 50)]
+
+
+def test_embeddings_follow_the_company_of_words_however_many_tasks_hold_the_texts(spark):
+    def texts(tasks):
+        topic = "IF(id % 2 = 0, 'heart', 'kidney')"
+        tokens = f"transform(sequence(1, 6), place -> concat({topic}, pmod(hash(id, place), 4))) AS tokens"
+        return spark.range(0, 300, 1, tasks).selectExpr(tokens)
+
+    embedding, again = (text.Embedding.fit(texts(tasks)) for tasks in (2, 4))
+    assert embedding.words == again.words and np.array_equal(embedding.vectors, again.vectors)
+    rows = [["heart0"], ["heart1"], ["kidney0"], ["heart0", "unknown", "kidney0"], []]
+    embedded = embedding.vectorize(local_frame(spark, zip(rows), "tokens array<string>")).collect()
+    heart, other_heart, kidney, both, nothing = (row.embedding.toArray() for row in embedded)
+    assert heart @ other_heart > 0.3 and heart @ kidney == pytest.approx(0, abs=1e-9)
+    assert both == pytest.approx((heart + kidney) / 2) and list(nothing) == [0] * 16
 
 
 def test_training_copes_with_one_label_and_refuses_no_rows(spark):
