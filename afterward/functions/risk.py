@@ -36,6 +36,16 @@ class TierCuts:
     moderate: float = 0.10
     high: float = INTERVENTION_THRESHOLD
 
+    def moved_to(self, high: float) -> TierCuts:
+        """The cuts for scores on another scale. Class weights multiply odds, so the cuts keep their odds ratio."""
+        ratio = self.moderate / (1 - self.moderate) * (1 - self.high) / self.high
+        return TierCuts(ratio * high / (1 - high + ratio * high), high)
+
+
+def is_flagged(threshold: float | str) -> str:
+    """Whether ``risk_score`` reaches a fixed threshold, or that in the named column."""
+    return f"risk_score >= {threshold if isinstance(threshold, str) else literal(threshold)}"
+
 
 def risk_tier(score: str, cuts: TierCuts = TierCuts()) -> str:
     floors = {HIGH_RISK: cuts.high, MODERATE_RISK: cuts.moderate}

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from afterward.functions.arithmetic import ratio
-from afterward.functions.risk import INTERVENTION_THRESHOLD
+from afterward.functions.risk import INTERVENTION_THRESHOLD, is_flagged
 from afterward.functions.sql import array_of, exprs, literal
 from afterward.operators.evaluation import cumulative_score_counts
 
@@ -25,10 +25,10 @@ class Economics:
 
 
 def cost_model(
-    scored: DataFrame, threshold: float = INTERVENTION_THRESHOLD, economics: Economics = Economics()
+    scored: DataFrame, threshold: float | str = INTERVENTION_THRESHOLD, economics: Economics = Economics()
 ) -> DataFrame:
     """Cost, averted readmissions, savings and return of intervening on each model's flagged discharges."""
-    flagged = f"risk_score >= {literal(threshold)}"
+    flagged = is_flagged(threshold)
     volumes = scored.groupBy("model_name").agg(
         *exprs(
             "count(*) AS scored_encounters",

@@ -156,6 +156,11 @@ def operating_thresholds(sweep: DataFrame, min_sensitivity: float = MIN_CLINICAL
     )
 
 
+def clinical_thresholds(scored: DataFrame) -> DataFrame:
+    """Each model's ``threshold`` under the clinical rule."""
+    return operating_thresholds(threshold_sweep(scored)).where("rule_name = 'clinical'").select("model_name", "threshold")
+
+
 def monthly_score_quantiles(score_log: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
     """Quantiles of each model's valid scores per month, off by at most a ten-thousandth of the rows."""
     quantiles = f"percentile_approx(risk_score, {array_of(percent / 100 for percent in percents)}, 10000)"

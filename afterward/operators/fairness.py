@@ -1,4 +1,4 @@
-"""Whether a model flags demographic groups alike."""
+"""Whether a model flags demographic groups alike. A ``threshold`` is a number, or the name of a column of them."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from afterward.functions.arithmetic import ratio
-from afterward.functions.risk import INTERVENTION_THRESHOLD
-from afterward.functions.sql import exprs, literal, unpivot
+from afterward.functions.risk import INTERVENTION_THRESHOLD, is_flagged
+from afterward.functions.sql import exprs, unpivot
 from afterward.runtime import materialize
 
 # The audited attributes and the fields of the scored rows that hold them.
@@ -18,7 +18,7 @@ MIN_GROUP_SIZE = 50
 
 def fairness_audit(
     scored: DataFrame,
-    threshold: float = INTERVENTION_THRESHOLD,
+    threshold: float | str = INTERVENTION_THRESHOLD,
     attributes: Mapping[str, str] = PROTECTED_ATTRIBUTES,
     min_group_size: int = MIN_GROUP_SIZE,
 ) -> DataFrame:
@@ -30,7 +30,7 @@ def fairness_audit(
 
 def fairness_gaps(
     scored: DataFrame,
-    threshold: float = INTERVENTION_THRESHOLD,
+    threshold: float | str = INTERVENTION_THRESHOLD,
     attributes: Mapping[str, str] = PROTECTED_ATTRIBUTES,
     min_group_size: int = MIN_GROUP_SIZE,
 ) -> DataFrame:
@@ -55,12 +55,14 @@ def fairness_gaps(
     )
 
 
-def _group_rates(scored: DataFrame, threshold: float, attributes: Mapping[str, str], min_group_size: int) -> DataFrame:
+def _group_rates(
+    scored: DataFrame, threshold: float | str, attributes: Mapping[str, str], min_group_size: int
+) -> DataFrame:
     groups = materialize(
         scored.selectExpr(
             "model_name",
             "label",
-            f"int(risk_score >= {literal(threshold)}) AS selected",
+            f"int({is_flagged(threshold)}) AS selected",
             unpivot(attributes, "attribute", "group_value"),
         )
         .groupBy("model_name", "attribute", "group_value")

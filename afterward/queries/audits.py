@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterward.operators import costs, drift, evaluation, fairness, sampling, survival
 from afterward.operators.cleaning import select_fields
-from afterward.plans import reports, training
+from afterward.plans import policy, reports, training
 from afterward.queries import inputs
+from afterward.runtime import materialize
 from afterward.sources.store import Store
 from afterward.sources.tables import read_table
 
@@ -73,13 +74,21 @@ def model_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the serving model and put its holdout scores through the same four audits before it goes live."""
+    """Train the serving model and, before it goes live, run the four audits at the threshold that it will use."""
     store = Store.scratch(spark, "audits")
     training.ensure_serving_model(store, inputs.cohort_with_drug_counts(spark, data_dir))
-    return reports.audit_trained_models(store, inputs.cohort(spark, data_dir))
+    return reports.audit_serving_model(store, inputs.cohort(spark, data_dir))
+
+
+def intervention_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fairness and the savings of flagging at each logged model's own clinical threshold."""
+    store = Store.scratch(spark, "policy")
+    scored = materialize(inputs.scored(spark, data_dir, *fairness.PROTECTED_ATTRIBUTES.values()))
+    policy.write_policy_reports(store, scored)
+    return policy.policy_headlines(store)
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of encounters for a quick audit."""
     encounters = select_fields(inputs.cohort(spark, data_dir), "encounter_id", "patient_nbr", "label", "discharged_at")
-    return sampling.uniform_sample(encounters, AUDIT_SAMPLE_SIZE, AUDIT_SAMPLE_SEED)
+    return sampling.uniform_sample(materialize(encounters), AUDIT_SAMPLE_SIZE, AUDIT_SAMPLE_SEED)

@@ -5,10 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from afterward.ml.classifiers import MIN_BOOSTED_TREES
+from afterward.ml.classifiers import fit_classifier
 from afterward.ml.registry import load_model
 from afterward.operators.evaluation import CANDIDATE_THRESHOLDS
-from afterward.plans import clinical_tables, experiments, explanations, refresh, reports, scoring, training
+from afterward.plans import clinical_tables, experiments, explanations, policy, refresh, reports, scoring, training
 from afterward.queries import inputs, model_inputs
 from afterward.queries.sql import statements
 from afterward.sources.store import Store
@@ -64,8 +64,10 @@ def test_the_reloaded_serving_model_repeats_its_holdout_scores(spark, trained, m
     assert written.exceptAll(again.select(written.columns)).isEmpty()
 
 
-def test_early_stopping_leaves_a_real_ensemble(trained):
-    assert MIN_BOOSTED_TREES <= load_model(trained, training.SERVING_MODEL).classifier.getNumTrees <= 120
+def test_boosting_grows_all_its_trees_for_few_rows_as_for_many(spark, store, trained, awkward_dir):
+    assert training.train_model(store, inputs.cohort(spark, awkward_dir), "boosted").count() < 1_000
+    models = load_model(store, "boosted_model"), load_model(trained, training.SERVING_MODEL)
+    assert [model.classifier.getNumTrees for model in models] == [120, 120]
 
 
 def test_scores_use_the_saved_threshold_and_their_explanations_lead_to_them(spark, trained, medium_dir):
@@ -84,16 +86,30 @@ def test_scores_use_the_saved_threshold_and_their_explanations_lead_to_them(spar
     assert list(factors.groupby("encounter_id")[["is_top", "is_protective"]].sum().max()) == [8, 4]
 
 
-def test_the_trained_models_are_audited_on_their_holdout_scores(trained, encounters):
-    headlines = {row.model_name: row for row in reports.audit_trained_models(trained, encounters).collect()}
-    for name, rows in trained.read(training.HOLDOUT_SCORES).toPandas().groupby("model_name"):
-        flagged = rows[rows.risk_score >= 0.18]
-        assert headlines[name].scored_encounters == len(rows)
-        assert headlines[name].roi == pytest.approx(0.3 * 15_200 * flagged.label.mean() / 200 - 1)
+def test_the_serving_model_is_audited_at_the_threshold_it_flags_at(trained, encounters, medium_dir):
+    (headline,) = reports.audit_serving_model(trained, encounters).collect()
+    groups = sql_frame("SELECT encounter_id, race_clean, gender, age FROM cohort", medium_dir)
+    rows = trained.read(training.HOLDOUT_SCORES).where("model_name = 'boosted'").toPandas().merge(groups)
+    flagged = rows.risk_score >= scoring.clinical_threshold(trained)
+    rates = [flagged.groupby(rows[name]).agg(["mean", "size"]).query("size >= 50")["mean"] for name in groups.columns[1:]]
+    assert (headline.scored_encounters, headline.threshold) == (len(rows), scoring.clinical_threshold(trained))
+    assert headline.roi == pytest.approx(0.3 * 15_200 * rows.label[flagged].mean() / 200 - 1)
+    assert headline.min_disparate_impact == pytest.approx(min(map(min, rates)) / flagged.mean())
+    assert 1 < headline.high_low_rate_ratio < 20
+    assert trained.read(policy.FAIRNESS_REPORT).select("threshold").distinct().collect() == [(headline.threshold,)]
+
+
+def test_the_text_ablation_fits_both_arms_alike_and_follows_from_its_written_scores(store, encounters, monkeypatch):
+    arms = []
 
+    def fit_and_note(kind, vectors):
+        fitted = fit_classifier(kind, vectors)
+        arms.append((fitted.getNumTrees, {param.name: value for param, value in fitted.extractParamMap().items()}))
+        return fitted
 
-def test_the_text_ablation_follows_from_its_written_scores(store, encounters):
+    monkeypatch.setattr(experiments, "fit_classifier", fit_and_note)
     result = experiments.text_ablation(store, encounters).first()
+    assert arms[0] == arms[1] and arms[0][0] == 120
     scores = dict(list(store.read(experiments.ABLATION_SCORES).toPandas().groupby("model_name")))
     base, text = roc_auc(scores["base"]), roc_auc(scores["text"])
     assert sorted(scores["base"].encounter_id) == sorted(scores["text"].encounter_id)
@@ -110,7 +126,7 @@ def test_embeddings_carry_signal_of_their_own(store, encounters):
     assert store.read(experiments.EMBEDDINGS).where("size(embedding) = 16").count() == encounters.count()
 
 
-def test_a_stopped_refresh_resumes_at_the_unfinished_stage(spark, store, medium_dir, monkeypatch):
+def test_a_stopped_refresh_resumes_at_the_unfinished_stage(spark, store, medium_dir, monkeypatch, few_rounds):
     extract = table_path(medium_dir, "raw_encounters")
 
     def write_and_die(store, encounters):
