@@ -5,32 +5,70 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 
-from afterward.functions.fields import DRUG_COUNTS, DRUG_ENTRIES
+from afterward.functions.fields import DRUG_COUNTS
+from afterward.functions.risk import INTERVENTION_THRESHOLD
 from afterward.ml.registry import load_model
 from afterward.operators.cleaning import cohort
+from afterward.operators.costs import Economics
 from afterward.operators.evaluation import scored_encounters
-from afterward.plans import care_team, clinical_tables, explanations, preparation, refresh, reports, scoring, training
+from afterward.operators.fairness import PROTECTED_ATTRIBUTES
+from afterward.plans import (
+    care_team,
+    clinical_tables,
+    explanations,
+    maintenance,
+    policy,
+    preparation,
+    publishing,
+    refresh,
+    release,
+    removals,
+    reports,
+    scoring,
+    training,
+)
 from afterward.queries.catalogue import all_queries
-from afterward.runtime import get_session
+from afterward.runtime import get_session, materialize
 from afterward.sources.extracts import read_lines
 from afterward.sources.store import Store
 from afterward.sources.tables import extract_path, read_table, stream_table
 from afterward.streaming import care_team as care_team_streams
 from afterward.streaming import encounters as encounter_streams
 
+_AUDITS = ("audit", "audit_policy")
+# Each setting's type, help text, and the beginnings of the names of the jobs that take it.
+_SETTINGS = {
+    "every": (str, "keep running at this interval, such as '5 minutes'", ("stream_",)),
+    "model_from": (str, "store that holds the model, if not the output", ("stream_scores",)),
+    "tables_from": (str, "store that holds the maintained tables, if not the output", ("publish",)),
+    "max_train_rows": (int, "fit to a uniform sample of this many train rows instead of all", ("train",)),
+    "threshold": (float, "score from which a stay is flagged", _AUDITS),
+    "intervention_cost": (int, "dollars per flagged stay", _AUDITS),
+    "readmission_cost": (int, "dollars per readmission", _AUDITS),
+    "efficacy": (float, "share of readmissions that an intervention averts", _AUDITS),
+}
+
 
 @dataclass(frozen=True)
 class Jobs:
-    """The commands that work on a store. A method's name and docstring are its command and help text."""
+    """The commands that work on a store. A method's name and docstring are its command and help text.
+
+    Jobs that analyse encounters read the store's cleaned table, with all its deliveries, corrections and
+    removals, and the extract only if there is none.
+    """
 
     store: Store
     source: str | None
-    every: str | None
-    model_from: str | None
+    every: str | None = None
+    model_from: str | None = None
+    tables_from: str | None = None
+    max_train_rows: int | None = None
+    threshold: float | None = None
+    economics: Economics = Economics()
 
     def refresh(self) -> DataFrame:
         """Clean, build the tables, report, train, score and export; resume if an earlier run stopped."""
@@ -51,15 +89,34 @@ class Jobs:
         return self.store.read(preparation.CLEANING_REPORT)
 
     def build_tables(self) -> DataFrame:
-        """Write the patient, encounter, diagnosis and medication tables."""
-        return clinical_tables.build_tables(self.store, self._cohort())
+        """Start the cleaned, patient, encounter, diagnosis and medication tables afresh from the extract."""
+        return maintenance.load_extract(self.store, extract_path(self.store.spark, self._input))
+
+    def load_csv(self) -> DataFrame:
+        """Ingest the CSV extracts in the input folder and add their new stays to the stored tables."""
+        maintenance.load_delivery(self.store, read_lines(self.store.spark, self._input))
+        return self.store.row_counts("encounters", preparation.REJECTED_LINES)
+
+    def maintain(self) -> DataFrame:
+        """Bring deliveries, corrections and removals into the stored tables, building these first if needed."""
+        maintenance.maintain_tables(self.store, self._input)
+        return self.store.read("encounters").groupBy("record_source").count()
+
+    def publish(self) -> DataFrame:
+        """Publish statistics, dashboard, worklist, search pages and chart lookups from the maintained tables."""
+        source = Store(self.store.spark, self.tables_from) if self.tables_from else self.store
+        if source is self.store and not maintenance.is_loaded(source):
+            maintenance.maintain_tables(source, self._input)
+        logs = map(self._table, ("triage_updates", "saved_searches", "chart_lookups"))
+        publishing.publish_reports(source, self.store, *logs)
+        return publishing.overview(self.store).groupBy("output_name").count()
 
     def merge_corrections(self) -> None:
         """Apply encounter corrections to the stored clinical tables."""
         clinical_tables.merge_corrections(self.store, self._table("encounter_corrections"))
 
     def remove_patients(self) -> DataFrame:
-        """Delete the requested patients from the stored clinical tables."""
+        """Delete the requested patients from all stored tables, for good."""
         return clinical_tables.remove_patients(self.store, self._table("removal_requests"))
 
     def statistics(self) -> DataFrame:
@@ -68,7 +125,12 @@ class Jobs:
 
     def train(self) -> DataFrame:
         """Fit and compare the four models, and save the serving model."""
-        return training.train_and_compare(self.store, self._cohort())
+        return training.train_and_compare(self.store, self._cohort(), max_train_rows=self.max_train_rows)
+
+    def release(self) -> DataFrame:
+        """Calibrate the serving model, training it first if needed, and retune its threshold."""
+        training.ensure_serving_model(self.store, self._cohort())
+        return release.release_model(self.store)
 
     def score(self) -> DataFrame:
         """Score the stored clinical tables with the saved serving model."""
@@ -76,10 +138,10 @@ class Jobs:
         return self.store.row_counts(scoring.SCORES)
 
     def explain(self) -> DataFrame:
-        """Write the Shapley factors of the looked-up encounters under the saved serving model."""
+        """Write the factors of the looked-up encounters under the saved serving model, or else under the rules."""
         tables = clinical_tables.read_tables(self.store).only_encounters(self._table("chart_lookups"))
-        self.store.replace("explanations", explanations.explain_encounters(self.store, tables))
-        return self.store.row_counts("explanations")
+        self.store.replace(explanations.EXPLANATIONS, explanations.explain_encounters(self.store, tables))
+        return self.store.row_counts(explanations.EXPLANATIONS)
 
     def calibrate(self) -> DataFrame:
         """Save the mapping from each model's logged scores to observed readmission rates."""
@@ -88,7 +150,15 @@ class Jobs:
 
     def audit(self) -> DataFrame:
         """Write the survival, fairness, drift and cost reports of the logged scores."""
-        return reports.write_audit_reports(self.store, self._table("score_log"), self._cohort())
+        threshold = INTERVENTION_THRESHOLD if self.threshold is None else self.threshold
+        score_log = self._table("score_log")
+        return reports.write_audit_reports(self.store, score_log, self._cohort(), threshold, economics=self.economics)
+
+    def audit_policy(self) -> DataFrame:
+        """Write the fairness and cost reports at the given threshold, or else at each model's own tuned one."""
+        scored = scored_encounters(self._table("score_log"), self._cohort(), *PROTECTED_ATTRIBUTES.values())
+        policy.write_policy_reports(self.store, materialize(scored), self.threshold, self.economics)
+        return policy.policy_headlines(self.store)
 
     def dashboard(self) -> DataFrame:
         """Write the quality dashboard of the stored clinical tables."""
@@ -128,6 +198,14 @@ class Jobs:
         records, updates = self._stream("raw_encounters"), self._stream("triage_updates")
         care_team_streams.keep_worklist(self.store, records, updates, self.every).awaitTermination()
 
+    def stream_answers(self) -> None:
+        """Answer arriving questions from the stored tables and scores, training and scoring first if needed."""
+        if scoring.SCORES not in self.store:
+            training.ensure_serving_model(self.store, self._cohort())
+            self.score()
+        requests, guidelines = self._stream("assistant_requests"), self._table("guidelines")
+        care_team_streams.serve_assistant(self.store, requests, guidelines, self.every).awaitTermination()
+
     def stream_guardrails(self) -> None:
         """Screen arriving questions and count refusals per day."""
         requests = self._stream("assistant_requests")
@@ -154,7 +232,9 @@ class Jobs:
         return stream_table(self.store.spark, self._input, name)
 
     def _cohort(self) -> DataFrame:
-        return cohort(self._table("raw_encounters"), derive_first=(*DRUG_COUNTS, DRUG_ENTRIES))
+        if preparation.CLEANED in self.store:
+            return self.store.read(preparation.CLEANED)
+        return cohort(removals.without_removed(self.store, self._table("raw_encounters")), derive_first=DRUG_COUNTS)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -182,11 +262,10 @@ def _parser() -> argparse.ArgumentParser:
             command = add_command(name.replace("_", "-"), _run_job, job.__doc__)
             command.add_argument("--input", help="folder of input tables")
             command.add_argument("--output", required=True, help="folder of the store")
-            command.set_defaults(job=job, every=None, model_from=None)
-            if name.startswith("stream_"):
-                command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-            if job is Jobs.stream_scores:
-                command.add_argument("--model-from", help="store that holds the model, if not the output")
+            command.set_defaults(job=job)
+            for setting, (kind, text, takers) in _SETTINGS.items():
+                if name.startswith(takers):
+                    command.add_argument(f"--{setting.replace('_', '-')}", type=kind, help=text)
 
     query = add_command("query", _run_query, "Run one analysis by name.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
@@ -200,7 +279,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run_job(args: argparse.Namespace) -> DataFrame | None:
-    return args.job(Jobs(Store(get_session(args.master), args.output), args.input, args.every, args.model_from))
+    given = {name: value for name, value in vars(args).items() if name in _SETTINGS and value is not None}
+    economics = Economics(**{field.name: given.pop(field.name) for field in fields(Economics) if field.name in given})
+    return args.job(Jobs(Store(get_session(args.master), args.output), args.input, economics=economics, **given))
 
 
 def _run_query(args: argparse.Namespace) -> DataFrame:

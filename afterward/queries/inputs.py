@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from afterward.functions.fields import DRUG_COUNTS, DRUG_ENTRIES
 from afterward.operators import cleaning, entities, evaluation
 from afterward.operators.joins import KeySet, join_large
+from afterward.plans.clinical_tables import compact_records
 from afterward.runtime import materialize
 from afterward.schemas import DRUGS
 from afterward.sources.tables import read_table
@@ -35,7 +36,8 @@ def cohort_with_drug_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clinical_tables(spark: SparkSession, data_dir: str) -> entities.ClinicalTables:
-    return entities.normalise(cohort_with_drug_entries(spark, data_dir))
+    """The four tables, all derived from one reading of the extract."""
+    return entities.normalise(compact_records(cohort_with_drug_entries(spark, data_dir)))
 
 
 def looked_up(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ from afterward.operators import drift
 from afterward.operators.cleaning import eligible, select_fields
 from afterward.plans.clinical_tables import add_encounters
 from afterward.plans.increments import unseen_rows
+from afterward.plans.removals import without_removed
 from afterward.runtime import materialize
 from afterward.sources.store import Store
 from afterward.streaming.sink import maintain
@@ -37,7 +38,8 @@ def score_discharges(store: Store, records: DataFrame, model: RiskModel, every:
     scores = scored.selectExpr(*kept, "risk_score", f"{risk_tier('risk_score')} AS risk_tier")
 
     def append(batch: DataFrame) -> None:
-        store.append(DISCHARGE_SCORES, unseen_rows(store, batch, "encounter_id", (DISCHARGE_SCORES,)))
+        new = unseen_rows(store, without_removed(store, batch), "encounter_id", (DISCHARGE_SCORES,))
+        store.append(DISCHARGE_SCORES, new)
 
     return maintain(store, "score_discharges", scores, append, every)
 
@@ -58,10 +60,10 @@ def watch_drift(store: Store, records: DataFrame, every: str | None = None) -> S
     series = ("month_start", "feature_name")
     dated = eligible(records).where("discharged_at IS NOT NULL")
     month = "trunc(date(discharged_at), 'month') AS month_start"
-    monthly = dated.selectExpr("encounter_id", month, *drift.MONITORED_FEATURES)
+    monthly = dated.selectExpr("encounter_id", "patient_nbr", month, *drift.MONITORED_FEATURES)
 
     def revise(batch: DataFrame) -> None:
-        new = unseen_rows(store, batch, "encounter_id", (DRIFT_ENCOUNTERS,))
+        new = unseen_rows(store, without_removed(store, batch), "encounter_id", (DRIFT_ENCOUNTERS,))
         counts = drift.histograms(drift.feature_values(new, "month_start"), baseline, "feature_name", "month_start")
         counts = counts.selectExpr(*series, "size AS current_count", "bins AS current_bins")
         if MONTHLY_DRIFT in store:

@@ -48,7 +48,7 @@ def test_a_refresh_starts_over_only_when_its_input_has_changed(spark, tmp_path,
 
 
 @pytest.mark.slow
-def test_all_jobs_work_on_one_store_in_turn(spark, small_dir, tmp_path, capsys):
+def test_all_jobs_work_on_one_store_in_turn(spark, small_dir, tmp_path, capsys, few_rounds):
     outputs = {
         "load-codes": "codes_admission_type_id",
         "clean": "cleaned_encounters",
@@ -61,6 +61,7 @@ def test_all_jobs_work_on_one_store_in_turn(spark, small_dir, tmp_path, capsys):
         "explain": "explanations",
         "calibrate": "calibration_steps",
         "audit": "drift_report",
+        "audit-policy --threshold 0.3 --efficacy 0.5": "cost_report",
         "dashboard": "dashboard",
         "triage": "triage_status",
         "answer": "assistant_responses",
@@ -73,7 +74,7 @@ def test_all_jobs_work_on_one_store_in_turn(spark, small_dir, tmp_path, capsys):
         "compact": "patients",
     }
     for command, table in outputs.items():
-        cli.main([command, "--input", small_dir, "--output", str(tmp_path)])
+        cli.main([*command.split(), "--input", small_dir, "--output", str(tmp_path)])
         assert not Store(spark, str(tmp_path)).read(table).isEmpty(), command
     assert f"superseded {tmp_path}/patients/" in capsys.readouterr().out
 
@@ -85,3 +86,6 @@ def test_all_jobs_work_on_one_store_in_turn(spark, small_dir, tmp_path, capsys):
     removed = read_table(spark, small_dir, "removal_requests")
     for table in ("cleaned_encounters", "scores", "discharge_scores", "worklist"):
         assert store.read(table).join(removed, "patient_nbr").isEmpty(), table
+    for table in ("triage_status", "assistant_responses", "refusals", "explanations", "holdout_scores"):
+        assert store.read(table).join(store.read("removed_encounters"), "encounter_id").isEmpty(), table
+    assert store.read("cost_report").select("threshold", "efficacy").distinct().collect() == [(0.3, 0.5)]

@@ -10,14 +10,17 @@ from pyspark.errors import StreamingQueryException
 
 from afterward.ml.classifiers import RiskModel
 from afterward.ml.features import model_features
+from afterward.operators.evaluation import with_decisions
 from afterward.operators.sampling import with_class_weight
-from afterward.plans.care_team import TRIAGE_STATUS
+from afterward.plans import clinical_tables, scoring, training
+from afterward.plans.care_team import SERVED_ANSWERS, TRIAGE_STATUS
 from afterward.queries import inputs
 from afterward.queries.sql import statements, with_common_tables
+from afterward.runtime import materialize
 from afterward.schemas import ENCOUNTERS, PATIENTS
 from afterward.sources.files import Folder
 from afterward.sources.store import Store
-from afterward.sources.tables import stream_table
+from afterward.sources.tables import read_table, stream_table
 from afterward.streaming import care_team, encounters
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import awkward_tables, deliver
@@ -84,12 +87,37 @@ def test_monthly_drift(spark, store, run_with_restart, awkward_dir):
     assert_matches_sql(months.drop("current_bins"), statements()["monthly_drift_stream"], awkward_dir)
 
 
-def test_discharge_scores_equal_batch_scores(spark, run_with_restart, awkward_dir):
+def test_discharge_scores_and_tiers_equal_those_of_a_batch(spark, run_with_restart, awkward_dir, few_rounds):
     features = model_features(inputs.cohort(spark, awkward_dir), "patient_nbr", "discharged_at")
-    model = RiskModel.fit("logistic", with_class_weight(features.checkpoint()))
+    model = RiskModel.fit("boosted", with_class_weight(materialize(features)))
     store = run_with_restart(partial(encounters.score_discharges, model=model), "raw_encounters")
-    streamed = store.read(encounters.DISCHARGE_SCORES).drop("risk_tier")
-    assert_same_rows(rows_of(streamed), rows_of(model.score(features).select(streamed.columns)))
+    streamed = store.read(encounters.DISCHARGE_SCORES)
+    assert_same_rows(rows_of(streamed), rows_of(with_decisions(model.score(features)).select(streamed.columns)))
+
+
+def test_answers_use_stored_context_and_scores_also_for_stays_loaded_later(spark, store, run_with_restart, awkward_dir):
+    cohort = materialize(inputs.cohort(spark, awkward_dir))
+    clinical_tables.write_tables(store, cohort.where("encounter_id < 2000"))
+    training.train_and_compare(store, cohort, kinds=["logistic"], selected="logistic")
+    scoring.score_tables(store, clinical_tables.read_tables(store))
+    clinical_tables.add_encounters(store, cohort)
+    guidelines = read_table(spark, awkward_dir, "guidelines")
+    store = run_with_restart(partial(care_team.serve_assistant, guidelines=guidelines), "assistant_requests")
+    scores = [f"{folder}/*.parquet" for folder in store.folders(scoring.SCORES)]
+    expected = f"""
+        SELECT request_id, r.encounter_id, status, violation_type, intent, s.risk_score, s.risk_tier,
+            if(status = 'SUCCESS', coalesce(p.diagnoses[1].clinical_category, 'General Medical'), NULL) AS primary_diagnosis,
+            time_in_hospital, number_inpatient, number_emergency,
+            coalesce([drug.medication_name FOR drug IN p.active_medications], []) AS active_medications,
+            if(intent = 'general', [item FOR item IN r.checklist IF item = 'glycemic_reconciliation']
+                || if(number_inpatient >= 1 OR s.risk_score >= 0.18, ['transitional_outreach', 'early_follow_up'], [])
+                || ['teach_back', 'red_flag_plan'], []) AS checklist,
+            citations
+        FROM ({statements()["assistant_responses"]}) r
+        LEFT JOIN profiles p ON p.encounter_id = if(status = 'SUCCESS', r.encounter_id, NULL)
+        LEFT JOIN read_parquet({scores}, union_by_name = true) s ON s.encounter_id = p.encounter_id"""
+    assert_matches_sql(store.read(SERVED_ANSWERS), with_common_tables(expected), awkward_dir)
+    assert store.read(SERVED_ANSWERS).where("status = 'SUCCESS' AND risk_score IS NULL").isEmpty()
 
 
 def test_a_running_stream_picks_up_later_files(spark, store, tmp_path, awkward_dir):
