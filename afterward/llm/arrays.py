@@ -7,6 +7,8 @@ import pyarrow as pa
 
 # The odd 64-bit constant closest to 2^64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# So many 64-bit values stay in the processor's cache through several passes.
+_CACHED_VALUES = 1 << 13
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -52,15 +54,31 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
-def sort_order(keys: np.ndarray) -> np.ndarray:
-    """The order that sorts values, or the rows of a matrix."""
-    return np.argsort(keys) if keys.ndim == 1 else np.lexsort(keys.T[::-1])
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts values, or the rows of a matrix, and the sorted keys.
+
+    Unsigned 64-bit keys are taken to be hashes. Their high bits nearly always decide, so they are sorted with their
+    position in the low bits, several times faster than by ``argsort``. A merge sort then mends the rare rest.
+    """
+    if keys.ndim > 1 or keys.dtype != np.uint64:
+        order = np.argsort(keys) if keys.ndim == 1 else np.lexsort(keys.T[::-1])
+        return order, keys[order]
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~low_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = np.bitwise_and(tagged, low_bits, out=tagged).view(np.int64)
+    ordered = keys.take(order)
+    if (ordered[1:] >= ordered[:-1]).all():
+        return order, ordered
+    mending = np.argsort(ordered, kind="stable")
+    return order[mending], ordered[mending]
 
 
 def group_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct key, in ascending order of the keys, and each key's place in that order."""
-    order = sort_order(keys)
-    opens = run_starts(keys[order])
+    order, ordered = sort_keys(keys)
+    opens = run_starts(ordered)
     groups = np.empty(len(keys), np.int32)
     groups[order] = np.cumsum(opens, dtype=np.int32) - 1
     return order[opens], groups
@@ -68,16 +86,24 @@ def group_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one-to-one, with the finaliser of SplitMix64."""
-    mixed = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> 27
-    mixed *= np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> 31
+    mixed = values.copy()
+    for start in range(0, len(mixed), _CACHED_VALUES):
+        part = mixed[start : start + _CACHED_VALUES]
+        part ^= part >> 30
+        part *= np.uint64(0xBF58476D1CE4E5B9)
+        part ^= part >> 27
+        part *= np.uint64(0x94D049BB133111EB)
+        part ^= part >> 31
     return mixed
 
 
 def extend_hash(prefixes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The hashes of sequences after one more symbol each."""
-    return mix(prefixes * GOLDEN + symbols)
+    """The hashes of sequences after one more symbol each. The symbols must be well-mixed hashes themselves."""
+    hashes = prefixes >> 32
+    hashes ^= prefixes
+    hashes += symbols
+    hashes *= GOLDEN
+    return hashes
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

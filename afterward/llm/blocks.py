@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterward.llm.arrays import binary_array, flat_bytes, offsets_of, run_offsets, sort_order
+from afterward.llm.arrays import binary_array, flat_bytes, offsets_of, run_offsets, sort_keys
 from afterward.llm.tasks import Columns, map_batches, map_groups
 from afterward.llm.texts import rebatch
 from afterward.runtime import scratch_table
@@ -108,8 +108,9 @@ def _with_answers(compute: Callable[..., Columns], exchanges: int, parts: pa.Rec
 
 def _ask(question: Question, reducer: np.ufunc, shards: int, block: int, *arguments: object) -> Columns:
     keys, values = question(*arguments)
-    order, groups, values = _reduce_by_key(keys, values, reducer)
-    keys = keys[order[groups[:-1]]]
+    order, keys = sort_keys(keys)
+    firsts = run_offsets(keys)[:-1]
+    keys, values = keys[firsts], reducer.reduceat(values[order], firsts, dtype=np.int64)
     # Shards are ranges of keys, so the answers of all shards line up in key order.
     shard = (((keys if keys.ndim == 1 else keys[:, 0]) >> 32) * np.uint64(shards)) >> 32
     offsets = run_offsets(shard)
@@ -122,20 +123,15 @@ def _answer(reducer: np.ufunc, requests: pa.RecordBatch) -> Columns:
     keys = flat_bytes(requests["keys"])[0].view(np.uint64)
     if len(keys) > len(values):
         keys = keys.reshape(len(values), -1)
-    order, groups, reduced = _reduce_by_key(keys, values, reducer)
+    order, keys = sort_keys(keys)
+    groups = run_offsets(keys)
+    reduced = reducer.reduceat(values[order], groups[:-1])
     values[order] = np.repeat(reduced, np.diff(groups))
     once = np.arange(len(requests)) == 0
     totals = {"nonzero_keys": once * np.count_nonzero(reduced), "value_sum": once * reduced.sum()}
     return {"shard": requests["shard"], "block": requests["block"], **_pack_values(values, offsets), **totals}
 
 
-def _reduce_by_key(keys: np.ndarray, values: np.ndarray, reducer: np.ufunc) -> tuple[np.ndarray, ...]:
-    """The order that sorts the keys, the offsets of equal keys in it, and each such group's reduced value."""
-    order = sort_order(keys)
-    groups = run_offsets(keys[order])
-    return order, groups, reducer.reduceat(values[order], groups[:-1], dtype=np.int64)
-
-
 def _pack_values(values: np.ndarray, offsets: np.ndarray) -> Columns:
     small = np.minimum(values.view(np.uint64), _LARGE).astype(np.uint8)
     is_large = small == _LARGE

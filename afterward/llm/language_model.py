@@ -27,13 +27,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterward.llm.arrays import extend_hash, group_keys, ranges
+from afterward.llm.arrays import extend_hash, ranges, run_offsets, sort_keys
 from afterward.llm.blocks import BLOCK_BYTES, Blocks
 from afterward.llm.tasks import TEXT_BYTES, Columns
 from afterward.llm.texts import split_words
 
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-_END = np.uint64(1)
+# Stands for the hash of the end token; any random value serves.
+_END = np.uint64(0xA0761D6478BD642F)
 _ROOT = 0
 # Tokens that one lane of the traversal reads; all lanes of a block advance together.
 _LANE = 128
@@ -167,19 +168,22 @@ class _Ngrams(NamedTuple):
     ends_text: np.ndarray
 
 
-def _seen_ngrams(stream: _Stream, counts: tuple[np.ndarray, ...]) -> _Ngrams:
+def _seen_ngrams(stream: _Stream, counts: tuple[np.ndarray, ...]) -> tuple[_Ngrams, np.ndarray]:
+    """The n-grams, and the entry of each token's unigram, which is the root's for an unknown word."""
     sizes = [_Ngrams(*(np.zeros(1, kind) for kind in (np.uint64, np.int8, np.int64, np.int32, np.int32, bool)))]
-    # The entry of the n-gram of the previous size that ends at each position.
-    entries, last_entry = np.full(len(stream.tokens), _ROOT, np.int32), _ROOT
+    # For each size, the entry of the n-gram that ends at each position.
+    entries, last_entry = [np.full(len(stream.tokens), _ROOT, np.int32)], _ROOT
+    is_end = stream.tokens == _END
     for (positions, keys), count in zip(stream.ngrams(len(counts)), counts, strict=True):
-        firsts, groups = group_keys(keys)
-        is_seen = count > 0
-        firsts = firsts[is_seen]
+        order, keys = sort_keys(keys)
+        positions, groups, is_seen = positions[order], run_offsets(keys), count > 0
+        firsts, shorter = groups[:-1][is_seen], entries[-1]
         at, size = positions[firsts], np.full(len(firsts), len(sizes), np.int8)
-        sizes.append(_Ngrams(keys[firsts], size, count[is_seen], entries[at - 1], entries[at], stream.tokens[at] == _END))
-        entries[positions] = np.where(is_seen, last_entry + np.cumsum(is_seen), _ROOT)[groups]
+        sizes.append(_Ngrams(keys[firsts], size, count[is_seen], shorter[at - 1], shorter[at], is_end[at]))
+        entries.append(np.zeros_like(shorter))
+        entries[-1][positions] = np.repeat((last_entry + np.cumsum(is_seen, dtype=np.int32)) * is_seen, np.diff(groups))
         last_entry += len(firsts)
-    return _Ngrams(*map(np.concatenate, zip(*sizes, strict=True)))
+    return _Ngrams(*map(np.concatenate, zip(*sizes, strict=True))), entries[1]
 
 
 def _compile(ngrams: _Ngrams, order: int, smoothing: Smoothing, unigram_mass: float) -> BackoffAutomaton:
@@ -203,8 +207,8 @@ def _score_block(
     smoothing: Smoothing, n_tokens: int, n_distinct: int, rows: pa.RecordBatch, *counts: np.ndarray
 ) -> Columns:
     stream = _Stream.of(rows["text"])
-    automaton = _compile(_seen_ngrams(stream, counts), len(counts), smoothing, n_tokens + 0.5 * (n_distinct + 1))
-    unigrams = automaton.arcs(np.full(len(stream.tokens), _ROOT), stream.tokens)
+    ngrams, unigrams = _seen_ngrams(stream, counts)
+    automaton = _compile(ngrams, len(counts), smoothing, n_tokens + 0.5 * (n_distinct + 1))
     per_text = partial(np.add.reduceat, indices=stream.offsets[:-1])
     return {
         "doc_id": rows["doc_id"],

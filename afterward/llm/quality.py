@@ -24,7 +24,8 @@ from afterward.llm.texts import byte_classes, rebatch, rebatch_texts, split_word
 from afterward.runtime import materialize
 
 _TOKEN_BYTES = byte_classes(rb"[0-9A-Za-z\x80-\xFF]", rb"[^\x20\x09-\x0D]")
-_DITTO = np.uint64(1)
+# Stands for the hash of a token that no text contains.
+_DITTO = np.uint64(0xD6E8FEB86659FD93)
 _BATCH_BYTES = 1 << 20
 
 

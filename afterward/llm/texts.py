@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from afterward.llm.arrays import binary_array, extend_hash, flat_bytes, mix, offsets_of, ranges
+from afterward.llm.arrays import GOLDEN, binary_array, flat_bytes, mix, offsets_of, ranges
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -53,11 +53,16 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, read eight bytes at a time."""
         eights = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
-        parts = (self.stops - self.starts + 7) >> 3
-        at = np.repeat(self.starts, parts) + 8 * ranges(0, parts)
-        left = np.repeat(self.stops, parts) - at
-        hashed = extend_hash(left.view(np.uint64), mix(eights[at] & _LOW_BYTES[np.minimum(left, 8)]))
-        return np.diff(np.cumsum(hashed)[np.cumsum(parts) - 1], prepend=np.uint64(0))
+
+        def hash_parts(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+            return mix((eights[at] & _LOW_BYTES.take(left, mode="clip")) + left.view(np.uint64) * GOLDEN)
+
+        sizes = self.stops - self.starts
+        hashes, longer = hash_parts(self.starts, sizes), np.flatnonzero(sizes > 8)
+        more = (sizes[longer] - 1) >> 3
+        owners, skipped = np.repeat(longer, more), 8 * ranges(1, more)
+        np.add.at(hashes, owners, hash_parts(self.starts[owners] + skipped, sizes[owners] - skipped))
+        return hashes
 
 
 def split_words(texts: pa.Array, classes: bytes = NOT_BLANK, lower: bool = False) -> Words:
