@@ -15,10 +15,10 @@ import pyarrow.compute as pc
 from afterward.llm.arrays import binary_array, flat_bytes, flat_values, list_array
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 
 # A task remembers the ids of its most frequent chunks from shard to shard, within these bounds.
-_REMEMBERED_CHUNKS = 600_000
+_REMEMBERED_CHUNKS = 400_000
 _REMEMBERED_BYTES = 48
 # Unicode's white space beyond ASCII, and the last two UTF-8 bytes of each of these characters.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
