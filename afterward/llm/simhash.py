@@ -90,7 +90,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     cores = fingerprints.sparkSession.sparkContext.defaultParallelism
     tasks = max(shards // _SHARDS_PER_EMITTING_TASK, min(shards, cores))
     spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
-    balls = map_batches(spread, partial(_emit_balls, masks, inner, shards), "shard long, origins binary, flips binary")
+    balls = map_batches(spread, partial(_emit_balls, masks, inner, shards), "shard long, variants binary, flips binary")
     return map_groups(balls, "shard", partial(_link_collisions, masks, max_distance), "a long, b long").distinct()
 
 
@@ -134,20 +134,20 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
 
 
 def _emit_balls(masks: np.ndarray, inner: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    """Send each variant to its shard, as its origin and the number of the mask that flips one into the other."""
+    """Send each variant to its shard, with the number of the mask that flips it back into its origin."""
     must_be_set = np.where(np.bitwise_count(masks) > inner, masks, np.uint64(0))
     step = 4 * _VARIANTS_PER_SHARD // len(masks)
     for batch in batches:
         for start in range(0, len(batch), step):
             fingerprints = batch["fingerprint"][start : start + step].to_numpy().view(np.uint64)
             rows, flips = np.nonzero((~fingerprints[:, None] & must_be_set) == 0)
-            origins = fingerprints[rows]
-            shard = (mix(origins ^ masks[flips]) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+            variants = fingerprints[rows] ^ masks[flips]
+            shard = (mix(variants) % np.uint64(shards)).astype(np.min_scalar_type(shards))
             order = np.argsort(shard, kind="stable")
             offsets = run_offsets(shard[order])
             yield {
                 "shard": shard[order[offsets[:-1]]],
-                "origins": binary_array(origins[order], offsets),
+                "variants": binary_array(variants[order], offsets),
                 "flips": binary_array(flips.astype(np.uint16)[order], offsets),
             }
 
@@ -158,9 +158,9 @@ def _link_collisions(masks: np.ndarray, max_distance: int, balls: pa.RecordBatch
     If that one lies within half the distance, all others are within the distance of it. If not, the close pairs
     among them also meet at a variant where it does.
     """
-    origins = flat_bytes(balls["origins"])[0].view(np.uint64)
+    variants = flat_bytes(balls["variants"])[0].view(np.uint64)
     flips = flat_bytes(balls["flips"])[0].view(np.uint16)
-    variants = origins ^ masks[flips]
+    origins = variants ^ masks[flips]
     order = np.argsort(variants)
     opens = run_starts(variants[order])
     colliding = order[~(opens & np.append(opens[1:], True))]
