@@ -2,7 +2,7 @@
 
 Every shard of the corpus gets a suffix array over its words. Each suffix of each benchmark item is searched in
 it by bisection, one word deeper at a time, until nothing matches any more. That gives the longest verbatim
-match at every place of every document. The corpus is never shuffled.
+match at every place of every document. The search never shuffles or copies the corpus.
 
 Words are runs of digits, letters and non-ASCII characters, with A to Z lower-cased. A match counts from
 ``window`` words; an item with fewer words counts where it occurs whole.
@@ -12,8 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import partial
-from itertools import chain
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,9 +23,10 @@ from pyspark.sql import functions as F
 
 from afterward.llm.arrays import distinct, group_keys, list_array, owners_of, ranges, run_offsets, run_starts, struct_array
 from afterward.llm.blocks import BLOCK_BYTES, Blocks
-from afterward.llm.corpus import keeping_columns
+from afterward.llm.corpus import DOCUMENT, DOCUMENT_KEY, keeping_columns
 from afterward.llm.tasks import TEXT_BYTES, Columns, add_columns
 from afterward.llm.texts import byte_classes, rebatch_texts, split_words
+from afterward.operators.ordering import one_per_key
 from afterward.runtime import scratch_table
 
 WINDOW = 13
@@ -37,8 +37,9 @@ _SHARD_BYTES = 4 << 20
 _MAX_PAIRS_AT_ONCE = 1 << 21
 # Symbols of words start at 1. In a shard, 0 ends a document or stands for a word that no item has.
 _BREAK, _ITEM_END = 0, -1
-_FOUND = """n_words long, new_items array<string>,
-    new_matches array<struct<first_word long, n_words long, item_id string, item_word long>>"""
+_FOUND = """n_words long, item_ids array<string>,
+    matches array<struct<first_word long, n_words long, item_id string, item_word long>>"""
+_LISTS = ("item_ids", "matches")
 _WORDS_HIT = """aggregate(matches, struct(0L AS hit, 0L AS reach), (so_far, match) -> struct(
     so_far.hit + greatest(match.first_word + match.n_words - greatest(match.first_word, so_far.reach), 0) AS hit,
     greatest(match.first_word + match.n_words, so_far.reach) AS reach)).hit"""
@@ -53,11 +54,11 @@ def find_contamination(
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids``, ``matches`` and ``contaminated``.
 
-    ``benchmark`` holds ``item_id`` and ``text``. It is broadcast ``block_bytes`` at a time, with one pass over the
-    corpus per block. ``matches`` lists the longest verbatim matches by ``first_word``, from 0, and ``n_words``, each
-    with one ``item_id`` and ``item_word`` that it comes from. ``n_hit`` counts the words inside them, and ``item_ids``
-    are all items that match, as sorted distinct strings. A document is contaminated if it has hits and they make up
-    ``min_hit_share`` of its words or more.
+    ``benchmark`` holds ``item_id`` and ``text``. It is broadcast ``block_bytes`` at a time; each further block costs a
+    scan of the corpus, of which only the hits are stored. ``matches`` lists the longest verbatim matches by
+    ``first_word``, from 0, and ``n_words``, each with one ``item_id`` and ``item_word`` that it comes from. ``n_hit``
+    counts the words inside them, and ``item_ids`` are all items that match, as sorted distinct strings. A document is
+    contaminated if it has hits and they make up ``min_hit_share`` of its words or more.
 
     Null texts have no words, on either side. Rows are judged one by one, whatever their ids. An item without an id
     causes hits but is not listed. An empty benchmark hits nothing, an empty corpus gives no rows, and other
@@ -111,21 +112,32 @@ def _with_matches(
     n_blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     blocks = Blocks(items.coalesce(n_blocks), block_bytes).one_by_one()
     no_items = pa.record_batch({"item_id": pa.array([], pa.string()), "text": pa.array([], pa.binary())})
-    found = documents.selectExpr("*", "array() AS matches", "array() AS item_ids")
-    for number, block in enumerate(chain([next(blocks, no_items)], blocks)):
-        if number:
-            found = scratch_table(found, "benchmark-matches")
-        found = add_columns(found, partial(_search_shards, _Items.of(block, window)), _FOUND).selectExpr(
-            *documents.columns,
-            "n_words",
-            "sort_array(concat(matches, new_matches)) AS matches",
-            "sort_array(array_union(item_ids, array_compact(new_items))) AS item_ids",
-        )
+
+    def search(rows: DataFrame, block: pa.RecordBatch) -> DataFrame:
+        return add_columns(rows, partial(_search_shards, _Items.of(block, window)), _FOUND)
+
+    def stored_hits(block: pa.RecordBatch) -> DataFrame:
+        hit = search(documents.selectExpr("text", *DOCUMENT_KEY), block).where("size(matches) > 0")
+        return scratch_table(one_per_key(hit.select(*DOCUMENT, *_LISTS), *DOCUMENT), "benchmark-hits")
+
+    found = search(documents, next(blocks, no_items))
+    if further := [stored_hits(block) for block in blocks]:
+        found = _with_further_hits(found, reduce(DataFrame.unionByName, further))
+    ordered = found.withColumns(
+        {"matches": F.sort_array("matches"), "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids")))}
+    )
     hits, words = Fraction(min_hit_share).limit_denominator().as_integer_ratio()
-    counted = found.withColumn("n_hit", F.expr(_WORDS_HIT))
+    counted = ordered.withColumn("n_hit", F.expr(_WORDS_HIT))
     return counted.withColumn("contaminated", F.expr(f"n_hit > 0 AND {words} * n_hit >= {hits} * n_words"))
 
 
+def _with_further_hits(found: DataFrame, hits: DataFrame) -> DataFrame:
+    """Extend the documents' lists by what the other blocks of the benchmark found, in one join for all of them."""
+    lists = hits.groupBy(*DOCUMENT).agg(*(F.flatten(F.collect_list(name)).alias(f"further_{name}") for name in _LISTS))
+    joined = found.selectExpr("*", *DOCUMENT_KEY).join(lists.hint("merge"), list(DOCUMENT), "left")
+    return joined.withColumns({name: F.expr(f"concat({name}, coalesce(further_{name}, array()))") for name in _LISTS})
+
+
 class _Items(NamedTuple):
     """A block of benchmark items. The last four arrays describe each suffix that is long enough to match."""
 
@@ -217,8 +229,8 @@ def _search_shard(items: _Items, shard: _Shard) -> Columns:
     item_offsets = np.searchsorted(holders >> 32, np.arange(len(shard.offsets)))
     return {
         "n_words": np.diff(shard.offsets) - 1,
-        "new_items": list_array(items.ids.take(holders & 0xFFFFFFFF), item_offsets),
-        "new_matches": list_array(matches, np.searchsorted(maximal, shard.offsets)),
+        "item_ids": list_array(items.ids.take(holders & 0xFFFFFFFF), item_offsets),
+        "matches": list_array(matches, np.searchsorted(maximal, shard.offsets)),
     }
 
 

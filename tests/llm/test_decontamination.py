@@ -3,6 +3,7 @@ from __future__ import annotations
 from os.path import commonprefix
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -53,11 +54,13 @@ def test_longest_matches_and_their_places_are_found_in_a_benchmark_of_several_bl
         assert row.n_hit == len({at for start, length, *_ in expected for at in range(start, start + length)})
 
 
-def test_documents_go_from_a_twentieth_of_their_words(spark):
+@pytest.mark.parametrize("block_bytes", [1, 10_000])
+def test_documents_go_from_a_twentieth_of_their_words(spark, block_bytes):
     item = prose(1, 13)
     clean = [(1, f"{item} {'filler ' * 248}"), (2, prose(1, 12)), (3, None), (None, ""), (None, "")]
-    documents = corpus(spark, [*clean, (4, f"{'filler ' * 247}{item}"), (None, item)])
-    assert_keeps(drop_contaminated(documents, benchmark(spark, [(7, item)])), clean)
+    documents = corpus(spark, [*clean, (4, f"{'filler ' * 247}{item}"), (None, item), (None, item), (1, item)])
+    items = benchmark(spark, [(6, "found nowhere"), (7, item), (8, None)])
+    assert_keeps(drop_contaminated(documents, items, block_bytes=block_bytes), clean)
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
