@@ -113,9 +113,16 @@ def test_the_report_is_one_file_whose_headlines_are_those_of_the_single_tests(sp
     )
     assert headlines[-3:] == (age.significant, admission.significant, ranks.p_value < 0.05)
     (file,) = Path(store.folders(reports.STATISTICAL_REPORT)[0]).glob("*.json")
-    report = json.loads(file.read_text())
-    assert list(report) == ["base_rate", "age", "admission_type", "prior_inpatient"]
-    assert sum(len(section["rates"]) for section in report.values()) == len(single("group_rates"))
+    lines = [json.loads(line) for line in file.read_text().splitlines()]
+    assert {(line["section"], *line.keys() - {"section"}) for line in lines if "group_rate" not in line} == {
+        ("base_rate", "wilson"),
+        ("age", "chi_square"),
+        *(("admission_type", test) for test in ("chi_square", "emergency_vs_elective")),
+        *(("prior_inpatient", test) for test in ("welch", "mann_whitney", "logit")),
+    }
+    rates = [line["group_rate"] for line in lines if "group_rate" in line]
+    expected = single("group_rates")[["dimension", "level", "encounters"]]
+    assert sorted([rate[name] for name in expected] for rate in rates) == sorted(expected.values.tolist())
 
 
 def test_undefined_tests_do_not_stop_the_report(spark, empty_dir):
