@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterward.functions.sql import any_of, literal, lookup, one_of
@@ -26,6 +26,19 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     return F.broadcast(summary) if _is_small(summary) else summary.hint("merge")
 
 
+def broadcast_blocks(rows: DataFrame, rows_per_block: int) -> list[Column]:
+    """Deal a side table into even blocks, each an array of structs that any row of another frame can look through.
+
+    A plan receives only the blocks that it uses, so a job that takes them in turn never holds the whole table.
+    An empty table gives one empty block.
+    """
+    count = max(math.ceil(rows.count() / rows_per_block), 1)
+    dealt = rows.repartition(count).selectExpr("spark_partition_id() AS block", "struct(*) AS entry")
+    blocks = materialize(dealt.groupBy("block").agg(F.collect_list("entry").alias("entries")))
+    subqueries = (blocks.where(f"block = {block}").select("entries").scalar() for block in range(count))
+    return [F.coalesce(entries, F.array()) for entries in subqueries]
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which null is a key like any other."""
     aliases = {key: f"_right_{key}" for key in keys}
