@@ -94,6 +94,14 @@ def test_queries_give_the_same_rows_when_nothing_is_small_enough_to_broadcast(sp
     assert_matches_sql(all_queries()[name](spark, awkward_dir), statements()[name], awkward_dir)
 
 
+@pytest.mark.parametrize(("n_rows", "n_blocks"), [(0, 1), (10, 1), (35, 4)])
+def test_blocks_are_bounded_and_hold_every_row_once(spark, n_rows, n_blocks):
+    side = spark.range(0, n_rows, 1, 1).selectExpr("nullif(id % 3, 0) AS value")
+    blocks = [spark.range(1).select(block).first()[0] for block in joins.broadcast_blocks(side, 10)]
+    assert len(blocks) == n_blocks and max(map(len, blocks)) <= 10
+    assert_same_rows([tuple(entry) for block in blocks for entry in block], rows_of(side))
+
+
 @pytest.mark.parametrize("limit", [0, 1000])
 def test_only_new_keys_and_later_versions_count_as_not_yet_stored(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
