@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterward.functions.sql import lookup
@@ -22,6 +22,7 @@ from afterward.llm.arrays import GOLDEN, distinct
 from afterward.llm.corpus import training_sample
 from afterward.llm.tasks import TEXT_BYTES, Columns, add_columns, map_batches
 from afterward.llm.texts import rebatch, rebatch_texts
+from afterward.runtime import local_frame
 
 UNDETERMINED = "und"
 
@@ -93,6 +94,19 @@ def identify_languages(documents: DataFrame, model: LanguageClassifier) -> DataF
     return add_columns(documents, partial(_predict, model), "lang_pred string, score double")
 
 
+def save_classifier(spark: SparkSession, model: LanguageClassifier, folder: str) -> None:
+    """Write a classifier as Parquet into a new folder, so that later jobs can predict without fitting."""
+    fields = (model.languages, model.max_length, model.ngrams.tolist(), model.weights.ravel())
+    schema = "languages array<string>, max_length int, ngrams array<int>, weights array<double>"
+    local_frame(spark, [fields], schema).write.parquet(folder)
+
+
+def load_classifier(spark: SparkSession, folder: str) -> LanguageClassifier:
+    saved = spark.read.parquet(folder).first()
+    weights = np.reshape(saved.weights, (len(saved.ngrams), len(saved.languages)))
+    return LanguageClassifier(saved.languages, saved.max_length, np.array(saved.ngrams, np.uint32), weights)
+
+
 def _choose_landmarks(sample: DataFrame, count: int) -> list[str]:
     start = f"1 + int(pmod(xxhash64(text), greatest(length(text) - {_LANDMARK_CHARS}, 0) + 1))"
     passages = sample.selectExpr("label", f"make_valid_utf8(substring(text, {start}, {_LANDMARK_CHARS})) AS passage")

@@ -14,14 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterward.llm.arrays import extend_hash, owners_of, run_offsets, run_starts
 from afterward.llm.corpus import keeping_columns, training_sample
 from afterward.llm.tasks import TEXT_BYTES, Columns, add_columns, map_batches
 from afterward.llm.texts import byte_classes, rebatch, rebatch_texts, split_words
-from afterward.runtime import materialize
+from afterward.runtime import local_frame, materialize
 
 _TOKEN_BYTES = byte_classes(rb"[0-9A-Za-z\x80-\xFF]", rb"[^\x20\x09-\x0D]")
 # Stands for the hash of a token that no text contains.
@@ -126,6 +126,17 @@ def drop_low_quality(documents: DataFrame, model: QualityClassifier, min_score:
     return keeping_columns(documents, lambda rows: score_quality(rows, model).where(F.col("score") >= min_score))
 
 
+def save_classifier(spark: SparkSession, model: QualityClassifier, folder: str) -> None:
+    """Write a classifier as Parquet into a new folder, so that later jobs can score without fitting."""
+    fields = (*model.features, model.weights)
+    local_frame(spark, [fields], "max_length int, n_slots int, weights array<double>").write.parquet(folder)
+
+
+def load_classifier(spark: SparkSession, folder: str) -> QualityClassifier:
+    saved = spark.read.parquet(folder).first()
+    return QualityClassifier(Features(saved.max_length, saved.n_slots), np.array(saved.weights))
+
+
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margin))
 
