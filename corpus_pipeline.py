@@ -3,15 +3,22 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables.
 All but the last return the columns they were given, whatever their names. Null and empty texts, null ids,
 repeated rows and empty tables are treated as the operator behind each stage describes.
+
+    python corpus_pipeline.py --input <folder of tables> --output <store>
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterward.llm import bpe, decontamination, line_dedup, quality, queries, simhash
-from afterward.runtime import scratch_table
+from afterward.llm import bpe, decontamination, job, line_dedup, quality, queries, simhash
+from afterward.runtime import get_session, scratch_table
+from afterward.sources.store import Store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +68,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in filters:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Keep every stage's result in a store, resume if an earlier run stopped, and print what each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="folder of the store")
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("afterward").setLevel(logging.INFO)
+    store = Store(get_session(args.master), args.output)
+    job.run_stages(store, STAGES, args.input, side_tables=("labels", "benchmark")).show(truncate=False)
+    for name, _ in STAGES:
+        print(name, *store.folders(name))
+
+
+if __name__ == "__main__":
+    main()
