@@ -9,7 +9,7 @@ import pytest
 
 from afterward.functions.csv_text import field_text, split_fields
 from afterward.functions.fields import CLEANED_FIELDS
-from afterward.plans import preparation
+from afterward.plans import preparation, removals
 from afterward.runtime import local_frame
 from afterward.schemas import ENCOUNTER_RECORD, INPUT_TABLES, OPTIONAL_EXTRACT_COLUMNS
 from afterward.sources.extracts import parse_encounter_lines, read_lines
@@ -80,7 +80,29 @@ def test_ingesting_again_adds_only_new_lines(spark, store):
     assert sorted(stored.select("file_id", "line_no", "accepted").collect()) == [
         (1, 2, True), (1, 3, True), (1, 4, False), (2, 2, True),
     ]
-    assert store.read(preparation.REJECTED_LINES).collect() == [(1, 4, "broken", "wrong field count")]
+    assert store.read(preparation.REJECTED_LINES).collect() == [(1, 4, "broken", "wrong field count", None, None)]
+
+
+@pytest.mark.parametrize("removal_first", [False, True])
+def test_a_removal_reaches_the_faulty_lines_that_name_the_patient_or_a_stay_of_theirs(spark, store, removal_first):
+    theirs = [
+        csv_line(stay(1, patient_nbr=17, discharged_at="2023-02-29 10:00:00")),
+        csv_line(stay(2, patient_nbr=17, race='Wh"ite')),
+        csv_line(stay(3, patient_nbr=17), quoted=True).replace(",", ";"),
+        csv_line(stay(4, patient_nbr=17) | {"encounter_id": None}),
+        csv_line(stay(5, patient_nbr=None)),
+    ]
+    others = [csv_line(stay(17, patient_nbr=5)) + ",", csv_line(stay(6, patient_nbr=170)) + ",", "17", "broken"]
+    lines = numbered(spark, theirs + others)
+
+    def remove():
+        patients = removals.record_removed(store, local_frame(spark, [(17,)], "patient_nbr long"))
+        removals.erase(store, patients, removals.record_removed(store, local_frame(spark, [(5,)], "encounter_id long")))
+
+    steps = [lambda: preparation.ingest_lines(store, lines), remove]
+    for step in reversed(steps) if removal_first else steps:
+        step()
+    assert sorted(row.line_text for row in store.read(preparation.REJECTED_LINES).collect()) == sorted(others)
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(sliced_spark, tmp_path):
