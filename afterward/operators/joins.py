@@ -60,29 +60,31 @@ def join_large(left: DataFrame, right: DataFrame, key: str, how: str = "left") -
     return left.join(right.hint("merge"), key, how)
 
 
-def hot_key_salts(facts: DataFrame, key: str) -> dict[int | str, int]:
+def hot_key_salts(facts: DataFrame, key: str) -> dict[int | str | None, int]:
     """The keys that hold more than half a shuffle partition's share of the rows, and how many salts each needs.
 
     The count is exact, so there are at most two such keys per partition, and their salts add up to a small
-    multiple of the number of partitions.
+    multiple of the number of partitions. Null counts as a key, since a shuffle sends all nulls to one task.
     """
     partitions = shuffle_partitions(facts.sparkSession)
     counts = facts.groupBy(key).agg(F.count("*").alias("key_rows"))
     loads = counts.withColumn("tasks", F.col("key_rows") * partitions / counts.agg(F.sum("key_rows")).scalar())
     hot = loads.where(f"tasks > 0.5 AND key_rows >= {_MIN_HOT_ROWS}").select(key, "tasks").collect()
-    return {value: math.ceil(tasks * _PIECES_PER_TASK) for value, tasks in hot if value is not None}
+    return {value: math.ceil(tasks * _PIECES_PER_TASK) for value, tasks in hot}
 
 
 def join_skewed(facts: DataFrame, details: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
     """Join facts to a large table with one row per key, salting only the keys that would overload a task.
 
     Their facts are spread by the hash of the ``spread_by`` columns, and only their details are repeated.
+    Facts with a null key match nothing, so they are spread without repeating anything.
     """
     salts = hot_key_salts(facts, key)
     if not salts:
         return join_large(facts, details, key, how)
-    key_salts = f"IF({one_of(key, salts)}, {lookup(key, salts)}, 1)"
-    salted = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {key_salts})) AS _salt")
+    null_salts = salts.pop(None, 1)
+    key_salts = f"IF({one_of(key, salts)}, {lookup(key, salts)}, 1)" if salts else "1"
+    salted = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), nvl2({key}, {key_salts}, {null_salts}))) AS _salt")
     repeated = details.selectExpr("*", f"explode(sequence(0, {key_salts} - 1)) AS _salt")
     return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 

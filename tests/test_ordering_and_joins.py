@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +126,14 @@ def test_the_cohort_reads_only_needed_columns_and_drops_copies_before_the_shuffl
 def test_top_rows_are_cut_within_each_task(spark, small_dir, capsys):
     population.department_benchmark(spark, small_dir).explain()
     assert "TakeOrderedAndProject(limit=8" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("other_keys", ["id", "IF(id % 3 = 1, 7, id)"])
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_facts_without_a_key_are_spread_over_the_tasks_and_match_nothing(sliced_spark, how, other_keys):
+    facts = sliced_spark.range(3_000).selectExpr("id", f"IF(id % 3 = 0, NULL, {other_keys}) AS key")
+    details = sliced_spark.range(1_000).selectExpr("nullif(id, 0) AS key", "-id AS detail")
+    salted = joins.join_skewed(facts, details, "key", "id", how)
+    joined = salted.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter(row[:-1] for row in joined) == Counter(map(tuple, facts.join(details, "key", how).collect()))
+    assert max(Counter(row.task for row in joined if row.key is None).values()) < 500
