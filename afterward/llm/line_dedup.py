@@ -1,9 +1,10 @@
 """Deleting repeated runs of lines, found with a suffix array over line ids. DataFrame operations only.
 
 Lines end at line feeds and are compared exactly. A run of consecutive lines is a copy if the same lines
-also start earlier: in a document with a smaller id, or further up in the same document. Short lines such as
-blanks and closing braces repeat by chance, so a run counts only from ``min_lines`` lines and ``min_chars``
-characters, inner line feeds included. The first occurrence of every line always stays.
+also start earlier: in a document with a smaller id, or further up in the same document. A run of at least
+``min_lines`` lines counts however short it is, if it holds a letter or digit of any script. Blanks and closing
+braces repeat by chance, so a run without a letter or digit counts only from ``min_chars`` characters, inner
+line feeds included. The first occurrence of every line always stays.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ MIN_LINES = 1
 MIN_CHARS = 50
 
 _LINES = r"split(text, '\n')"
+_HAS_LETTER_OR_DIGIT = r"content RLIKE '[\\p{L}\\p{N}]'"
 # A stretch is a longest sequence of lines in a document that each occur more than once in the corpus.
 _STRETCH = (*DOCUMENT, "first_line")
 
@@ -46,7 +48,7 @@ def drop_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_ch
 
 def _without_copies(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     keyed = documents.selectExpr("*", *DOCUMENT_KEY)
-    stretches = _stretches(_repeated_lines(keyed), min_lines, min_chars)
+    stretches = _stretches(_repeated_lines(keyed, min_chars), min_lines, min_chars)
     runs = _maximal_runs(_later_copies(suffix_array(stretches, _STRETCH)))
     kept_lines = """flatten(zip_with(
         array_prepend(transform(runs, run -> run.first_line + run.n_lines), 0),
@@ -62,10 +64,14 @@ def _without_copies(documents: DataFrame, min_lines: int, min_chars: int) -> Dat
     return joined.withColumns({name: F.expr(expression) for name, expression in results.items()})
 
 
-def _repeated_lines(documents: DataFrame) -> DataFrame:
-    """The lines that occur more than once, with their id as ``symbol``. No repeated run can hold any other."""
+def _repeated_lines(documents: DataFrame, min_chars: int) -> DataFrame:
+    """The lines that occur more than once, with their id as ``symbol``. No repeated run can hold any other.
+
+    ``chars`` is what a line and its line feed count towards a run. One letter or digit makes up all of ``min_chars``.
+    """
+    chars = f"IF({_HAS_LETTER_OR_DIGIT}, {min_chars}, length(content)) + 1 AS chars"
     split = documents.selectExpr(*DOCUMENT, f"posexplode({_LINES}) AS (line, content)")
-    lines = split.selectExpr(*DOCUMENT, "line", "length(content) + 1 AS chars", "unhex(md5(content)) AS digest")
+    lines = split.selectExpr(*DOCUMENT, "line", chars, "unhex(md5(content)) AS digest")
     lines = store_with_home(lines, "lines")
     repeated = summarize(lines, ["digest"], "count(*) AS copies").where("copies > 1").drop("copies")
     identified = join_back(lines, rank_groups(repeated, ["digest"], "symbol"), ["digest"])

@@ -44,7 +44,7 @@ def fit_quality(documents: DataFrame, data_dir: str) -> quality.QualityClassifie
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines, of 50 characters or more, that occur earlier in the corpus."""
+    """Every document without the runs of lines that occur earlier, except short ones with no letter or digit."""
     return deduplicate_lines(read(spark, data_dir))
 
 

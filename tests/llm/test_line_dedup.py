@@ -13,14 +13,14 @@ from tests.llm.corpora import assert_keeps, awkward_documents, corpus, turn
 
 
 def removed_by_brute_force(documents, min_lines, min_chars):
-    """For each distinct document, the numbers of its lines in any long enough run that was seen before."""
+    """For each distinct document, the numbers of its lines in any run that counts and was seen before."""
     seen, removed = set(), {}
     for document in sorted(set(documents), key=lambda document: turn(document[0])):
         lines, removed[document] = [] if document[1] is None else document[1].split("\n"), set()
         for start in range(len(lines)):
             for stop in range(start + min_lines, len(lines) + 1):
                 run = "\n".join(lines[start:stop])
-                if len(run) >= min_chars and run in seen:
+                if (len(run) >= min_chars or any(map(str.isalnum, run))) and run in seen:
                     removed[document].update(range(start, stop))
                 seen.add(run)
     return removed
@@ -36,6 +36,12 @@ def repetitive_documents(most_lines):
     return [*enumerate(texts, 200), (300, "\n".join(["the same again"] * most_lines)), *awkward_documents()]
 
 
+def ruled_documents():
+    generator, lines = random.Random(5), ["", "}", "—" * 24, "=" * 25, "-" * 49, "_" * 50, "x"]
+    texts = ("\n".join(generator.choices(lines, k=generator.randint(1, 8))) for _ in range(80))
+    return list(enumerate(texts, 400))
+
+
 def test_the_suffix_array_and_its_common_prefixes_are_those_of_sorting_all_suffixes(sliced_spark):
     generator = random.Random(1)
     sequences = [generator.choices([0, 1, 7], [8, 2, 1], k=generator.randint(1, 16)) for _ in range(60)]
@@ -49,7 +55,7 @@ def test_the_suffix_array_and_its_common_prefixes_are_those_of_sorting_all_suffi
 
 
 def test_later_copies_of_runs_are_deleted_as_by_brute_force_and_without_python(spark):
-    documents = repetitive_documents(8)
+    documents = repetitive_documents(8) + ruled_documents()
     removed = removed_by_brute_force(documents, min_lines=1, min_chars=50)
 
     def expected(doc_id, text):
@@ -63,6 +69,17 @@ def test_later_copies_of_runs_are_deleted_as_by_brute_force_and_without_python(s
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_short_line_between_unique_lines_stays_only_once_unless_it_has_no_letter_or_digit(spark):
+    # The boilerplate is made up for the test.
+    lines = ["Subscribe to our weekly letter"] * 40 + ["ok", "7", "目次"] * 2
+    trivial = ["", " \t", "}", "* * *"] * 2
+    documents = [(number, f"above {number}\n{line}\nbelow {number}") for number, line in enumerate(lines + trivial)]
+    copies = [number for number, line in enumerate(lines) if line in lines[:number]]
+    expected = dict(documents) | {number: f"above {number}\nbelow {number}" for number in copies}
+    for operator in (deduplicate_lines, drop_repeated_lines):
+        assert {row.doc_id: row.text for row in operator(corpus(spark, documents)).collect()} == expected
+
+
 def test_dropping_keeps_the_columns_and_loses_only_emptied_documents(spark):
     documents = repetitive_documents(4)
     removed = removed_by_brute_force(documents, min_lines=2, min_chars=0)
