@@ -98,6 +98,33 @@ def test_embeddings_follow_the_company_of_words_however_many_tasks_hold_the_text
     assert both == pytest.approx((heart + kidney) / 2) and list(nothing) == [0] * 16
 
 
+def test_words_beyond_the_thousand_most_frequent_are_embedded_by_their_company(spark):
+    texts = [[f"{topic}{number % 3}", f"{topic}{number}"] for topic in ("heart", "kidney") for number in range(10, 610)]
+    tokenized = local_frame(spark, zip([*texts, ["rare", "heart0"], ["kidney0", "scarce"]]), "tokens array<string>")
+    rows = [["heart12"], ["kidney12"], ["rare"], ["scarce"], ["rare", "heart12", "unknown", "scarce", "rare"], None]
+    asked = local_frame(spark, enumerate(rows * 2), "number long, tokens array<string>")
+
+    def embedded(tasks):
+        embedding = text.Embedding.fit(tokenized.repartition(tasks))
+        assert not {"rare", "scarce"} & set(embedding.words)
+        result = embedding.vectorize(asked)
+        assert result.columns == ["number", "tokens", "embedding"]
+        return np.array([row.embedding.toArray() for row in result.orderBy("number").collect()])
+
+    found = embedded(2)
+    assert np.array_equal(found, embedded(4)) and np.array_equal(found[:6], found[6:])
+    heart, kidney, rare, scarce, mixed, nothing = found[:6]
+    assert min(heart @ heart, kidney @ kidney) > 0.01 and not nothing.any()
+    assert rare == pytest.approx(heart, abs=1e-6) and scarce == pytest.approx(kidney, abs=1e-6)
+    assert mixed == pytest.approx((2 * rare + heart + scarce) / 4)
+
+
+def test_embeddings_fitted_to_no_words_are_zeros(spark):
+    embedding = text.Embedding.fit(local_frame(spark, [], "tokens array<string>"))
+    embedded = embedding.vectorize(local_frame(spark, [[["heart"]]], "tokens array<string>")).collect()
+    assert [list(row.embedding) for row in embedded] == [[0] * 16]
+
+
 def test_training_copes_with_one_label_and_refuses_no_rows(spark):
     rows = with_class_weight(model_features(frame(spark, "raw_encounters", [stay(1, readmitted="NO")])))
     assert RiskModel.fit("logistic", rows).score(rows).first().risk_score == pytest.approx(0, abs=1e-6)
