@@ -28,7 +28,7 @@ _NO_ROWS = "There are no encounters to train on."
 
 
 def _logistic(rows: DataFrame, width: int) -> Classifier:
-    return RidgeLogistic(LOGISTIC_LOSS_WEIGHT, width).fit(rows)
+    return RidgeLogistic(LOGISTIC_LOSS_WEIGHT, width).fit(rows.drop("features"))
 
 
 def _forest(rows: DataFrame, width: int) -> Classifier:

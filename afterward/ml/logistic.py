@@ -10,23 +10,25 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterward.functions.sql import literal, sum_of
 from afterward.newton import SparseSymmetric, minimise
-from afterward.runtime import ship_with_tasks
+from afterward.runtime import reduce_in_stages, ship_with_tasks
 from afterward.sources.files import Folder
 
 ship_with_tasks(__name__)
 
 _BLOCK_ROWS = 1_000
-_BLOCKS_PER_SUM = 128
+
+# The numbers of a matrix's cells in rising order, and their values.
+_Cells = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -57,12 +59,12 @@ class RidgeLogistic:
     loss_weight: float
     width: int
 
-    def fit(self, rows: DataFrame) -> LinearModel:
-        entries = rows.select(F.unwrap_udt("features").alias("vector"), "label", "class_weight").selectExpr(
-            f"coalesce(vector.indices, sequence(0, {self.width - 1})) AS slots", "vector.values", "label", "class_weight"
-        )
-        layout = "slots binary, is_bit binary, bits binary, numbers binary"
-        blocks = entries.mapInArrow(partial(_to_blocks, self.width), layout).persist()
+    def fit(self, entries: DataFrame) -> LinearModel:
+        """Fit to rows of ``slots, values, label, class_weight``."""
+        layout = "slots binary, is_bit binary, nonzero binary, numbers binary, codes binary, rows bigint"
+        packed = entries.mapInArrow(partial(_to_blocks, self.width), layout)
+        # A cached frame and Arrow both move thousands of rows at once, which here would be all of a task's blocks.
+        blocks = packed.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             start = np.zeros(self.width + 1)
             solution, _ = minimise(partial(self._derivatives, blocks), start, 1e-8, solve=SparseSymmetric.solve)
@@ -70,9 +72,8 @@ class RidgeLogistic:
             blocks.unpersist()
         return LinearModel(solution[:-1].tolist(), float(solution[-1]))
 
-    def _derivatives(self, blocks: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, SparseSymmetric]:
-        parts = blocks.mapInArrow(partial(_partial_sums, point), "cell bigint, value double")
-        cells, sums = (column.to_numpy() for column in parts.groupBy("cell").sum("value").toArrow().columns)
+    def _derivatives(self, blocks: RDD[tuple], point: np.ndarray) -> tuple[float, np.ndarray, SparseSymmetric]:
+        cells, sums = reduce_in_stages(blocks.map(partial(_block_sums, point)), _add_cells)
         size, sums = len(point), sums * self.loss_weight
         rows, columns = np.divmod(cells, size)
         diagonal, gradient, loss = (np.bincount(columns, sums * (rows == row), size) for row in (columns, size, size + 1))
@@ -87,7 +88,10 @@ class RidgeLogistic:
 
 
 def _to_blocks(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack rows into matrices of the slots they use, a constant 1, label and weight. Columns of 0 and 1 take a byte each."""
+    """Pack rows into matrices of the slots they use, a constant 1, label and weight.
+
+    A cell takes one bit. Outside the columns of 0 and 1, a non-zero cell also has a code for its number.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, _BLOCK_ROWS):
             rows = batch.slice(start, _BLOCK_ROWS)
@@ -96,34 +100,39 @@ def _to_blocks(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             features = np.zeros((is_used.sum(), rows.num_rows))
             features[np.cumsum(is_used)[slots] - 1, owners] = rows["values"].flatten().to_numpy()
             columns = np.vstack([features, np.ones(rows.num_rows), rows["label"], rows["class_weight"]])
-            is_bit = ((columns == 0) | (columns == 1)).all(axis=1)
+            nonzero = columns != 0
+            is_bit = (columns == nonzero).all(axis=1)
+            coded = pa.array(columns[~is_bit][nonzero[~is_bit]]).dictionary_encode()
             parts = {
                 "slots": np.append(np.flatnonzero(is_used), width),
                 "is_bit": is_bit,
-                "bits": columns[is_bit].astype(bool),
-                "numbers": columns[~is_bit],
+                "nonzero": np.packbits(nonzero),
+                "numbers": coded.dictionary.to_numpy(),
+                "codes": coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary))),
             }
-            yield pa.record_batch({name: [values.tobytes()] for name, values in parts.items()})
+            packed = {name: [values.tobytes()] for name, values in parts.items()}
+            yield pa.record_batch({**packed, "rows": [rows.num_rows]})
 
 
-def _from_block(is_bit: bytes, bits: bytes, numbers: bytes) -> np.ndarray:
+def _from_block(is_bit: bytes, nonzero: bytes, numbers: bytes, codes: bytes, rows: int) -> np.ndarray:
     """The packed matrix, with one row per column of the data."""
-    in_bits = np.frombuffer(is_bit, bool)
-    columns = np.empty((len(in_bits), len(bits) // in_bits.sum()))
-    columns[in_bits] = np.frombuffer(bits, bool).reshape(-1, columns.shape[1])
-    columns[~in_bits] = np.frombuffer(numbers).reshape(-1, columns.shape[1])
+    is_coded, distinct = ~np.frombuffer(is_bit, bool), np.frombuffer(numbers)
+    bits = np.unpackbits(np.frombuffer(nonzero, np.uint8), count=len(is_coded) * rows).reshape(-1, rows).view(bool)
+    columns, coded = bits.astype(float), np.zeros(is_coded.sum() * rows)
+    coded[np.flatnonzero(bits[is_coded])] = distinct.take(np.frombuffer(codes, np.min_scalar_type(len(distinct))))
+    columns[is_coded] = coded.reshape(-1, rows)
     return columns
 
 
-def _block_sums(point: np.ndarray, slots: bytes, **packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _block_sums(point: np.ndarray, block: tuple) -> _Cells:
     """Cells and values of a matrix: the upper triangle of second derivatives, a row for the gradient, then the loss."""
-    used, columns, size = np.frombuffer(slots, np.int64), _from_block(**packed), len(point)
+    used, columns, size = np.frombuffer(block[0], np.int64), _from_block(*block[1:]), len(point)
     x, label, weight = columns[:-2], columns[-2], columns[-1]
     logit = point[used] @ x
     risk = np.exp(-np.logaddexp(0, -logit))
     scaled = x * np.sqrt(weight * risk * (1 - risk))
-    curvature = np.triu(scaled @ scaled.T)
-    first, second = np.nonzero(curvature)
+    curvature = scaled @ scaled.T
+    first, second = np.nonzero(np.triu(curvature != 0))
     loss = weight @ np.logaddexp(0, logit * (1 - 2 * label))
     return (
         np.concatenate([used[first] * size + used[second], size * size + used, [(size + 1) * size]]),
@@ -131,9 +140,9 @@ def _block_sums(point: np.ndarray, slots: bytes, **packed: bytes) -> tuple[np.nd
     )
 
 
-def _partial_sums(point: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    per_block = (_block_sums(point, **block) for batch in batches for block in batch.to_pylist())
-    for group in batched(per_block, _BLOCKS_PER_SUM):
-        cells, values = map(np.concatenate, zip(*group, strict=True))
-        distinct, places = np.unique(cells, return_inverse=True)
-        yield pa.record_batch({"cell": distinct, "value": np.bincount(places, values)})
+def _add_cells(one: _Cells, other: _Cells) -> _Cells:
+    cells, values = map(np.concatenate, zip(one, other, strict=True))
+    order = cells.argsort(kind="stable")
+    cells = cells.take(order)
+    is_first = np.append(True, cells[1:] != cells[:-1])
+    return cells.compress(is_first), np.bincount(is_first.cumsum() - 1, values.take(order))
