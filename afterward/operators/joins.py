@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterward.functions.sql import any_of, literal, lookup, one_of
+from afterward.functions.sql import any_of, exprs, literal, lookup, one_of
 from afterward.runtime import materialize, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 200_000
@@ -18,6 +18,10 @@ _MIN_HOT_ROWS = 100
 # A hot key is cut into pieces this many times smaller than a task's share, since several may land in one task.
 _PIECES_PER_TASK = 8
 _KEY_RANGES = 32
+# A row of a sieve has this many words and stands for this many keys, which lets about one wrong key in 1,000 pass.
+_SIEVE_WORDS = 8
+_KEYS_PER_SIEVE_ROW = 32
+_MAX_SIEVE_ROWS = 200_000
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
@@ -89,26 +93,51 @@ def join_skewed(facts: DataFrame, details: DataFrame, key: str, spread_by: str,
     return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+class KeySieve:
+    """A Bloom filter of ``count`` keys as a table of bounded size, which sorts rows where they are read.
+
+    Every row with one of the keys is ``possible``, and so are a few others; the rest are ``ruled_out``.
+    """
+
+    def __init__(self, keys: DataFrame, count: int) -> None:
+        columns = ", ".join(f"try_cast({name} AS {kind})" for name, kind in keys.dtypes)
+        row = f"pmod(xxhash64(0, {columns}), {min(count // _KEYS_PER_SIEVE_ROW + 1, _MAX_SIEVE_ROWS)})"
+        bits = {
+            f"_word_{word}": f"shiftleft(1L, int(shiftright(xxhash64({columns}), {6 * word}) & 63))"
+            for word in range(_SIEVE_WORDS)
+        }
+        words = exprs(*(f"bit_or({bit}) AS {word}" for word, bit in bits.items()))
+        self._table = F.broadcast(keys.groupBy(F.expr(row).alias("_sieve_row")).agg(*words))
+        self._match = " AND ".join([f"_sieve_row = {row}", *(f"({word} & {bit}) != 0" for word, bit in bits.items())])
+
+    def possible(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._table, F.expr(self._match), "left_semi")
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._table, F.expr(self._match), "left_anti")
+
+
 class KeySet:
     """The distinct values of a frame's key column, computed once and used to filter other frames.
 
-    Few keys filter rows where they are read; many keys meet them in a salted shuffle.
+    Few keys filter rows where they are read; many keys sift them there, and meet the rest in a salted shuffle.
     """
 
     def __init__(self, frame: DataFrame, key: str) -> None:
         self.key = key
         self.values = materialize(frame.select(key).distinct())
-        self.is_small = _is_small(self.values)
+        self._count = self.values.count()
+        self.is_small = self._count <= MAX_BROADCAST_ROWS
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        return self._filter(rows, "left_semi")
+        return self._filter(rows if self.is_small else self.prefilter(rows), "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         return self._filter(rows, "left_anti")
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
-        """``keep`` if that needs no shuffle, else all rows: a shortcut ahead of a step that shuffles anyway."""
-        return self.keep(rows) if self.is_small else rows
+        """The rows of ``keep`` and perhaps a few more, found without shuffling them."""
+        return self.keep(rows) if self.is_small else KeySieve(self.values, self._count).possible(rows)
 
     def fetch(self, stored: DataFrame) -> DataFrame:
         """``keep`` for a table stored in key order, of which only the parts around the keys are read."""

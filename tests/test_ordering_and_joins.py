@@ -137,3 +137,10 @@ def test_facts_without_a_key_are_spread_over_the_tasks_and_match_nothing(sliced_
     joined = salted.selectExpr("*", "spark_partition_id() AS task").collect()
     assert Counter(row[:-1] for row in joined) == Counter(map(tuple, facts.join(details, "key", how).collect()))
     assert max(Counter(row.task for row in joined if row.key is None).values()) < 500
+
+
+def test_keys_too_many_to_broadcast_still_sift_rows_ahead_of_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    keys = joins.KeySet(spark.range(0, 50_000, 50).selectExpr("int(id) AS id"), "id")
+    passed = {row.id for row in keys.prefilter(spark.range(50_000)).collect()}
+    assert passed >= set(range(0, 50_000, 50)) and len(passed) < 1_200
