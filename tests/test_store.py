@@ -100,3 +100,16 @@ def test_a_cluster_without_a_shared_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.checkpoint_folder(cluster)
+
+
+def test_many_superseding_keys_are_not_broadcast(store, pairs, monkeypatch, capsys):
+    monkeypatch.setattr("afterward.operators.joins.MAX_BROADCAST_ROWS", 10)
+    store.replace("items", pairs((None, "old"), *((number, "old") for number in range(5_000))))
+    store.upsert("items", pairs(*((number, "new") for number in range(900))), ["id"])
+    store.delete("items", store.spark.range(800, 1_000))
+    rows = store.read("items")
+    rows.explain()
+    exact_joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "_write" in line]
+    assert exact_joins and all("SortMergeJoin" in line for line in exact_joins)
+    kept = [(number, "new" if number < 800 else "old") for number in (*range(800), *range(1_000, 5_000))]
+    assert rows.orderBy("id").collect() == [(None, "old"), *kept]
