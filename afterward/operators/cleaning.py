@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from afterward.functions.fields import CLEANED_FIELDS, FIELDS
 from afterward.functions.sql import exprs, one_of
-from afterward.operators.ordering import in_key_order, one_per_key
+from afterward.operators.ordering import one_per_key, one_per_key_in_order
 
 # Discharge dispositions that mean death or hospice: such a stay cannot be followed by a readmission.
 EXCLUDED_DISPOSITIONS = (11, 13, 14, 19, 20, 21)
@@ -32,6 +32,11 @@ def cohort(records: DataFrame, derive_first: Sequence[str] = ()) -> DataFrame:
     return one_per_key(with_fields(eligible(records), *derive_first), "encounter_id")
 
 
+def ordered_cohort(records: DataFrame) -> DataFrame:
+    """The ``cohort`` in order of encounter, ready to be stored. Its rows are shuffled only once."""
+    return one_per_key_in_order(eligible(records), "encounter_id")
+
+
 def with_fields(records: DataFrame, *names: str) -> DataFrame:
     """Add those of the named fields that the frame does not hold yet. Works on streams too."""
     present = set(records.columns)
@@ -51,7 +56,7 @@ def select_fields(records: DataFrame, *names: str) -> DataFrame:
 
 def clean(records: DataFrame) -> DataFrame:
     """The cleaned table: the cohort's raw columns followed by every derived field, in order of encounter."""
-    return select_fields(in_key_order(cohort(records), "encounter_id"), *records.columns, *CLEANED_FIELDS)
+    return select_fields(ordered_cohort(records), *records.columns, *CLEANED_FIELDS)
 
 
 def cleaning_funnel(records: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from afterward.functions.sql import exprs, sums
 from afterward.operators.joins import join_null_safe, join_summary
-from afterward.runtime import materialize, shuffle_partitions
+from afterward.runtime import materialize, shuffle_partitions, task_count
 
 SLICE = "_slice"
+# This many encounter records take some 200 MB to sort. Spark sizes tasks by compressed bytes, which say little of that.
+ROWS_PER_TASK = 250_000
 
 Order = Sequence[str | Column]
 
@@ -37,9 +39,29 @@ def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def in_key_order(rows: DataFrame, *key: str) -> DataFrame:
-    """Lay rows out for writing, so that each file covers a narrow range of the key and readers can skip it."""
-    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+def tasks_for(frame: DataFrame, rows: int) -> list[int]:
+    """The first argument for repartitioning this many rows of a frame, or none if Spark's choice cannot be too low."""
+    return [task_count(frame.sparkSession, rows, 1, ROWS_PER_TASK)] if rows > ROWS_PER_TASK else []
+
+
+def in_key_order(rows: DataFrame, *key: str, count: int = 0) -> DataFrame:
+    """Lay rows out for writing, so that each file covers a narrow range of the key and readers can skip it.
+
+    Given their ``count``, no task gets much more than ``ROWS_PER_TASK``.
+    """
+    return rows.repartitionByRange(*tasks_for(rows, count), *key).sortWithinPartitions(*key)
+
+
+def one_per_key_in_order(rows: DataFrame, key: str, latest_by: Sequence[str] = ()) -> DataFrame:
+    """``one_per_key`` and ``in_key_order`` in one shuffle, with a bounded number of rows in each task.
+
+    The keys are counted first. If one alone could fill a task, its rows are reduced on the map side beforehand.
+    """
+    count, keys, most = rows.groupBy(key).count().selectExpr("sum(count)", "count(*)", "max(count)").first()
+    if keys and most > min(max(count // shuffle_partitions(rows.sparkSession), 100), ROWS_PER_TASK):
+        return in_key_order(one_per_key(rows, key, latest_by=latest_by), key, count=keys)
+    ranges = rows.repartitionByRange(*tasks_for(rows, count or 0), key)
+    return one_per_key(ranges, key, latest_by=latest_by).sortWithinPartitions(key)
 
 
 def slice_by_range(rows: DataFrame, order: Order) -> DataFrame:
