@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from afterward.operators import cleaning, ordering
+from afterward.plans.increments import unseen_rows
 from tests.samples import frame, stay
 
 
@@ -41,3 +42,8 @@ def test_very_many_copies_of_one_stay_are_dropped_before_they_are_shuffled(spark
     rows.explain()
     assert "WindowGroupLimit" in capsys.readouterr().out.rpartition("Exchange")[2]
     assert [row.id for row in rows.collect()] == [*range(999), 2_999]
+
+
+def test_a_large_batch_is_sorted_in_small_tasks(store, records):
+    tasks = ids_by_task(unseen_rows(store, records, "encounter_id", ("encounters",)))
+    assert sum(tasks, []) == list(range(400)) and max(map(len, tasks)) <= 30
