@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from afterward.operators import cleaning, ordering
+from afterward.operators import cleaning, ordering, quality
+from afterward.plans import clinical_tables
 from afterward.plans.increments import unseen_rows
 from tests.samples import frame, stay
 
@@ -47,3 +48,15 @@ def test_very_many_copies_of_one_stay_are_dropped_before_they_are_shuffled(spark
 def test_a_large_batch_is_sorted_in_small_tasks(store, records):
     tasks = ids_by_task(unseen_rows(store, records, "encounter_id", ("encounters",)))
     assert sum(tasks, []) == list(range(400)) and max(map(len, tasks)) <= 30
+
+
+def test_tables_are_written_and_audited_in_small_tasks(store, records, shuffles):
+    clinical_tables.write_tables(store, cleaning.ordered_cohort(records), is_ordered=True)
+    tables = clinical_tables.read_tables(store)
+    assert len(tables.encounters.inputFiles()) >= 20
+    stays = tables.encounters.where("encounter_id > 0").union(tables.encounters.where("encounter_id = 7"))
+    audit = quality.audit_clinical_tables(tables._replace(encounters=stays))
+    assert sum("REPARTITION_BY_NUM" in line for line in shuffles(audit)) == 8
+    broken = {(row.table_name, row.rule_name): row.violations for row in audit.collect()}
+    assert broken["encounters", "primary_key"] == 1 and broken["encounters", "foreign_key"] == 0
+    assert broken["diagnoses", "foreign_key"] == tables.diagnoses.where("encounter_id = 0").count() > 0
