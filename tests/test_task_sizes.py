@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from afterward.operators import cleaning, ordering, quality
+from afterward.operators import cleaning, entities, ordering, profiles, quality
 from afterward.plans import clinical_tables
 from afterward.plans.increments import unseen_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.samples import frame, stay
 
 
@@ -60,3 +61,11 @@ def test_tables_are_written_and_audited_in_small_tasks(store, records, shuffles)
     broken = {(row.table_name, row.rule_name): row.violations for row in audit.collect()}
     assert broken["encounters", "primary_key"] == 1 and broken["encounters", "foreign_key"] == 0
     assert broken["diagnoses", "foreign_key"] == tables.diagnoses.where("encounter_id = 0").count() > 0
+
+
+def test_profiles_are_assembled_in_small_tasks(records):
+    stays = clinical_tables.compact_records(cleaning.cohort(records))
+    tables = entities.normalise(stays)
+    assembled = profiles.profiles_of_tables(tables)
+    assert assembled.rdd.getNumPartitions() >= 20
+    assert_same_rows(rows_of(assembled), rows_of(profiles.profiles_of_records(stays, tables.patients)))
