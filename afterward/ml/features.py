@@ -62,10 +62,11 @@ def model_features(encounters: DataFrame, *extra: str) -> DataFrame:
 
 def serving_features(tables: ClinicalTables, *extra: str) -> DataFrame:
     """The features rebuilt from the normalised tables, with the patient's demographics and no missing text."""
-    stays = tables.encounters.selectExpr(*ENCOUNTERS)
+    # Patients come first, while the rows are narrow, so that the result stays partitioned by encounter.
+    stays = join_skewed(tables.encounters.selectExpr(*ENCOUNTERS), tables.patients, "patient_nbr", "encounter_id")
     for children in (_categories_by_encounter(tables.diagnoses), _regimen_by_encounter(tables.medications)):
         stays = join_large(stays, children, "encounter_id")
-    stays = join_skewed(stays, tables.patients, "patient_nbr", "encounter_id").fillna(_WITHOUT_CHILD_ROWS)
+    stays = stays.fillna(_WITHOUT_CHILD_ROWS)
     # Flags are derived ahead of the defaults, so that an empty lab result still counts as a test.
     derived = with_fields(stays.withColumnsRenamed(_FEATURE_NAMES_OF_COLUMNS), *FEATURES)
     filled = {name: f"IF({name} != '', {name}, {literal(text)}) AS {name}" for name, text in SERVING_DEFAULTS.items()}

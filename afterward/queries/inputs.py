@@ -42,7 +42,7 @@ def cohort_with_drug_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clinical_tables(spark: SparkSession, data_dir: str) -> entities.ClinicalTables:
     """The four tables, all derived from one reading of the extract."""
-    return entities.normalise(compact_records(cohort_with_drug_entries(spark, data_dir)))
+    return entities.normalise(compact_records(ordered_cohort(spark, data_dir)))
 
 
 def looked_up(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from afterward.ml import features
 from afterward.operators import cleaning, entities, ordering, profiles, quality
 from afterward.plans import clinical_tables
 from afterward.plans.increments import unseen_rows
@@ -69,3 +70,12 @@ def test_profiles_are_assembled_in_small_tasks(records):
     assembled = profiles.profiles_of_tables(tables)
     assert assembled.rdd.getNumPartitions() >= 20
     assert_same_rows(rows_of(assembled), rows_of(profiles.profiles_of_records(stays, tables.patients)))
+
+
+def test_served_features_meet_the_trained_ones_without_being_shuffled_again(records, shuffles):
+    stays = records.where("encounter_id >= 20")
+    served = features.serving_features(entities.normalise(stays))
+    skew = features.train_serve_skew(features.model_features(stays), served)
+    by_key = [sum("hashpartitioning" in line for line in shuffles(rows)) for rows in (served, skew)]
+    assert by_key[1] == by_key[0] + 1
+    assert {(row.encounters, row.mismatches) for row in skew.collect()} == {(380, 0)}
