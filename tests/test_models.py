@@ -196,3 +196,15 @@ def test_tree_attributions_are_the_shapley_values_of_the_model(spark, tmp_path):
         ]
         assert list(actual) == pytest.approx(expected, abs=1e-9)
         assert shapley.base_log_odds == pytest.approx(worth[frozenset()])
+
+
+def test_folds_are_fitted_from_columns_without_building_vectors(spark, store, awkward_dir, monkeypatch, capsys):
+    def show_and_stop(solver, entries):
+        entries.explain()
+        raise InterruptedError
+
+    monkeypatch.setattr("afterward.ml.logistic.RidgeLogistic.fit", show_and_stop)
+    with pytest.raises(InterruptedError):
+        experiments.cross_validate(store, inputs.cohort(spark, awkward_dir), folds=2)
+    plans = capsys.readouterr().out
+    assert "FileScan parquet" in plans and "UDF" not in plans and "slice(" not in plans
