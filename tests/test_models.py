@@ -208,3 +208,10 @@ def test_folds_are_fitted_from_columns_without_building_vectors(spark, store, aw
         experiments.cross_validate(store, inputs.cohort(spark, awkward_dir), folds=2)
     plans = capsys.readouterr().out
     assert "FileScan parquet" in plans and "UDF" not in plans and "slice(" not in plans
+
+
+def test_mean_sizes_from_entries_are_those_of_the_vectors_also_with_unseen_levels(spark, awkward_dir, features):
+    rows = model_inputs.model_features(spark, awkward_dir)
+    encoding = Encoding.fit(rows.where(f"encounter_id <= {features.index[19]}"))
+    expected = np.abs(encode(features, features.iloc[:20])).mean(axis=0)
+    assert list(explanations._mean_sizes(encoding, rows)) == pytest.approx(expected)
