@@ -40,3 +40,20 @@ def test_boosting_without_any_cut_scores_all_rows_alike(spark, few_rounds):
     rows = rows.withColumn("features", array_to_vector("features"))
     scores = classifiers.predict(classifiers.fit_classifier("boosted", rows), rows)
     assert {row.risk_score for row in scores.collect()} == {0.5}
+
+
+@pytest.mark.parametrize("spread", [0, 1])
+def test_blocks_of_one_label_give_the_sums_of_their_rows_under_any_weights(monkeypatch, spread):
+    rng = np.random.default_rng(8)
+    bins, labels = rng.integers(0, 20, (2_000, 3), np.uint8), rng.random(2_000) < 0.3
+    weights = 0.7 + labels + spread * rng.random(2_000)
+    monkeypatch.setattr(boosting, "_BLOCK_CELLS", 1_500)
+    blocks = (binning.Block(0, bins[start::5], labels[start::5], weights[start::5]) for start in range(5))
+    parts = [boosting._bundle([19] * 3, block) for block in boosting._by_label(blocks)]
+    assert len(parts) > 2 and all((rows.factors is not None) == bool(spread) for rows in parts)
+
+    is_left = np.column_stack([*(column <= cut for column in bins.T for cut in range(19)), np.ones(2_000, bool)])
+    measures = np.array([np.ones(2_000), weights, np.where(labels, weights, -weights)])
+    in_nodes = is_left[:, 9] & ~is_left[:, 23], ~is_left[:, 9] & is_left[:, 50]
+    actual = sum(boosting._histograms({1: 9, 2: 23, 3: 50}, [5, 6], rows) for rows in parts)
+    assert actual == pytest.approx(np.array([measures[:, chosen] @ is_left[chosen] for chosen in in_nodes]))
