@@ -8,9 +8,10 @@ from typing import NamedTuple
 
 from pyspark.ml import classification as mllib
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterward.ml.batches import BatchScorer, tree_scorer
 from afterward.ml.boosting import BoostedTrees
 from afterward.ml.encoding import Encoding
 from afterward.ml.forest import ForestModel, RandomForest
@@ -84,6 +85,10 @@ def predict(classifier: Classifier, vectors: DataFrame) -> DataFrame:
     return scored.drop("features", "rawPrediction", "probability", "prediction")
 
 
+def _batch_scorer(spark: SparkSession, classifier: Classifier) -> BatchScorer | None:
+    return tree_scorer(spark, classifier) if isinstance(classifier, mllib.GBTClassificationModel) else None
+
+
 @dataclass(frozen=True)
 class RiskModel:
     kind: str
@@ -104,6 +109,8 @@ class RiskModel:
         if isinstance(self.classifier, LinearModel):
             weighted_sum = self.encoding.weighted_sum(self.classifier.coefficients)
             return features.selectExpr("*", self.classifier.risk_score(weighted_sum))
+        if scorer := _batch_scorer(features.sparkSession, self.classifier):
+            return scorer.score(features, self.encoding.entries())
         encoded = self.encoding.encode(features).drop("unseen_levels")
         if isinstance(self.classifier, ForestModel):
             return self.classifier.score_arrays(encoded).drop("features")
