@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from afterward.ml.boosting import BoostedTrees
 from afterward.ml.features import model_features
 from afterward.plans import training
-from afterward.queries import inputs
+from afterward.queries import inputs, models
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -36,3 +36,9 @@ def test_the_serving_model_is_grown_from_one_table_of_plain_columns(spark, store
     ((_, path),) = written
     assert spark.read.parquet(path).columns == model_features(cohort).columns
     assert_same_rows(rows_of(spark.read.parquet(path)), rows_of(model_features(cohort)))
+
+
+def test_a_release_scores_the_split_that_it_was_trained_on(spark, awkward_dir, monkeypatch, few_rounds):
+    splits = noting(monkeypatch, training, "stratified_split")
+    released = models.release_calibrated_model(spark, awkward_dir)
+    assert len(released.collect()) == inputs.cohort(spark, awkward_dir).count() and len(splits) == 1
