@@ -7,8 +7,8 @@ from pyspark.sql import DataFrameWriter
 
 from afterward.ml.boosting import BoostedTrees
 from afterward.ml.features import model_features
-from afterward.plans import training
-from afterward.queries import inputs, models
+from afterward.plans import scoring, training
+from afterward.queries import inputs, model_inputs, models
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -42,3 +42,14 @@ def test_a_release_scores_the_split_that_it_was_trained_on(spark, awkward_dir, m
     splits = noting(monkeypatch, training, "stratified_split")
     released = models.release_calibrated_model(spark, awkward_dir)
     assert len(released.collect()) == inputs.cohort(spark, awkward_dir).count() and len(splits) == 1
+
+
+def test_training_and_scoring_share_one_cohort(spark, awkward_dir, monkeypatch):
+    readings = noting(monkeypatch, inputs, "records")
+    trained = noting(monkeypatch, training, "ensure_serving_model", lambda *_: None)
+    scored = noting(monkeypatch, scoring, "score_tables", lambda *_: None)
+    models.score_encounters(spark, awkward_dir)
+    assert len(readings) == 1
+    assert_same_rows(rows_of(model_features(trained[0][1])), rows_of(model_inputs.model_features(spark, awkward_dir)))
+    for actual, expected in zip(scored[0][1], inputs.clinical_tables(spark, awkward_dir), strict=True):
+        assert_same_rows(rows_of(actual), rows_of(expected))
