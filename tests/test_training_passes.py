@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from afterward.ml.boosting import BoostedTrees
 from afterward.ml.features import model_features
 from afterward.plans import scoring, training
-from afterward.queries import inputs, model_inputs, models
+from afterward.queries import inputs, model_inputs, models, streams
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -53,3 +53,13 @@ def test_training_and_scoring_share_one_cohort(spark, awkward_dir, monkeypatch):
     assert_same_rows(rows_of(model_features(trained[0][1])), rows_of(model_inputs.model_features(spark, awkward_dir)))
     for actual, expected in zip(scored[0][1], inputs.clinical_tables(spark, awkward_dir), strict=True):
         assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def test_the_assistant_trains_on_the_records_that_it_stored(spark, awkward_dir, monkeypatch):
+    readings = noting(monkeypatch, inputs, "records")
+    trained = noting(monkeypatch, streams, "ensure_serving_model", stop)
+    with pytest.raises(InterruptedError):
+        streams.assistant_serving_stream(spark, awkward_dir)
+    ((store, stays),) = trained
+    assert len(readings) == 1 and store.read("encounters").count() == stays.count()
+    assert_same_rows(rows_of(model_features(stays)), rows_of(model_inputs.model_features(spark, awkward_dir)))
