@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 import math
+import tracemalloc
 from itertools import combinations
 from pathlib import Path
 
@@ -215,3 +216,17 @@ def test_mean_sizes_from_entries_are_those_of_the_vectors_also_with_unseen_level
     encoding = Encoding.fit(rows.where(f"encounter_id <= {features.index[19]}"))
     expected = np.abs(encode(features, features.iloc[:20])).mean(axis=0)
     assert list(explanations._mean_sizes(encoding, rows)) == pytest.approx(expected)
+
+
+def test_tree_attributions_build_no_table_of_rows_by_leaves():
+    rng = np.random.default_rng(4)
+    slots, lower = np.array([rng.permutation(8)[:6] for _ in range(128)]), rng.normal(-1, 0.5, (128, 6))
+    leaves, x = attribution.Leaves(rng.normal(size=128), slots, lower, lower + 2.5), rng.normal(size=(10_000, 8))
+    shapley = attribution.TreeShapley(leaves, x[:20])
+    tracemalloc.start()
+    attributions = shapley(x)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    is_reached = ((x[:, slots] > leaves.lower) & (x[:, slots] <= leaves.upper)).all(axis=2)
+    assert shapley.base_log_odds + attributions.sum(axis=1) == pytest.approx(is_reached @ leaves.log_odds, abs=1e-9)
+    assert peak < 6 * x.nbytes
