@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from afterward.ml.boosting import BoostedTrees
 from afterward.ml.features import model_features
-from afterward.plans import scoring, training
+from afterward.plans import reports, scoring, training
 from afterward.queries import inputs, model_inputs, models, streams
 from tests.comparison import assert_same_rows, rows_of
 
@@ -24,6 +24,18 @@ def noting(monkeypatch, owner, name: str, replacement=None) -> list[tuple]:
     return calls
 
 
+def counting(rows):
+    """The same rows, and a count of how many of them have been computed."""
+    computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), computed
+
+
 def stop(*_) -> None:
     raise InterruptedError
 
@@ -63,3 +75,12 @@ def test_the_assistant_trains_on_the_records_that_it_stored(spark, awkward_dir,
     ((store, stays),) = trained
     assert len(readings) == 1 and store.read("encounters").count() == stays.count()
     assert_same_rows(rows_of(model_features(stays)), rows_of(model_inputs.model_features(spark, awkward_dir)))
+
+
+def test_all_audits_of_the_serving_model_share_one_cohort(spark, store, awkward_dir, few_rounds):
+    cohort = inputs.cohort(spark, awkward_dir)
+    training.train_serving_model(store, cohort)
+    encounters, computed = counting(cohort)
+    (headline,) = reports.audit_serving_model(store, encounters).collect()
+    assert headline.scored_encounters == store.read(training.HOLDOUT_SCORES).count()
+    assert computed.value == cohort.count()
