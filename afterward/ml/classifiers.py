@@ -16,6 +16,7 @@ from afterward.ml.boosting import BoostedTrees
 from afterward.ml.encoding import Encoding
 from afterward.ml.forest import ForestModel, RandomForest
 from afterward.ml.logistic import LinearModel, RidgeLogistic
+from afterward.ml.neural import NeuralNetwork, network_scorer
 from afterward.operators.sampling import SEED
 
 Classifier = LinearModel | ForestModel | mllib.ProbabilisticClassificationModel
@@ -29,21 +30,20 @@ _NO_ROWS = "There are no encounters to train on."
 
 
 def _logistic(rows: DataFrame, width: int) -> Classifier:
-    return RidgeLogistic(LOGISTIC_LOSS_WEIGHT, width).fit(rows.drop("features"))
+    return RidgeLogistic(LOGISTIC_LOSS_WEIGHT, width).fit(rows)
 
 
 def _forest(rows: DataFrame, width: int) -> Classifier:
-    return RandomForest(trees=150, depth=12, seed=SEED).fit(rows.drop("features"), width)
+    return RandomForest(trees=150, depth=12, seed=SEED).fit(rows, width)
 
 
 def _boosted(rows: DataFrame, width: int) -> Classifier:
     trees = BoostedTrees(rounds=BOOSTING_ROUNDS, depth=6, step=0.08, min_leaf_rows=20, seed=SEED)
-    return trees.fit(rows.drop("features"), width)
+    return trees.fit(rows, width)
 
 
 def _neural(rows: DataFrame, width: int) -> Classifier:
-    layers = [width, *HIDDEN_LAYERS, 2]
-    return mllib.MultilayerPerceptronClassifier(layers=layers, maxIter=30, seed=SEED).fit(rows)
+    return NeuralNetwork(HIDDEN_LAYERS, iterations=30, seed=SEED).fit(rows, width)
 
 
 class ModelKind(NamedTuple):
@@ -70,11 +70,8 @@ def fit_classifier(kind: str, vectors: DataFrame) -> Classifier:
 
 
 def _fit(kind: str, rows: DataFrame, width: int) -> Classifier:
-    """The rows offer their vector as ``features`` and as ``slots`` and ``values``; only the form in use is computed."""
-    # Declaring both labels saves a pass, and keeps two probabilities even if only one label occurs.
-    label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    weight = F.col("class_weight").cast("double")
-    return MODEL_KINDS[kind].fit(rows.select("features", "slots", "values", label, weight), width)
+    entries = rows.selectExpr("slots", "values", "double(label) AS label", "double(class_weight) AS class_weight")
+    return MODEL_KINDS[kind].fit(entries, width)
 
 
 def predict(classifier: Classifier, vectors: DataFrame) -> DataFrame:
@@ -86,6 +83,8 @@ def predict(classifier: Classifier, vectors: DataFrame) -> DataFrame:
 
 
 def _batch_scorer(spark: SparkSession, classifier: Classifier) -> BatchScorer | None:
+    if isinstance(classifier, mllib.MultilayerPerceptronClassificationModel):
+        return network_scorer(classifier)
     return tree_scorer(spark, classifier) if isinstance(classifier, mllib.GBTClassificationModel) else None
 
 
@@ -101,7 +100,7 @@ class RiskModel:
         encoding = encoding or Encoding.fit(train)
         if train.isEmpty():
             raise ValueError(_NO_ROWS)
-        rows = encoding.vectorize(train).selectExpr("*", *encoding.entries())
+        rows = train.selectExpr("label", "class_weight", *encoding.entries())
         return cls(kind, encoding, _fit(kind, rows, len(encoding.slots)))
 
     def score(self, features: DataFrame) -> DataFrame:

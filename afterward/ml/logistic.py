@@ -8,6 +8,7 @@ second derivative, so the same solver serves any width.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -61,15 +62,9 @@ class RidgeLogistic:
 
     def fit(self, entries: DataFrame) -> LinearModel:
         """Fit to rows of ``slots, values, label, class_weight``."""
-        layout = "slots binary, is_bit binary, nonzero binary, numbers binary, codes binary, rows bigint"
-        packed = entries.mapInArrow(partial(_to_blocks, self.width), layout)
-        # A cached frame and Arrow both move thousands of rows at once, which here would be all of a task's blocks.
-        blocks = packed.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        with cached_blocks(entries, self.width) as blocks:
             start = np.zeros(self.width + 1)
             solution, _ = minimise(partial(self._derivatives, blocks), start, 1e-8, solve=SparseSymmetric.solve)
-        finally:
-            blocks.unpersist()
         return LinearModel(solution[:-1].tolist(), float(solution[-1]))
 
     def _derivatives(self, blocks: RDD[tuple], point: np.ndarray) -> tuple[float, np.ndarray, SparseSymmetric]:
@@ -87,6 +82,24 @@ class RidgeLogistic:
         )
 
 
+@contextmanager
+def cached_blocks(entries: DataFrame, width: int) -> Iterator[RDD[tuple]]:
+    """Rows of ``slots, values, label, class_weight``, packed for many passes. A block ends with its number of rows."""
+    layout = "slots binary, is_bit binary, nonzero binary, numbers binary, codes binary, rows bigint"
+    packed = entries.mapInArrow(partial(_to_blocks, width), layout)
+    # A cached frame and Arrow both move thousands of rows at once, which here would be all of a task's blocks.
+    blocks = packed.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield blocks
+    finally:
+        blocks.unpersist()
+
+
+def unpack_block(block: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """The slots in use, the constant being the last, and a matrix with a row for each, for label and for weight."""
+    return np.frombuffer(block[0], np.int64), _from_block(*block[1:])
+
+
 def _to_blocks(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack rows into matrices of the slots they use, a constant 1, label and weight.
 
@@ -126,7 +139,7 @@ def _from_block(is_bit: bytes, nonzero: bytes, numbers: bytes, codes: bytes, row
 
 def _block_sums(point: np.ndarray, block: tuple) -> _Cells:
     """Cells and values of a matrix: the upper triangle of second derivatives, a row for the gradient, then the loss."""
-    used, columns, size = np.frombuffer(block[0], np.int64), _from_block(*block[1:]), len(point)
+    (used, columns), size = unpack_block(block), len(point)
     x, label, weight = columns[:-2], columns[-2], columns[-1]
     logit = point[used] @ x
     risk = np.exp(-np.logaddexp(0, -logit))

@@ -9,7 +9,7 @@ from afterward.queries import model_inputs
 from afterward.runtime import materialize
 
 
-@pytest.mark.parametrize("kind", ["boosted"])
+@pytest.mark.parametrize("kind", ["boosted", "neural"])
 def test_scores_need_no_vectors_and_are_those_of_spark_ml_in_any_batch(spark, awkward_dir, few_rounds, capsys, kind):
     rows = with_class_weight(materialize(model_inputs.model_features(spark, awkward_dir)))
     model = RiskModel.fit(kind, rows.where("race_clean != 'Caucasian'"))
