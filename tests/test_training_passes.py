@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from afterward.ml.boosting import BoostedTrees
 from afterward.ml.features import model_features
-from afterward.plans import reports, scoring, training
+from afterward.plans import experiments, reports, scoring, training
 from afterward.queries import inputs, model_inputs, models, streams
 from tests.comparison import assert_same_rows, rows_of
 
@@ -84,3 +85,19 @@ def test_all_audits_of_the_serving_model_share_one_cohort(spark, store, awkward_
     (headline,) = reports.audit_serving_model(store, encounters).collect()
     assert headline.scored_encounters == store.read(training.HOLDOUT_SCORES).count()
     assert computed.value == cohort.count()
+
+
+def test_both_arms_of_the_ablation_get_their_entries_from_texts_weighed_once(
+    spark, store, awkward_dir, monkeypatch, capsys
+):
+    fits = noting(monkeypatch, experiments, "fit_classifier", stop)
+    with pytest.raises(InterruptedError):
+        experiments.text_ablation(store, inputs.cohort(spark, awkward_dir))
+    widths = set()
+    for _, vectors in fits:
+        vectors.explain()
+        assert "regexp_extract_all" not in capsys.readouterr().out
+        for vector, slots, values in vectors.select("features", "slots", "values").collect():
+            assert np.array_equal(np.bincount(slots, values, len(vector)), vector.toArray())
+            widths.add(len(vector))
+    assert max(widths) - min(widths) == 50
